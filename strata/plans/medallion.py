@@ -24,6 +24,17 @@ from strata.sources.landed import CORRUPT, partition_date
 from strata.tables import Table, overwrite_partitions, scan_table, write_overwrite
 
 
+# Gold of the batch medallion: records with important_field, counted per category.
+GOLD_CATEGORY_COUNTS_SQL = r"""
+SELECT json_extract_string(line, '$.category') AS category, count(*) AS "count"
+FROM landed_json
+WHERE NOT regexp_matches(line, '^\s*$')
+  AND json_valid(line) AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT'
+  AND json_extract_string(line, '$.important_field') IS NOT NULL
+GROUP BY 1
+"""
+
+
 @dataclass(frozen=True)
 class Layers:
     bronze: Table
