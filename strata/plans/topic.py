@@ -354,3 +354,37 @@ def infer_payload_schema(spark: SparkSession, folder: str) -> DataFrame:
     report, schema_json = payload_schema_report(messages(spark, folder))
     FileSystem(spark, root).write_text(f"{root}/payload_schema.json", schema_json)
     return report
+
+
+def window_recount(msgs: DataFrame, topic: str = EVENTS_TOPIC, duration: str = "5 minutes") -> DataFrame:
+    """Batch count of non-null values per window of record timestamp."""
+    rows = msgs.where((F.col("topic") == topic) & F.col("value").isNotNull())
+    return rows.groupBy(F.window("timestamp", duration).start.alias("window_start")).agg(F.count(F.lit(1)).alias("batch_count"))
+
+
+def reconcile_windows(stream_gold: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Streaming gold window counts against a batch recount, window by window."""
+    s = stream_gold.select("window_start", F.col("count").alias("stream_count"))
+    j = s.join(window_recount(msgs), "window_start", "full_outer")
+    sc, bc = F.coalesce("stream_count", F.lit(0)), F.coalesce("batch_count", F.lit(0))
+    return j.select("window_start", sc.cast("bigint").alias("stream_count"), bc.cast("bigint").alias("batch_count"),
+                    (sc == bc).alias("equal"))
+
+
+def sliding_window_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per 10-minute window sliding every 5 minutes, per event type."""
+    use_utc(spark)
+    from strata.streaming.events import sliding_type_counts
+    return sliding_type_counts(parsed_events(messages(spark, folder), require=("event_time",)))
+
+
+def watermarked_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed 5-minute windows of a 10-minute-watermark stream fed one hour of record time per batch.
+
+    Computed declaratively from per-batch event-time maxima (see
+    ``batched_watermark_counts``); ``run_watermarked_counts`` is the same
+    operator as a live append-mode stream.
+    """
+    use_utc(spark)
+    from strata.streaming.events import batched_watermark_counts
+    return batched_watermark_counts(parsed_events(messages(spark, folder), require=("event_time",)), "1 hour")
