@@ -108,3 +108,44 @@ def grants_unused(access_log: DataFrame, members: DataFrame, grants: DataFrame)
 def unused_grants(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return grants_unused(*_inputs(spark, folder))
+
+
+# Deduplicated events with their object names, and the grants they are covered by (shared by the SQL below).
+_COVERAGE_CTE = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) event_id, ts, user_id, catalog_name, catalog_name || '.' || schema_name AS sch,
+         CASE WHEN table_name IS NULL THEN catalog_name || '.' || schema_name
+              ELSE catalog_name || '.' || schema_name || '.' || table_name END AS object_name, upper(action) AS action
+  FROM access_log ORDER BY event_id),
+held AS (SELECT DISTINCT m.user_id, g.role, g.object_type, g.object_name, g.privilege
+         FROM role_members m JOIN grants g ON m.role = g.role),
+cov AS (SELECT ev.event_id, h.role, h.object_type, h.object_name AS gname, h.privilege FROM ev JOIN held h
+        ON h.user_id = ev.user_id AND h.object_name IN (ev.object_name, ev.sch, ev.catalog_name)
+        AND (h.privilege = 'ALL PRIVILEGES' OR (h.privilege = ev.action AND ev.action NOT IN ('CREATE', 'DROP'))
+             OR (h.privilege = 'MODIFY' AND ev.action IN ('INSERT', 'UPDATE', 'DELETE'))))
+"""
+
+# Events no held grant covers, with the reason.
+VIOLATIONS_SQL = _COVERAGE_CTE + """
+SELECT event_id, ts, user_id, object_name, action,
+       CASE WHEN user_id IN (SELECT user_id FROM role_members) THEN 'not_granted' ELSE 'no_role' END AS reason
+FROM ev WHERE event_id NOT IN (SELECT event_id FROM cov)
+"""
+
+# Grants that cover no logged event.
+UNUSED_GRANTS_SQL = _COVERAGE_CTE + """
+SELECT DISTINCT role, object_type, object_name, privilege FROM grants g
+WHERE NOT EXISTS (SELECT 1 FROM cov WHERE cov.role = g.role AND cov.object_type = g.object_type
+                  AND cov.gname = g.object_name AND cov.privilege = g.privilege)
+"""
+
+# Events and distinct users per (day, object, action).
+DAILY_ACCESS_SQL = _COVERAGE_CTE + """
+SELECT CAST(ts AS DATE) AS day, object_name, action, count(*) AS events, count(DISTINCT user_id) AS users FROM ev GROUP BY 1, 2, 3
+"""
+
+# Privileges per user and object with the roles giving them.
+EFFECTIVE_PRIVILEGES_SQL = """
+SELECT m.user_id, g.object_type, g.object_name, g.privilege, list_sort(list_distinct(list(g.role))) AS via_roles
+FROM role_members m JOIN grants g ON m.role = g.role GROUP BY 1, 2, 3, 4
+"""

@@ -159,3 +159,51 @@ def ingest_accounts_jdbc(spark: SparkSession, url: str, table: str, target: Tabl
     df = scan_jdbc(spark, url, table, "change_id", int(lo), int(hi) + 1, partitions, props)
     write_append(df.select(*CHANGE_COLUMNS), target)
     return scan_table(spark, target)
+
+
+# Accounts as they stood at 2026-03-15 00:00 UTC.
+ACCOUNTS_AS_OF_SQL = """
+SELECT account_id, name, email, country, segment, credit_limit, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, change_id DESC) AS rn
+      FROM account_cdc WHERE updated_at <= TIMESTAMPTZ '2026-03-15 00:00:00+00')
+WHERE rn = 1 AND op <> 'd'
+"""
+
+# One version per non-delete change, closed by the account's next change.
+HISTORY_SQL = """
+SELECT account_id, change_id, name, email, country, segment, credit_limit, updated_at AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM (SELECT *, lead(updated_at) OVER (PARTITION BY account_id ORDER BY updated_at, change_id) AS valid_to FROM account_cdc)
+WHERE op <> 'd'
+"""
+
+# Accounts inserted, deleted or updated between 2026-03-08 and 2026-03-22, with changed attributes.
+CHANGE_FEED_SQL = """
+WITH s1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, change_id DESC) rn
+                           FROM account_cdc WHERE updated_at <= TIMESTAMPTZ '2026-03-08 00:00:00+00') WHERE rn = 1 AND op <> 'd'),
+     s2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, change_id DESC) rn
+                           FROM account_cdc WHERE updated_at <= TIMESTAMPTZ '2026-03-22 00:00:00+00') WHERE rn = 1 AND op <> 'd'),
+     j AS (SELECT coalesce(s1.account_id, s2.account_id) AS account_id,
+                  CASE WHEN s1.account_id IS NULL THEN 'insert' WHEN s2.account_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+                  list_filter([CASE WHEN s1.name IS DISTINCT FROM s2.name THEN 'name' END,
+                               CASE WHEN s1.email IS DISTINCT FROM s2.email THEN 'email' END,
+                               CASE WHEN s1.country IS DISTINCT FROM s2.country THEN 'country' END,
+                               CASE WHEN s1.segment IS DISTINCT FROM s2.segment THEN 'segment' END,
+                               CASE WHEN s1.credit_limit IS DISTINCT FROM s2.credit_limit THEN 'credit_limit' END], lambda x: x IS NOT NULL) AS d
+           FROM s1 FULL OUTER JOIN s2 ON s1.account_id = s2.account_id)
+SELECT account_id, change_type, CASE WHEN change_type = 'update' THEN d ELSE [] END AS changed_columns
+FROM j WHERE change_type <> 'update' OR len(d) > 0
+"""
+
+# Current accounts cleaned for silver.
+STANDARDIZED_ACCOUNTS_SQL = r"""
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, change_id DESC) rn
+                            FROM account_cdc) WHERE rn = 1 AND op <> 'd'),
+c AS (SELECT account_id, regexp_replace(name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS name,
+             lower(regexp_replace(email, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS e,
+             upper(regexp_replace(country, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS k, segment, credit_limit FROM cur)
+SELECT account_id, name, CASE WHEN regexp_matches(e, '^[^@]+@[^@]+$') THEN e END AS email,
+       CASE WHEN regexp_matches(k, '^[A-Z]{2}$') THEN k END AS country, segment, credit_limit,
+       coalesce(regexp_matches(e, '^[^@]+@[^@]+$'), false) AS email_valid
+FROM c
+"""

@@ -170,3 +170,67 @@ def merge_evolving_json_schema(spark: SparkSession, folder: str, split_date: str
     types = {f.name: f.dataType for f in EVENT_COLUMNS.fields}
     have = set(merged.columns)
     return merged.select(*[(F.col(c).cast(types[c]) if c in have else F.lit(None).cast(types[c])).alias(c) for c in cols])
+
+
+# Non-blank landed lines that are not one JSON object.
+CORRUPT_LINES_SQL = r"""
+SELECT file_path, line_no, line FROM landed_json
+WHERE NOT regexp_matches(line, '^\s*$')
+  AND NOT (json_valid(line) AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT')
+"""
+
+# Files, lines, blank and corrupt lines per landing date.
+PARTITION_PROFILE_SQL = r"""
+SELECT CAST(NULLIF(regexp_extract(file_path, 'dt=(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS dt,
+       count(DISTINCT file_path) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE regexp_matches(line, '^\s*$')) AS blank_lines,
+       count(*) FILTER (WHERE NOT regexp_matches(line, '^\s*$')
+            AND NOT (json_valid(line) AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT')) AS corrupt_lines
+FROM landed_json GROUP BY 1
+"""
+
+# Valid landed records (shared by the SQL below).
+_RECORDS_CTE = r"""
+WITH rec AS (
+  SELECT file_path, line_no, line FROM landed_json
+  WHERE NOT regexp_matches(line, '^\s*$') AND json_valid(line)
+    AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT')
+"""
+
+# First copy of each event id (as text) by (file_path, line_no).
+DEDUPED_EVENTS_SQL = _RECORDS_CTE + """
+SELECT json_extract_string(line, '$.event_id') AS event_id,
+       arg_min(file_path, (file_path, line_no)) AS file_path, arg_min(line_no, (file_path, line_no)) AS line_no,
+       arg_min(json_extract_string(line, '$.category'), (file_path, line_no)) AS category,
+       arg_min(json_extract_string(line, '$.important_field'), (file_path, line_no)) AS important_field
+FROM rec WHERE json_extract_string(line, '$.event_id') IS NOT NULL GROUP BY 1
+"""
+
+# Pass and fail counts of the named expectations.
+EXPECTATIONS_SQL = _RECORDS_CTE + r"""
+, f AS (SELECT json_extract_string(line, '$.important_field') AS imp, json_extract_string(line, '$.category') AS cat,
+               json_extract_string(line, '$.ts') AS ts, TRY_CAST(json_extract_string(line, '$.amount') AS DOUBLE) AS amount,
+               json_extract_string(line, '$.event_id') AS event_id FROM rec),
+t AS (SELECT coalesce(imp IS NOT NULL AND imp <> '', false) AS r1,
+             coalesce(lower(trim(cat)) IN ('view', 'click', 'purchase', 'signup', 'error', 'logout'), false) AS r2,
+             coalesce(regexp_matches(ts, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
+                      AND TRY_CAST(ts AS TIMESTAMPTZ) IS NOT NULL, false) AS r3,
+             coalesce(amount >= 0, false) AS r4, coalesce(regexp_matches(event_id, '^\d+$'), false) AS r5 FROM f)
+SELECT 'important_field_present' AS rule, count(*) FILTER (WHERE r1) AS passed, count(*) FILTER (WHERE NOT r1) AS failed FROM t
+UNION ALL SELECT 'category_known', count(*) FILTER (WHERE r2), count(*) FILTER (WHERE NOT r2) FROM t
+UNION ALL SELECT 'ts_parses', count(*) FILTER (WHERE r3), count(*) FILTER (WHERE NOT r3) FROM t
+UNION ALL SELECT 'amount_non_negative', count(*) FILTER (WHERE r4), count(*) FILTER (WHERE NOT r4) FROM t
+UNION ALL SELECT 'event_id_numeric', count(*) FILTER (WHERE r5), count(*) FILTER (WHERE NOT r5) FROM t
+"""
+
+# JSON type of every top-level field per line, with landing dates.
+SCHEMA_DRIFT_SQL = _RECORDS_CTE + r"""
+, kv AS (SELECT CAST(NULLIF(regexp_extract(file_path, 'dt=(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS dt,
+                unnest(json_keys(line)) AS field, line FROM rec),
+ty AS (SELECT dt, field, json_type(line, '$."' || field || '"') AS t FROM kv)
+SELECT field, CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('UBIGINT', 'BIGINT', 'HUGEINT') THEN 'integer'
+                   WHEN t = 'DOUBLE' THEN 'number' WHEN t = 'BOOLEAN' THEN 'boolean' WHEN t = 'OBJECT' THEN 'object'
+                   WHEN t = 'ARRAY' THEN 'array' WHEN t = 'NULL' THEN 'null' ELSE t END AS json_type,
+       count(*) AS lines, min(dt) AS first_dt, max(dt) AS last_dt
+FROM ty GROUP BY 1, 2
+"""

@@ -202,3 +202,58 @@ def snapshot_retention(spark: SparkSession, folder: str, keep: int = 7) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Landed lines that are JSON objects, with their partition date (shared by the SQL below).
+_SILVER_CTE = r"""
+WITH obj AS (
+  SELECT file_path, line_no, line,
+         CAST(NULLIF(regexp_extract(file_path, 'dt=(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS dt
+  FROM landed_json
+  WHERE NOT regexp_matches(line, '^\s*$') AND json_valid(line)
+    AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT'),
+silver AS (
+  SELECT file_path, dt, json_extract_string(line, '$.category') AS category FROM obj
+  WHERE json_extract_string(line, '$.important_field') IS NOT NULL)
+"""
+
+# Silver records per (category, landed file).
+PROVENANCE_SQL = _SILVER_CTE + """
+SELECT category, file_path, count(*) AS "rows" FROM silver GROUP BY 1, 2
+"""
+
+# Daily gold: silver records per (landing date, category).
+DAILY_GOLD_SQL = _SILVER_CTE + """
+SELECT dt, category, count(*) AS "count" FROM silver GROUP BY 1, 2
+"""
+
+# Cumulative gold as of the latest landing date at or before 2026-03-14.
+GOLD_SNAPSHOT_AS_OF_SQL = _SILVER_CTE + """
+, snap AS (SELECT max(dt) AS d FROM (SELECT DISTINCT dt FROM silver) WHERE dt <= DATE '2026-03-14')
+SELECT category, count(*) AS "count", (SELECT d FROM snap) AS snapshot_date
+FROM silver WHERE dt <= (SELECT d FROM snap) GROUP BY 1
+"""
+
+# Row counts (categories) of the seven newest daily cumulative snapshots.
+SNAPSHOT_RETENTION_SQL = _SILVER_CTE + """
+, dates AS (SELECT DISTINCT dt FROM silver WHERE dt IS NOT NULL ORDER BY dt DESC LIMIT 7)
+SELECT d.dt AS snapshot_date, count(DISTINCT coalesce(s.category, '<null>')) AS "rows"
+FROM dates d JOIN silver s ON s.dt <= d.dt GROUP BY 1
+"""
+
+# Row and null counts of bronze (non-blank lines), silver and gold.
+LAYER_METRICS_SQL = r"""
+WITH bronze AS (
+  SELECT line, json_valid(line) AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT' AS ok
+  FROM landed_json WHERE NOT regexp_matches(line, '^\s*$')),
+b AS (SELECT CASE WHEN ok THEN json_extract_string(line, '$.important_field') END AS important_field,
+             CASE WHEN ok THEN json_extract_string(line, '$.category') END AS category, ok FROM bronze),
+s AS (SELECT * FROM b WHERE important_field IS NOT NULL),
+g AS (SELECT category, count(*) FROM s GROUP BY 1)
+SELECT 'bronze' AS layer, count(*) AS "rows", count(*) FILTER (WHERE important_field IS NULL) AS null_important_field,
+       count(*) FILTER (WHERE category IS NULL) AS null_category, count(*) FILTER (WHERE NOT ok) AS corrupt_rows FROM b
+UNION ALL
+SELECT 'silver', count(*), 0, count(*) FILTER (WHERE category IS NULL), 0 FROM s
+UNION ALL
+SELECT 'gold', count(*), 0, count(*) FILTER (WHERE category IS NULL), 0 FROM g
+"""

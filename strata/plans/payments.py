@@ -82,3 +82,41 @@ def net_settled_eur(flat: DataFrame) -> DataFrame:
     return (flat.where((F.col("status") == "settled") & (F.col("currency") == "EUR") & F.col("account_id").isNotNull()
                        & F.col("endpoint").isin(PAYMENTS_ENDPOINT, REFUNDS_ENDPOINT))
             .groupBy("account_id").agg(F.sum(signed).cast("decimal(22,2)").alias("paid")))
+
+
+# Records of successful pages, one per (endpoint, id) from the latest fetch (shared by the SQL below).
+_FLAT_CTE = """
+WITH rec AS (
+  SELECT endpoint, query, page, fetched_at, request_id, unnest(from_json(body, '{"data": [{"id": "VARCHAR", "account_id": "VARCHAR",
+         "amount": "VARCHAR", "currency": "VARCHAR", "status": "VARCHAR", "created_at": "VARCHAR"}]}').data) AS r
+  FROM api_pages WHERE status = 200 AND body IS NOT NULL),
+flat AS (
+  SELECT endpoint, r.id AS id, arg_max(r.account_id, (fetched_at, request_id)) AS account_id,
+         arg_max(TRY_CAST(r.amount AS DECIMAL(12,2)), (fetched_at, request_id)) AS amount,
+         arg_max(r.currency, (fetched_at, request_id)) AS currency, arg_max(r.status, (fetched_at, request_id)) AS status,
+         arg_max(TRY_CAST(r.created_at AS TIMESTAMPTZ), (fetched_at, request_id)) AS created_at,
+         arg_max(query, (fetched_at, request_id)) AS query, arg_max(page, (fetched_at, request_id)) AS page
+  FROM rec GROUP BY 1, 2)
+"""
+
+# Flattened payments and refunds.
+FLATTENED_PAYMENTS_SQL = _FLAT_CTE + "SELECT * FROM flat"
+
+# Records and exact amounts per (day, endpoint, status, currency).
+PAYMENT_DAILY_SQL = _FLAT_CTE + """
+SELECT CAST(created_at AS DATE) AS day, endpoint, status, currency, count(*) AS records, sum(amount) AS amount
+FROM flat GROUP BY 1, 2, 3, 4
+"""
+
+# Completeness of each (endpoint, query) listing.
+PAGINATION_SQL = """
+WITH p AS (SELECT endpoint, query, page, status,
+                  status = 200 AND body IS NOT NULL AND json_extract_string(body, '$.next_page') IS NULL AS ends FROM api_pages),
+l AS (SELECT endpoint, query, count(*) AS requests, count(*) FILTER (WHERE status <> 200) AS failed_requests,
+             count(DISTINCT page) FILTER (WHERE status = 200) AS pages_ok, max(page) AS last_page,
+             count(DISTINCT page) FILTER (WHERE status = 200 AND page >= 1) AS ok_range FROM p GROUP BY 1, 2)
+SELECT endpoint, query, requests, failed_requests, pages_ok, last_page,
+       ok_range = last_page AND EXISTS (SELECT 1 FROM p WHERE p.endpoint = l.endpoint AND p.query = l.query
+                                        AND p.page = l.last_page AND p.ends) AS complete
+FROM l
+"""

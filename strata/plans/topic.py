@@ -321,11 +321,18 @@ def rate_anomalies(events: DataFrame, minutes: int = 5, history: int = 12, thres
     grid = bounds.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step} SECONDS"))).alias("window_start"))
     series = grid.join(counts, "window_start", "left").select("window_start", F.coalesce("count", F.lit(0)).alias("count"))
     w = Window.orderBy("window_start").rowsBetween(-history, -1)
+    big = "decimal(38,0)"
     stats = series.select("window_start", "count", F.count(F.lit(1)).over(w).alias("_n"),
-                          F.avg("count").over(w).alias("mean"), F.stddev_pop("count").over(w).alias("std"))
-    z = (F.col("count") - F.col("mean")) / F.col("std")
-    return stats.where((F.col("_n") == history) & (F.col("std") > 0)).select(
-        "window_start", "count", "mean", "std", z.alias("z")).where(F.abs(F.col("z")) > threshold)
+                          F.sum(F.col("count").cast(big)).over(w).alias("_s1"),
+                          F.sum((F.col("count") * F.col("count")).cast(big)).over(w).alias("_s2"))
+    # Integer sums make the test exact: |z| > t  <=>  (n*c - s1)^2 > t^2 * (n*s2 - s1^2).
+    var_num = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    dev = F.col("_n") * F.col("count") - F.col("_s1")
+    std = F.sqrt(var_num.cast("double")) / F.col("_n")
+    flagged = stats.where((F.col("_n") == history) & (var_num > 0)
+                          & (dev * dev > F.lit(threshold * threshold).cast("decimal(20,6)") * var_num))
+    return flagged.select("window_start", "count", (F.col("_s1") / F.col("_n")).cast("double").alias("mean"),
+                          std.alias("std"), (dev.cast("double") / F.sqrt(var_num.cast("double"))).alias("z"))
 
 
 def event_rate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,3 +395,161 @@ def watermarked_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     from strata.streaming.events import batched_watermark_counts
     return batched_watermark_counts(parsed_events(messages(spark, folder), require=("event_time",)), "1 hour")
+
+
+# Parsed topic records (shared by the SQL below): UTF-8 JSON objects, event_time as ISO text or epoch ms.
+PARSED_CTE = r"""
+WITH m AS (SELECT *, try(decode(value)) AS txt FROM messages WHERE value IS NOT NULL),
+p AS (SELECT *, coalesce(txt IS NOT NULL AND json_valid(txt)
+                         AND (CASE WHEN json_valid(txt) THEN json_type(txt) END) = 'OBJECT', false) AS parse_ok FROM m),
+parsed AS (
+  SELECT topic, "partition", "offset", "timestamp", timestampType, key, parse_ok,
+    CASE WHEN parse_ok THEN TRY_CAST(json_extract_string(txt, '$.event_id') AS BIGINT) END AS event_id,
+    CASE WHEN parse_ok THEN TRY_CAST(json_extract_string(txt, '$.user_id') AS BIGINT) END AS user_id,
+    CASE WHEN parse_ok THEN json_extract_string(txt, '$.event_type') END AS event_type,
+    CASE WHEN NOT parse_ok THEN NULL
+         WHEN json_type(txt, '$.event_time') IN ('UBIGINT', 'BIGINT') THEN epoch_ms(json_extract(txt, '$.event_time')::BIGINT)
+         WHEN regexp_matches(json_extract_string(txt, '$.event_time'),
+                             '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
+           THEN CAST(TRY_CAST(json_extract_string(txt, '$.event_time') AS TIMESTAMPTZ) AS TIMESTAMP) END AS event_time,
+    CASE WHEN parse_ok THEN json_extract_string(txt, '$.session') END AS session,
+    CASE WHEN parse_ok THEN TRY_CAST(json_extract_string(txt, '$.amount') AS DOUBLE) END AS amount
+  FROM p),
+ev AS (SELECT * FROM parsed WHERE topic = 'ops-events' AND parse_ok)
+"""
+
+# Parsed payloads of every record with a value.
+PARSED_PAYLOADS_SQL = PARSED_CTE + """
+SELECT topic, "partition", "offset", "timestamp", parse_ok, event_id, user_id, event_type, event_time, session, amount FROM parsed
+"""
+
+# First failing check per record.
+QUARANTINE_SQL = """
+WITH m AS (SELECT *, try(decode(value)) AS txt FROM messages)
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN 'null_value' WHEN txt IS NULL THEN 'invalid_utf8'
+            WHEN NOT (json_valid(txt) AND (CASE WHEN json_valid(txt) THEN json_type(txt) END) = 'OBJECT') THEN 'invalid_json'
+            WHEN json_extract_string(txt, '$.event_id') IS NULL THEN 'missing_event_id'
+            WHEN json_extract_string(txt, '$.event_time') IS NULL THEN 'missing_event_time' END AS reason,
+       value AS raw_value
+FROM m WHERE reason IS NOT NULL
+"""
+
+# Volume, offsets, times, null keys and values, distinct keys per topic partition.
+PARTITION_STATS_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts, count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, count(DISTINCT key) AS distinct_keys
+FROM messages GROUP BY 1, 2
+"""
+
+# Missing offset runs per topic partition.
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (SELECT topic, "partition", "offset", lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM messages))
+WHERE nxt > "offset" + 1
+"""
+
+# Records behind the partition's event-time front by more than ten minutes.
+LATENESS_SQL = PARSED_CTE + """
+, f AS (SELECT topic, "partition", event_time,
+               max(event_time) OVER (PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
+        FROM parsed WHERE parse_ok AND event_time IS NOT NULL),
+l AS (SELECT topic, "partition", greatest(coalesce(epoch_us(front) - epoch_us(event_time), 0), 0) AS late_us FROM f)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE late_us > 600000000) AS late_records,
+       CAST(floor(max(late_us) / 1000000) AS BIGINT) AS max_lateness_seconds
+FROM l GROUP BY 1, 2
+"""
+
+# Hourly event counts with one column per event type.
+HOURLY_PIVOT_SQL = PARSED_CTE + """
+SELECT date_trunc('hour', event_time) AS hour_start,
+       count(*) FILTER (WHERE event_type = 'view') AS "view", count(*) FILTER (WHERE event_type = 'click') AS click,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchase, count(*) FILTER (WHERE event_type = 'signup') AS signup,
+       count(*) FILTER (WHERE event_type = 'error') AS error, count(*) FILTER (WHERE event_type = 'logout') AS logout,
+       count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('view', 'click', 'purchase', 'signup', 'error', 'logout')) AS other
+FROM ev WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+# Daily view -> click -> purchase funnel within a UTC day.
+FUNNEL_SQL = PARSED_CTE + """
+, e AS (SELECT CAST(event_time AS DATE) AS day, user_id, event_type, event_time FROM ev WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+v AS (SELECT day, user_id, min(event_time) AS v0 FROM e WHERE event_type = 'view' GROUP BY 1, 2),
+c AS (SELECT e.day, e.user_id, min(e.event_time) AS c0 FROM e JOIN v USING (day, user_id)
+      WHERE e.event_type = 'click' AND e.event_time > v.v0 GROUP BY 1, 2),
+b AS (SELECT DISTINCT e.day, e.user_id FROM e JOIN c USING (day, user_id) WHERE e.event_type = 'purchase' AND e.event_time > c.c0)
+SELECT d.day, (SELECT count(*) FROM v WHERE v.day = d.day) AS viewers, (SELECT count(*) FROM c WHERE c.day = d.day) AS clickers,
+       (SELECT count(*) FROM b WHERE b.day = d.day) AS buyers
+FROM (SELECT DISTINCT day FROM e) d
+"""
+
+# Active users on each of the eight days from the signup day.
+COHORT_SQL = PARSED_CTE + """
+, e AS (SELECT user_id, event_type, CAST(event_time AS DATE) AS day FROM ev WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+co AS (SELECT user_id, min(day) AS cohort_date FROM e WHERE event_type = 'signup' GROUP BY 1),
+sz AS (SELECT cohort_date, count(*) AS cohort_size FROM co GROUP BY 1),
+g AS (SELECT cohort_date, cohort_size, unnest(range(0, 8)) AS day_offset FROM sz),
+a AS (SELECT co.cohort_date, e.day - co.cohort_date AS day_offset, count(DISTINCT e.user_id) AS active_users
+      FROM e JOIN co USING (user_id) GROUP BY 1, 2)
+SELECT g.cohort_date, CAST(g.day_offset AS INT) AS day_offset, g.cohort_size, coalesce(a.active_users, 0) AS active_users
+FROM g LEFT JOIN a ON a.cohort_date = g.cohort_date AND a.day_offset = g.day_offset
+"""
+
+# Activity profile per user, each event id once.
+USER_SUMMARY_SQL = PARSED_CTE + """
+, d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY "partition", "offset") AS rn
+                       FROM ev WHERE user_id IS NOT NULL) WHERE event_id IS NULL OR rn = 1)
+SELECT user_id, count(*) AS events, count(DISTINCT event_type) AS distinct_types, min(event_time) AS first_seen,
+       max(event_time) AS last_seen, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0) AS spend
+FROM d GROUP BY 1
+"""
+
+# Sessions split by more than thirty minutes of inactivity.
+SESSIONS_SQL = PARSED_CTE + """
+, d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY "partition", "offset") AS rn
+                       FROM ev WHERE user_id IS NOT NULL AND event_time IS NOT NULL) WHERE event_id IS NULL OR rn = 1),
+g AS (SELECT *, CASE WHEN epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)) <= 1800000000
+                     THEN 0 ELSE 1 END AS new FROM d),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0) AS revenue
+FROM s GROUP BY user_id, sid
+"""
+
+# Five-minute windows far from the trailing hour's mean.
+RATE_ANOMALIES_SQL = PARSED_CTE + """
+, c AS (SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, count(*) AS cnt FROM ev WHERE event_time IS NOT NULL GROUP BY 1),
+grid AS (SELECT unnest(range((SELECT min(window_start) FROM c), (SELECT max(window_start) FROM c) + INTERVAL 1 SECOND, INTERVAL 5 MINUTE)) AS window_start),
+s AS (SELECT g.window_start, coalesce(c.cnt, 0) AS cnt FROM grid g LEFT JOIN c USING (window_start)),
+w AS (SELECT window_start, cnt, count(*) OVER h AS n, avg(cnt) OVER h AS mean, stddev_pop(cnt) OVER h AS std FROM s
+      WINDOW h AS (ORDER BY window_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT window_start, cnt AS "count", mean, std, (cnt - mean) / std AS z FROM w
+WHERE n = 12 AND std > 0 AND abs((cnt - mean) / std) > 3
+"""
+
+# Events per ten-minute window sliding every five minutes, per type.
+SLIDING_WINDOWS_SQL = PARSED_CTE + """
+, b AS (SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS b, event_type FROM ev WHERE event_time IS NOT NULL),
+x AS (SELECT b AS window_start, event_type FROM b UNION ALL SELECT b - INTERVAL 5 MINUTE, event_type FROM b)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, event_type, count(*) AS events FROM x GROUP BY 1, 3
+"""
+
+# Closed windows of a 10-minute watermark, batches being hours of record time.
+WATERMARK_SQL = PARSED_CTE + """
+, e AS (SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hb, event_time FROM ev WHERE event_time IS NOT NULL),
+hm AS (SELECT hb, max(event_time) AS m FROM e GROUP BY 1),
+wm AS (SELECT hb, max(m) OVER (ORDER BY hb ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS wm FROM hm),
+k AS (SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start FROM e JOIN wm USING (hb) WHERE wm IS NULL OR event_time > wm)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS "count" FROM k
+WHERE window_start + INTERVAL 5 MINUTE <= (SELECT max(event_time) FROM e) - INTERVAL 10 MINUTE GROUP BY 1
+"""
+
+# Top 20 keys by records, with their share.
+KEY_SKEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY records DESC, key ASC NULLS FIRST) AS INT) AS rank, TRY(decode(key)) AS key_text, records,
+       records / (SELECT count(*) FROM messages) AS share
+FROM (SELECT key, count(*) AS records FROM messages GROUP BY 1) ORDER BY records DESC, key ASC NULLS FIRST LIMIT 20
+"""

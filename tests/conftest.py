@@ -56,6 +56,8 @@ def rows_equal(spark_df, duck_rows, key=None, tol=1e-6):
     import math
 
     def norm(v):
+        if isinstance(v, (bytes, bytearray, memoryview)):
+            return bytes(v)
         if isinstance(v, float):
             return round(v, 6) if not math.isnan(v) else "nan"
         if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
