@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.frames import evaluate_once
+
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -28,14 +30,16 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], width: int | None = No
                     keep: list[str] | None = None) -> DataFrame:
     """One row per data line (line_no > 1) with ``keep`` columns and ``columns`` as strings.
 
-    ``width`` is how many fields to split; by default the widest header. A short
+    ``width`` is how many leading fields of a line are split (default: twice the number
+    of wanted columns, at least 16); the wanted columns must lie within that many
+    fields of their file's header. A short
     row gives null for the missing fields; fields beyond its header are ignored;
     a column absent from a file's header is null for that file's rows.
     """
     keep = keep if keep is not None else [file_col, line_no]
     headers = file_headers(lines, file_col, line_no, line)
     if width is None:
-        width = headers.agg(F.max(F.size("_header"))).first()[0] or len(columns)
+        width = max(16, 2 * len(columns))
     schema = ", ".join(f"_c{i} string" for i in range(width))
     data = lines.where(F.col(line_no) > 1).select(*{*keep, file_col, line_no, line})
     fields = F.from_csv(F.col(line), schema, CSV_OPTIONS)
@@ -48,7 +52,7 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], width: int | None = No
     for name in columns:
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
         out.append(F.when(pos > 0, F.try_element_at(arr, pos)).alias(name))
-    return joined.select(*keep, *out)
+    return evaluate_once(joined.select(*keep, *out))
 
 
 def files_missing_columns(lines: DataFrame, required: list[str], file_col: str = "file_path",

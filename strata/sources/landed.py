@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.frames import evaluate_once
 from strata.functions.jsontext import is_blank
 
 CORRUPT = "_corrupt_record"
@@ -50,7 +51,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, line: str = "line",
     rows = non_blank(lines, line).select(*keep, parsed.alias("_j"))
     corrupt = F.col(f"_j.{CORRUPT}").isNotNull()
     fields = [F.when(~corrupt, F.col(f"_j.`{f.name}`")).alias(f.name) for f in schema.fields]
-    return rows.select(*keep, *fields, F.col(f"_j.{CORRUPT}").alias(CORRUPT))
+    return evaluate_once(rows.select(*keep, *fields, F.col(f"_j.{CORRUPT}").alias(CORRUPT)))
 
 
 def corrupt_lines(lines: DataFrame, line: str = "line") -> DataFrame:

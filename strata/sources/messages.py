@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.frames import evaluate_once
 from strata.functions.timefmt import instant_or_epoch_millis
 
 CORRUPT = "_corrupt_record"
@@ -55,7 +56,7 @@ def parse_messages(df: DataFrame, carry: tuple[str, ...] = ("topic", "partition"
     def field(name: str) -> Column:
         return F.when(F.col("parse_ok"), F.col(f"_p.{name}"))
 
-    return rows.select(
+    return evaluate_once(rows.select(
         *carry,
         "parse_ok",
         field("event_id").try_cast("bigint").alias("event_id"),
@@ -64,7 +65,7 @@ def parse_messages(df: DataFrame, carry: tuple[str, ...] = ("topic", "partition"
         instant_or_epoch_millis(field("event_time")).alias("event_time"),
         field("session").alias("session"),
         field("amount").try_cast("double").alias("amount"),
-    )
+    ))
 
 
 def parsed_events(messages: DataFrame, topic: str | None = "ops-events", require: tuple[str, ...] = ()) -> DataFrame:
