@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.frames import evaluate_once
 from strata.functions.hashing import unit_hash
 from strata.functions.timefmt import hour_start, utc_day
 from strata.session import new_run_folder, use_utc
@@ -43,19 +44,22 @@ def parse_message_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return parse_messages(messages(spark, folder))
 
 
-def quarantine_reason(df: DataFrame) -> Column:
+def with_quarantine_reason(msgs: DataFrame) -> DataFrame:
+    """Add ``reason``: the first failing check of a record, null when it passes them all."""
     text = F.col("value").cast("string")
-    p = payload_struct(text)
-    return (F.when(F.col("value").isNull(), F.lit("null_value"))
-            .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-            .when(p.isNull() | p[CORRUPT].isNotNull(), F.lit("invalid_json"))
-            .when(p["event_id"].isNull(), F.lit("missing_event_id"))
-            .when(p["event_time"].isNull(), F.lit("missing_event_time")))
+    checked = evaluate_once(msgs.select("*", F.is_valid_utf8(text).alias("_utf8"), payload_struct(text).alias("_p")))
+    p = F.col("_p")
+    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
+              .when(~F.col("_utf8"), F.lit("invalid_utf8"))
+              .when(p.isNull() | p[CORRUPT].isNotNull(), F.lit("invalid_json"))
+              .when(p["event_id"].isNull(), F.lit("missing_event_id"))
+              .when(p["event_time"].isNull(), F.lit("missing_event_time")))
+    return evaluate_once(checked.withColumn("reason", reason).drop("_utf8", "_p"))
 
 
 def split_quarantine(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records that can become events, quarantined records with their first failing reason)."""
-    tagged = msgs.withColumn("reason", quarantine_reason(msgs))
+    tagged = with_quarantine_reason(msgs)
     bad = tagged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", F.col("value").alias("raw_value"))
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     return good, bad
