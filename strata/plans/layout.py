@@ -63,15 +63,19 @@ def interleave_bits(a: Column, b: Column, bits: int = 8) -> Column:
 def zorder(df: DataFrame, a: str, b: str, files: int, bits: int = 8) -> DataFrame:
     """Cluster rows jointly on two columns of any orderable type.
 
-    Each column is cut into 2**bits ordered ranges by Spark's range partitioner
-    (boundaries from a bounded sample), the two range numbers are bit-interleaved,
-    and the rows are range-partitioned into ``files`` partitions on that Z-value and
-    sorted within them, so every file spans a narrow range of both columns.
+    Each column is cut into up to 2**bits ordered ranges by Spark's range
+    partitioner (boundaries from a bounded sample).  A column with few distinct
+    values gets fewer ranges, so each range number is stretched to the full
+    ``bits`` width before the two are bit-interleaved; the rows are then
+    range-partitioned into ``files`` partitions on that Z-value and sorted within
+    them, so every file spans a narrow range of both columns.
     """
     n = 1 << bits
     da = df.repartitionByRange(n, F.col(a).asc_nulls_first()).withColumn("_za", F.spark_partition_id())
     db = da.repartitionByRange(n, F.col(b).asc_nulls_first()).withColumn("_zb", F.spark_partition_id())
-    z = db.withColumn("_z", interleave_bits(F.col("_za"), F.col("_zb"), bits))
+    top_a, top_b = db.agg(F.max("_za"), F.max("_zb")).first()
+    stretch = lambda c, top: F.floor(F.col(c) * F.lit(n) / F.lit((top or 0) + 1)).cast("int")
+    z = db.withColumn("_z", interleave_bits(stretch("_za", top_a), stretch("_zb", top_b), bits))
     return z.repartitionByRange(files, "_z").sortWithinPartitions("_z", a, b).drop("_za", "_zb", "_z")
 
 
