@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.merge import MergeTable, latest_per_key
+from strata.operators.snapshots import SnapshotTable
 from strata.session import new_run_folder, use_utc
 from strata.sources.inputs import read_input
 from strata.tables import FileSystem, Table, scan_table, write_append
@@ -63,12 +64,40 @@ def history_scd2(changes: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"))
 
 
+class AccountHistory:
+    """SCD2 history table maintained by merges.
+
+    The change log is kept as a table keyed by change_id; a merge adds a batch of
+    changes, re-derives the versions of the accounts the batch touches (closing
+    their open version when a later change or a delete arrived) and keeps every
+    other account's versions as stored.  Each merge commits a new history version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.changes = MergeTable(spark, f"{path}/changes", ["change_id"], ["change_id"])
+        self.history = SnapshotTable(spark, f"{path}/history")
+
+    def read(self) -> DataFrame | None:
+        v = self.history.latest_at_or_before(None)
+        return None if v is None else self.history.read(v)
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        before = self.read()
+        log = self.changes.merge(batch.select(*CHANGE_COLUMNS))
+        touched = batch.select("account_id").distinct()
+        fresh = history_scd2(log.join(touched, "account_id", "left_semi"))
+        out = fresh if before is None else before.join(touched, "account_id", "left_anti").unionByName(fresh)
+        v = self.history.latest_at_or_before(None)
+        nxt = f"{(int(v) + 1) if v else 1:06d}"
+        self.history.write(out, nxt)
+        return self.history.read(nxt)
+
+
 def account_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Full version history of each account, stored as the history table and read back."""
+    """Full version history of each account, merged into the history table and read back."""
     use_utc(spark)
-    table = Table(new_run_folder(spark, "account_history")).child("history")
-    write_append(history_scd2(account_changes(spark, folder)), table)
-    return scan_table(spark, table)
+    table = AccountHistory(spark, new_run_folder(spark, "account_history"))
+    return table.merge(account_changes(spark, folder))
 
 
 def _same(a: Column, b: Column) -> Column:

@@ -10,6 +10,7 @@ log-loss plus ||w||^2 / (2C): in MLlib's averaged form that is an L2 penalty
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,7 +28,8 @@ from strata.tables import Table, scan_table, write_append, write_overwrite
 
 FEATURES = ["f0", "f1", "f2", "f3"]
 LABEL = "label"
-RUN_COLUMNS = "run_id string, model_type string, c double, n_train bigint, n_test bigint, accuracy double, model_path string"
+RUN_COLUMNS = ("run_id string, model_type string, c double, n_train bigint, n_test bigint, accuracy double, "
+               "model_path string, created_at timestamp")
 
 
 def feature_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +92,10 @@ def train_and_record(df: DataFrame, root: str, c: float = 1.0, max_iter: int = 2
     model.write().overwrite().save(path)
     train.unpersist()
     run = {"run_id": run_id, "model_type": "LogisticRegression", "c": float(c), "n_train": int(n_train),
-           "n_test": int(acc_row["n"]), "accuracy": float(acc_row["a"] or 0.0), "model_path": path}
-    write_append(spark.createDataFrame([tuple(run[k] for k in ("run_id", "model_type", "c", "n_train", "n_test", "accuracy", "model_path"))],
-                                       RUN_COLUMNS), Table(f"{root}/runs"))
+           "n_test": int(acc_row["n"]), "accuracy": float(acc_row["a"] or 0.0), "model_path": path,
+           "created_at": datetime.datetime.now(datetime.timezone.utc)}
+    keys = ("run_id", "model_type", "c", "n_train", "n_test", "accuracy", "model_path", "created_at")
+    write_append(spark.createDataFrame([tuple(run[k] for k in keys)], RUN_COLUMNS), Table(f"{root}/runs"))
     return run
 
 
@@ -104,7 +107,8 @@ def train_record_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_model_path(spark: SparkSession, runs: Table) -> str:
-    return scan_table(spark, runs).orderBy(F.col("run_id")).select("model_path").first()[0]
+    """Model path of the most recent run recorded in the runs table."""
+    return scan_table(spark, runs).orderBy(F.col("created_at").desc(), F.col("run_id").desc()).select("model_path").first()[0]
 
 
 def score_table(model: PipelineModel, samples: DataFrame) -> DataFrame:

@@ -138,9 +138,19 @@ def evaluate_expectations(records: DataFrame, rules: list[tuple[str, F.Column]])
     return wide.selectExpr(f"stack({len(rules)}, {stack}) as (rule, passed, failed)")
 
 
-def data_quality_expectations(spark: SparkSession, folder: str) -> DataFrame:
+def data_quality_expectations(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
+    """Pass and fail counts per rule; with ``mode='quarantine'`` failing rows are also written,
+    with the names of the rules they fail, and with ``mode='fail'`` any failure stops the run."""
     use_utc(spark)
-    return evaluate_expectations(valid_records(spark, folder), expectation_rules())
+    records = valid_records(spark, folder)
+    rules = expectation_rules()
+    if mode in ("quarantine", "fail"):
+        _, failing = split_failing(records, rules, mode)
+        if mode == "quarantine":
+            from strata.session import new_run_folder
+            from strata.tables import Table, write_overwrite
+            write_overwrite(failing, Table(new_run_folder(spark, "event_quality")).child("quarantine"))
+    return evaluate_expectations(records, rules)
 
 
 def split_failing(records: DataFrame, rules: list[tuple[str, F.Column]], mode: str = "quarantine"):

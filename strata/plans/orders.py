@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.merge import MergeTable, latest_per_key
-from strata.operators.schema import enforce_schema
+from strata.operators.topk import top_k_per_group
+from strata.operators.schema import create_typed_table, enforce_schema
 from strata.functions.timefmt import ISO_DATE_PATTERN, week_start
 from strata.session import new_run_folder, use_utc
 from strata.sources.csvlines import files_missing_columns, parse_csv_lines
@@ -163,9 +164,8 @@ def top_products(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame
               .agg(F.sum("quantity").cast("bigint").alias("quantity")))
     cats = product_categories(products)
     ranked = totals.join(cats, "product_id", "left")
-    w = Window.partitionBy("category").orderBy(F.col("quantity").desc(), F.col("product_id").asc())
-    return (ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("category", F.col("rank").cast("int"), "product_id", "quantity"))
+    best = top_k_per_group(ranked, ["category"], [F.col("quantity").desc(), F.col("product_id").asc()], k, salt_by="product_id")
+    return best.select("category", "rank", "product_id", "quantity")
 
 
 def top_products_by_quantity(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -208,12 +208,23 @@ def weekly_top(lines: DataFrame, k: int = 3) -> DataFrame:
     weekly = (lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
               .groupBy(week_start(F.col("order_date")).alias("week_start"), "customer_id")
               .agg(F.sum(line_revenue(True)).alias("revenue")))
-    w = Window.partitionBy("week_start").orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
-    return (weekly.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("week_start", F.col("rank").cast("int"), "customer_id", "revenue"))
+    best = top_k_per_group(weekly, ["week_start"], [F.col("revenue").desc(), F.col("customer_id").asc()], k, salt_by="customer_id")
+    return best.select("week_start", "rank", "customer_id", "revenue")
 
 
 def weekly_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest-revenue customers of each ISO week (a top-k report)."""
     use_utc(spark)
     return weekly_top(order_lines(spark, folder))
+
+
+def load_typed_orders_table(spark: SparkSession, folder: str, name: str = "sales_data.orders") -> DataFrame:
+    """Create the typed orders catalog table (and its schema) if missing, load the type-valid
+    order rows into it, replacing its contents, and read it back through the catalog."""
+    use_utc(spark)
+    lines = order_feed(spark, folder)
+    check_headers(lines)
+    create_typed_table(spark, name, ORDER_SCHEMA, "parquet", location=new_run_folder(spark, "catalog_orders") + "/orders")
+    valid = typed_order_rows(lines).where(F.size("rejected_columns") == 0).select(*[f.name for f in ORDER_SCHEMA.fields])
+    valid.write.insertInto(name, overwrite=True)
+    return spark.table(name)

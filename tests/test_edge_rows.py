@@ -146,3 +146,14 @@ def test_latest_per_key_prefers_greatest_order(spark):
                                "k string, f string, n int, v string")
     got = {r["k"]: r["v"] for r in latest_per_key(df, ["k"], ["f", "n"], ["v"]).collect()}
     assert got == {"k": "new", "j": "only"}
+
+
+def test_history_merge_in_batches_equals_full(spark, tmp_path):
+    rows = cdc_rows()
+    full = accounts.AccountHistory(spark, str(tmp_path / "full")).merge(spark.createDataFrame(rows, CDC_SCHEMA))
+    split = accounts.AccountHistory(spark, str(tmp_path / "split"))
+    for part in (rows[:2], rows[4:], rows[2:4], rows[:3]):
+        got = split.merge(spark.createDataFrame(part, CDC_SCHEMA))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+    cur = {r["account_id"]: r["is_current"] for r in full.where("is_current").collect()}
+    assert set(cur) == {"A", "C"}

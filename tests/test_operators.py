@@ -189,3 +189,14 @@ def test_stratified_sample_is_layout_independent(spark):
     assert a == b
     n = len(rows)
     assert abs(len(a) - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 2
+
+
+def test_top_k_with_salting_equals_plain_ranking(spark):
+    from strata.operators.topk import top_k_per_group
+    rnd = random.Random(5)
+    rows = [("g%d" % (i % 3 if i % 10 else 0), "c%04d" % i, float(rnd.randint(0, 50))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, c string, v double")
+    order = [F.col("v").desc(), F.col("c").asc()]
+    a = {tuple(r) for r in top_k_per_group(df, ["g"], order, 3, salt_by="c", salts=16).collect()}
+    b = {tuple(r) for r in top_k_per_group(df, ["g"], order, 3).collect()}
+    assert a == b and len(a) == 9
