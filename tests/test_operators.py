@@ -96,7 +96,7 @@ def stage(folder, rows, spark, order):
         os.utime(os.path.join(folder, n), (time.time() - 1000 + order, time.time() - 1000 + order))
 
 
-def test_watermark_fixture_live_stream_equals_batched(spark, tmp_path):
+def test_watermark_batches_live_stream_equals_batched(spark, tmp_path):
     """Five batches: a window boundary, a watermark move, a spacer, one too-late and one in-time row, a closer."""
     batches = [["00:01:00", "00:04:59", "00:05:00"], ["00:30:00"], ["00:31:00"], ["00:02:00", "00:26:00"], ["01:00:00"]]
     landing = tmp_path / "landing"
@@ -178,7 +178,7 @@ def test_classifier_minimises_penalised_log_loss(spark, sf001):
     grad_w = (P - Y).T @ X + W
     grad_b = (P - Y).sum(axis=0)
     # Softmax parameters are defined up to a shift; the penalised optimum is where both gradients vanish.
-    assert np.abs(grad_w).max() < 1e-2 * n and np.abs(grad_b).max() < 1e-2 * n
+    assert np.abs(grad_w).max() < 1e-3 and np.abs(grad_b).max() < 1e-3
 
 
 def test_stratified_sample_is_layout_independent(spark):
