@@ -364,7 +364,7 @@ def infer_payload_schema(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "payload_schema")
     report, schema_json = payload_schema_report(messages(spark, folder))
     FileSystem(spark, root).write_text(f"{root}/payload_schema.json", schema_json)
-    return report
+    return report.select("field", "data_type", "present")
 
 
 def window_recount(msgs: DataFrame, topic: str = EVENTS_TOPIC, duration: str = "5 minutes") -> DataFrame:

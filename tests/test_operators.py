@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.operators.batches import BatchTable
 from strata.operators.snapshots import MARKER, SnapshotTable
 from strata.plans import classifier, layout, topic
+from strata.sources.messages import MESSAGE_SCHEMA
 from strata.streaming import events as sev
 from strata.streaming.runner import drain
 
@@ -200,3 +201,29 @@ def test_top_k_with_salting_equals_plain_ranking(spark):
     a = {tuple(r) for r in top_k_per_group(df, ["g"], order, 3, salt_by="c", salts=16).collect()}
     b = {tuple(r) for r in top_k_per_group(df, ["g"], order, 3).collect()}
     assert a == b and len(a) == 9
+
+
+def test_stream_restarts_with_new_stored_schema(spark, tmp_path):
+    from pyspark.sql import types as T
+    from strata.streaming.schema_watch import SchemaWatchedStream, parse_payload, store_schema
+    # Made-up payloads; the second file brings a field the first schema lacks.
+    landing = tmp_path / "landing"
+    stage(str(landing / "seg-000"), [(None, b'{"a":1}', "t", 0, 0, T0, 0)], spark, 0)
+    schema_path = str(tmp_path / "payload_schema.json")
+    store_schema(spark, schema_path, T.StructType([T.StructField("a", T.LongType())]))
+    sink, cp = str(tmp_path / "sink"), str(tmp_path / "cp")
+
+    def start(schema):
+        src = spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(landing / "*"))
+        return (parse_payload(src, schema, keep=("offset",)).writeStream.format("parquet").option("checkpointLocation", cp)
+                .trigger(availableNow=True).start(sink))
+
+    watched = SchemaWatchedStream(spark, schema_path, start)
+    drain(watched.query)
+    assert not watched.check()
+    stage(str(landing / "seg-001"), [(None, b'{"a":2,"b":"x"}', "t", 0, 1, T0, 0)], spark, 1)
+    store_schema(spark, schema_path, T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())]))
+    assert watched.check()
+    drain(watched.query)
+    rows = spark.read.option("mergeSchema", "true").parquet(sink).collect()
+    assert sorted((r["offset"], r["a"], r["b"]) for r in rows) == [(0, 1, None), (1, 2, "x")]
