@@ -1,0 +1,19 @@
+"""Enrichment and predicate helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def enrich_lookup(df: DataFrame, dim: DataFrame, on: list[str] | str) -> DataFrame:
+    """Add dimension columns with a left join; rows without a match keep nulls.
+
+    The dimension should hold one row per key, or rows are repeated.  Adaptive
+    execution broadcasts it when its measured size is small.
+    """
+    return df.join(dim, on, "left")
+
+
+def filter_sql(df: DataFrame, predicate: str) -> DataFrame:
+    """Filter with a SQL predicate, e.g. ``"value IS NOT NULL"``; works on streams too."""
+    return df.filter(predicate)

@@ -29,3 +29,19 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | None = None)
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of the files under ``path`` with the file each came from."""
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+
+def land_csv(spark: SparkSession, source: str, target: str, required: list[str]) -> DataFrame:
+    """CSV files with headers -> rows whose ``required`` columns are not null -> Parquet (replaced)."""
+    df = scan_csv(spark, source)
+    for c in required:
+        df = df.where(F.col(c).isNotNull())
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def profile_partitions(spark: SparkSession, path: str, partition_cols: list[str], fmt: str = "parquet") -> DataFrame:
+    """Rows and files per discovered partition of a partitioned folder, as a crawler reports them."""
+    df = spark.read.format(fmt).load(path)
+    return df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows"),
+                                           F.count_distinct(F.col("_metadata.file_path")).alias("files"))

@@ -114,3 +114,8 @@ class FileSystem:
     def delete(self, path: str) -> bool:
         """Delete a path recursively; callers pass only paths their own job created."""
         return bool(self._fs.delete(self._p(path), True))
+
+
+def stream_table(spark: SparkSession, table: Table, schema: StructType) -> DataFrame:
+    """Read rows as they are appended to a layer (file formats need the schema up front)."""
+    return spark.readStream.format(table.format).schema(schema).load(table.path)

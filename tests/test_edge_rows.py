@@ -157,3 +157,16 @@ def test_history_merge_in_batches_equals_full(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
     cur = {r["account_id"]: r["is_current"] for r in full.where("is_current").collect()}
     assert set(cur) == {"A", "C"}
+
+
+def test_land_csv_and_profile_partitions(spark, tmp_path):
+    from strata.sources.files import land_csv, profile_partitions
+    src = tmp_path / "csv"
+    src.mkdir()
+    # Made-up CSV file for the test.
+    (src / "a.csv").write_text('id,some_column\n1,x\n2,\n3,""\n4, \n5,NULL\n6,"c,d"\n')
+    out = land_csv(spark, str(src), str(tmp_path / "out"), ["some_column"])
+    assert sorted(r["id"] for r in out.collect()) == ["1", "4", "5", "6"]
+    spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int").write.partitionBy("k").parquet(str(tmp_path / "p"))
+    prof = {r["k"]: r["rows"] for r in profile_partitions(spark, str(tmp_path / "p"), ["k"]).collect()}
+    assert prof == {"a": 2, "b": 1}
