@@ -161,3 +161,94 @@ def test_weekly_top_customers(spark, sf001, feed):
 def test_enrich_keeps_every_line(spark, sf001, feed):
     enriched = order_enrichment.enrich_orders_with_accounts(spark, sf001)
     assert enriched.count() == len(current_lines(feed))
+
+
+def accounts_current(duck):
+    return {r[0]: r for r in duck.execute("""
+        SELECT account_id, segment, upper(regexp_replace(country, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS k
+        FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, change_id DESC) rn FROM account_cdc)
+        WHERE rn = 1 AND op <> 'd'""").fetchall()}
+
+
+def test_enrichment_and_rollup(spark, sf001, feed, duck):
+    accts = accounts_current(duck)
+    enriched = []
+    for o, p, c, q, d, price, f in current_lines(feed):
+        a = accts.get(c)
+        country = a[2] if a and a[2] and re.fullmatch(r"[A-Z]{2}", a[2]) else None
+        enriched.append((o, p, c, q, d, price, a[1] if a else None, country))
+    got = sorted((tuple(r) for r in order_enrichment.enrich_orders_with_accounts(spark, sf001).collect()), key=repr)
+    assert [g[:5] + g[6:] for g in got] == [e[:5] + e[6:] for e in sorted(enriched, key=repr)]
+    groups = defaultdict(lambda: [set(), 0.0])
+    for o, p, c, q, d, price, seg, country in enriched:
+        rev = q * price if q is not None and price is not None else 0.0
+        for key in ((0, country, seg), (1, country, None), (2, None, None)):
+            groups[key][0].add(o)
+            groups[key][1] += rev
+    want = {k: (len(v[0]), round(v[1], 4)) for k, v in groups.items()}
+    got = {(r.level, r.country, r.segment): (r.orders, round(r.revenue, 4))
+           for r in order_enrichment.revenue_rollup_country_segment(spark, sf001).collect()}
+    assert got == want
+
+
+def test_price_as_of(spark, sf001, feed, duck):
+    versions = defaultdict(list)
+    for pid, ver, price, vf in duck.execute("SELECT product_id, version, list_price, valid_from FROM products").fetchall():
+        versions[pid].append((vf.replace(tzinfo=None), ver, price))
+    want = set()
+    for o, p, c, q, d, price, f in current_lines(feed):
+        if d is None:
+            continue
+        at = dt.datetime(d.year, d.month, d.day)
+        ok = sorted(v for v in versions.get(p, []) if v[0] <= at)
+        ver, lp = (ok[-1][1], ok[-1][2]) if ok else (None, None)
+        want.add((o, p, d, q, ver, lp, round(q * lp, 6) if q is not None and lp is not None else None))
+    got = {(r.order_id, r.product_id, r.order_date, r.quantity, r.version, r.list_price,
+            round(r.line_value, 6) if r.line_value is not None else None)
+           for r in order_enrichment.price_order_lines_as_of(spark, sf001).collect()}
+    assert got == want
+
+
+def test_reference_check(spark, sf001, feed, duck):
+    known_c = {r[0] for r in duck.execute("SELECT DISTINCT account_id FROM account_cdc").fetchall()}
+    known_p = {r[0] for r in duck.execute("SELECT DISTINCT product_id FROM products").fetchall()}
+    want = set()
+    for o, p, c, q, d, price, f in current_lines(feed):
+        mc, mp = c is None or c not in known_c, p not in known_p
+        if mc or mp:
+            want.add((o, p, c, mc, mp))
+    got = {tuple(r) for r in order_enrichment.order_reference_check(spark, sf001).collect()}
+    assert got == want
+
+
+def test_running_revenue(spark, sf001, feed):
+    daily = defaultdict(float)
+    for o, p, c, q, d, price, f in current_lines(feed):
+        if c is not None and d is not None:
+            daily[(c, d)] += q * price if q is not None and price is not None else 0.0
+    want, run = set(), defaultdict(float)
+    for (c, d) in sorted(daily):
+        run[c] += daily[(c, d)]
+        want.add((c, d, round(daily[(c, d)], 6), round(run[c], 6)))
+    got = {(r[0], r[1], round(r[2], 6), round(r[3], 6)) for r in orders.customer_running_revenue(spark, sf001).collect()}
+    assert got == want
+
+
+def test_payment_reconciliation(spark, sf001, feed, duck):
+    from decimal import Decimal
+    ordered = defaultdict(float)
+    for o, p, c, q, d, price, f in current_lines(feed):
+        if c is not None:
+            ordered[c] += q * price if q is not None and price is not None else 0.0
+    paid = defaultdict(Decimal)
+    for endpoint, acct, amount in duck.execute(payments_sql()).fetchall():
+        paid[acct] += amount if endpoint == "/v2/payments" else -amount
+    want = {a: (round(ordered.get(a, 0.0), 6), paid.get(a, Decimal("0.00"))) for a in set(ordered) | set(paid)}
+    got = {r.account_id: (round(r.ordered, 6), r.paid) for r in order_enrichment.payment_reconciliation(spark, sf001).collect()}
+    assert got == want
+
+
+def payments_sql():
+    from strata.plans.payments import FLATTENED_PAYMENTS_SQL
+    return ("SELECT endpoint, account_id, amount FROM (" + FLATTENED_PAYMENTS_SQL + ") f "
+            "WHERE status = 'settled' AND currency = 'EUR' AND account_id IS NOT NULL")
