@@ -168,12 +168,15 @@ def build_daily_snapshots(spark: SparkSession, lines: DataFrame, snapshots: Snap
     per_day_table = Table(root).child("daily_gold")
     write_overwrite(per_day, per_day_table)
     per_day = scan_table(spark, per_day_table)
-    dates = sorted(r[0].isoformat() for r in per_day.select("dt").where(F.col("dt").isNotNull()).distinct().collect())
-    for d in dates:
-        snap = (per_day.where(F.col("dt") <= F.lit(d)).groupBy("category")
-                .agg(F.sum("count").alias("count")))
-        snapshots.write(snap, d)
-    return dates
+    dates = sorted(r[0] for r in per_day.select("dt").where(F.col("dt").isNotNull()).distinct().collect())
+    # Each day's counts feed every snapshot on or after that day; the list of landing
+    # dates is bounded by the time span, so this stays small whatever the volume.
+    all_dates = F.array(*[F.lit(d) for d in dates])
+    spread = per_day.where(F.col("dt").isNotNull()).select(
+        "category", "count", F.explode(F.filter(all_dates, lambda d: d >= F.col("dt"))).alias("snapshot_date"))
+    snap = spread.groupBy(F.date_format("snapshot_date", "yyyy-MM-dd").alias("_sid"), "category").agg(
+        F.sum("count").alias("count"))
+    return snapshots.write_many(snap, "_sid")
 
 
 def gold_snapshots_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-14") -> DataFrame:
