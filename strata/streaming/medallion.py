@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from strata.operators.snapshots import SnapshotTable
 from strata.sources.messages import read_topic_stream
-from strata.streaming.runner import complete_snapshot_sink, run_in_order, trigger_options
+from strata.streaming.runner import complete_snapshot_sink, run_in_order, start_with_partitions, trigger_options
 
 BRONZE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -68,11 +68,13 @@ def tumbling_counts(df: DataFrame, time_col: str, duration: str = "5 minutes") -
 
 def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[str, str], layers: StreamLayers,
                          topic: str = "ops-events", source_path: str | None = None, duration: str = "5 minutes",
-                         clock: str | None = "timestamp", mode: str = "available_now") -> None:
+                         clock: str | None = "timestamp", mode: str = "available_now",
+                         state_partitions: int | None = None) -> None:
     """Run the three layers; with ``available_now`` they drain in order bronze, silver, gold.
 
     ``clock`` names the column gold windows by (the record timestamp by default);
     ``None`` uses the wall-clock time at which each batch is processed.
+    ``state_partitions`` sets the partition count of gold's window state on its first start.
     """
     trig = trigger_options(mode)
     for p in (layers.bronze, layers.silver):
@@ -94,8 +96,9 @@ def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[
             silver = silver.withColumn("ts", F.current_timestamp())
         counts = tumbling_counts(silver, clock or "ts", duration)
         sink = complete_snapshot_sink(SnapshotTable(spark, layers.gold))
-        return (counts.writeStream.outputMode("complete").foreachBatch(sink)
-                .option("checkpointLocation", layers.checkpoint("gold")).trigger(**trig).start())
+        return start_with_partitions(spark, state_partitions, lambda: (
+            counts.writeStream.outputMode("complete").foreachBatch(sink)
+            .option("checkpointLocation", layers.checkpoint("gold")).trigger(**trig).start()))
 
     run_in_order([start_bronze, start_silver, start_gold])
 
