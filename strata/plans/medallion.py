@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.landed_events import landed_lines, parse_landed
+from strata.plans.landed_events import landed_lines
 from strata.operators.snapshots import SnapshotTable
 from strata.session import new_run_folder, use_utc
-from strata.sources.landed import CORRUPT, partition_date
+from strata.sources.landed import CORRUPT, infer_json_schema, parse_json_lines, partition_date
 from strata.tables import Table, overwrite_partitions, scan_table, write_overwrite
 
 
@@ -63,8 +63,13 @@ def count_by_group(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def bronze_events(lines: DataFrame, clock=None) -> DataFrame:
-    parsed = parse_landed(lines, keep=["file_path", "line_no"])
+def bronze_events(lines: DataFrame, clock=None, required: tuple[str, ...] = ("important_field", "category")) -> DataFrame:
+    """Every non-blank line with all fields of the schema inferred over the lines (new fields
+    included), the corrupt-record text, lineage columns and the ingest time."""
+    parsed = parse_json_lines(lines, infer_json_schema(lines), keep=["file_path", "line_no"])
+    for c in required:
+        if c not in parsed.columns:
+            parsed = parsed.withColumn(c, F.lit(None).cast("string"))
     return stamp_ingest_time(parsed.withColumn("dt", partition_date(F.col("file_path"))), clock=clock)
 
 
@@ -104,7 +109,9 @@ def run_batch_medallion(spark: SparkSession, lines: DataFrame, layers: Layers, c
 
     write(bronze_events(lines, clock), layers.bronze, "bronze")
     write(silver_events(scan_table(spark, layers.bronze)), layers.silver, "silver")
-    write(count_by_group(scan_table(spark, layers.silver), "category"), layers.gold, "gold")
+    silver = scan_table(spark, layers.silver)
+    silver = silver.withColumn("category", F.col("category").cast("string"))
+    write(count_by_group(silver, "category"), layers.gold, "gold")
     return metrics
 
 
