@@ -129,3 +129,23 @@ def compact_small_files(spark: SparkSession, folder: str, target_bytes: int = 12
     load_new_files(landed_lines(spark, folder), bronze, file_per_source=True)
     bronze.compact(target_bytes)
     return bronze.read(LINE_SCHEMA)
+
+
+def silver_events(records: DataFrame) -> DataFrame:
+    """Cleaned landed events: one row per event id (first copy by file and line), typed instant,
+    category trimmed and lower-cased, and the UTC event date."""
+    from strata.operators.merge import first_per_key
+    first = first_per_key(records.where(F.col("event_id").isNotNull()), ["event_id"], ["file_path", "line_no"],
+                          ["file_path", "line_no", "user_id", "category", "important_field", "ts", "amount", "region"])
+    instant = iso_instant(F.col("ts"))
+    return first.select("event_id", "user_id", F.lower(F.trim("category")).alias("category"), "important_field",
+                        instant.alias("event_ts"), "amount", "region", "file_path", "line_no",
+                        utc_day(instant).alias("event_date"))
+
+
+def silver_landed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned, deduplicated silver events table partitioned by event date and read it back."""
+    use_utc(spark)
+    table = Table(new_run_folder(spark, "silver_events")).child("events")
+    write_overwrite(silver_events(valid_records(spark, folder)), table, partition_by=["event_date"])
+    return scan_table(spark, table)

@@ -66,29 +66,55 @@ def tumbling_counts(df: DataFrame, time_col: str, duration: str = "5 minutes") -
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
 
 
+def observed(df: DataFrame, layer: str, observe: bool) -> DataFrame:
+    """Attach per-batch row and null-value counters to a layer (reported in the query progress)."""
+    if not observe:
+        return df
+    return df.observe(f"{layer}_metrics", F.count(F.lit(1)).alias("rows"),
+                      F.count_if(F.col("value").isNull()).alias("null_values"))
+
+
+def progress_metrics(query, layer: str) -> list[tuple]:
+    """(layer, batch id, rows, null values) for every batch of a finished query that reported metrics."""
+    out = []
+    for p in query.recentProgress:
+        m = (p.get("observedMetrics") or {}).get(f"{layer}_metrics") if isinstance(p, dict) else \
+            (p.observedMetrics or {}).get(f"{layer}_metrics")
+        if m is not None:
+            bid = p["batchId"] if isinstance(p, dict) else p.batchId
+            out.append((layer, int(bid), int(m["rows"]), int(m["null_values"])))
+    return out
+
+
 def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[str, str], layers: StreamLayers,
                          topic: str = "ops-events", source_path: str | None = None, duration: str = "5 minutes",
                          clock: str | None = "timestamp", mode: str = "available_now",
-                         state_partitions: int | None = None) -> None:
+                         state_partitions: int | None = None, observe: bool = False) -> list[tuple]:
     """Run the three layers; with ``available_now`` they drain in order bronze, silver, gold.
 
     ``clock`` names the column gold windows by (the record timestamp by default);
     ``None`` uses the wall-clock time at which each batch is processed.
     ``state_partitions`` sets the partition count of gold's window state on its first start.
+    With ``observe``, bronze and silver count rows and null values per micro-batch while
+    they write; the counts are returned as (layer, batch id, rows, null values).
     """
+    started = {}
     trig = trigger_options(mode)
     for p in (layers.bronze, layers.silver):
         spark.createDataFrame([], BRONZE_SCHEMA).write.mode("append").parquet(p)
 
     def start_bronze():
         records = read_topic_stream(spark, source, source_options, source_path)
-        return (bronze_stream(records, topic).writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", layers.checkpoint("bronze")).trigger(**trig).start(layers.bronze))
+        started["bronze"] = (observed(bronze_stream(records, topic), "bronze", observe).writeStream.format("parquet")
+                             .outputMode("append").option("checkpointLocation", layers.checkpoint("bronze"))
+                             .trigger(**trig).start(layers.bronze))
+        return started["bronze"]
 
     def start_silver():
-        return (silver_stream(spark.readStream.schema(BRONZE_SCHEMA).parquet(layers.bronze)).writeStream
-                .format("parquet").outputMode("append").option("checkpointLocation", layers.checkpoint("silver"))
-                .trigger(**trig).start(layers.silver))
+        silver = silver_stream(spark.readStream.schema(BRONZE_SCHEMA).parquet(layers.bronze))
+        started["silver"] = (observed(silver, "silver", observe).writeStream.format("parquet").outputMode("append")
+                             .option("checkpointLocation", layers.checkpoint("silver")).trigger(**trig).start(layers.silver))
+        return started["silver"]
 
     def start_gold():
         silver = spark.readStream.schema(BRONZE_SCHEMA).parquet(layers.silver)
@@ -101,6 +127,9 @@ def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[
             .option("checkpointLocation", layers.checkpoint("gold")).trigger(**trig).start()))
 
     run_in_order([start_bronze, start_silver, start_gold])
+    if not observe:
+        return []
+    return progress_metrics(started["bronze"], "bronze") + progress_metrics(started["silver"], "silver")
 
 
 def read_gold(spark: SparkSession, layers: StreamLayers) -> DataFrame:

@@ -54,3 +54,12 @@ def test_read_events_for_day(spark, sf001, duck):
         SELECT * FROM t WHERE regexp_matches(ts, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
           AND CAST(TRY_CAST(ts AS TIMESTAMPTZ) AS DATE) = DATE '2026-03-10'""").fetchall()
     rows_equal(layout.read_events_for_day(spark, sf001), want)
+
+
+def test_silver_landed_events_one_row_per_event(spark, sf001):
+    silver = layout.silver_landed_events(spark, sf001)
+    dedup = landed_events.dedupe_landed_events(spark, sf001)
+    assert silver.count() == silver.select("event_id").distinct().count() == dedup.count()
+    joined = silver.join(dedup.select("event_id", F.col("file_path").alias("f"), F.col("line_no").alias("n")), "event_id")
+    assert joined.where((F.col("f") != F.col("file_path")) | (F.col("n") != F.col("line_no"))).count() == 0
+    assert silver.where(F.col("category") != F.lower(F.trim("category"))).count() == 0
