@@ -59,10 +59,26 @@ def covered_accesses(events: DataFrame, members: DataFrame, grants: DataFrame) -
 
 
 def access_violations(access_log: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
-    events = access_events(access_log)
-    covered = covered_accesses(events, members, grants).select("event_id").distinct()
+    """Events that no held grant covers, with 'no_role' or 'not_granted'.
+
+    One pass over the log: each event is expanded to its candidate object names,
+    left-joined to the grants its user holds (a small side: role members times
+    grants), and the rows are folded back per event_id, which also removes the
+    repeated deliveries of an event.
+    """
+    obj = F.when(F.col("table_name").isNull(), F.concat_ws(".", "catalog_name", "schema_name")).otherwise(
+        F.concat_ws(".", "catalog_name", "schema_name", "table_name"))
+    ev = access_log.select("event_id", "ts", "user_id", obj.alias("object"), F.upper("action").alias("action"),
+                           F.explode(F.array_distinct(F.array(obj, F.concat_ws(".", "catalog_name", "schema_name"),
+                                                              F.col("catalog_name")))).alias("object_name"))
+    held = user_grants(members, grants).select("user_id", "object_name", "privilege")
+    j = ev.join(held, ["user_id", "object_name"], "left")
+    cov = F.coalesce(privilege_covers(F.col("privilege"), F.col("action")), F.lit(False))
+    per_event = j.groupBy("event_id").agg(
+        F.first("ts").alias("ts"), F.first("user_id").alias("user_id"), F.first("object").alias("object_name"),
+        F.first("action").alias("action"), F.max(cov).alias("_covered"))
     users_with_role = members.select("user_id").distinct().withColumn("_has_role", F.lit(True))
-    unc = events.join(covered, "event_id", "left_anti").join(users_with_role, "user_id", "left")
+    unc = per_event.where(~F.col("_covered")).join(users_with_role, "user_id", "left")
     return unc.select("event_id", "ts", "user_id", "object_name", "action",
                       F.when(F.col("_has_role").isNull(), F.lit("no_role")).otherwise(F.lit("not_granted")).alias("reason"))
 

@@ -22,7 +22,7 @@ from strata.session import new_run_folder, use_utc
 from strata.sources.inputs import read_input
 from strata.sources.landed import infer_json_schema
 from strata.sources.messages import CORRUPT, decode_value, parse_messages, parsed_events, payload_struct
-from strata.tables import FileSystem, Table, scan_table, write_overwrite
+from strata.tables import FileSystem, Table, materialize, scan_table, write_overwrite
 
 EVENTS_TOPIC = "ops-events"
 # Event types shown as their own columns in hourly dashboards.
@@ -237,9 +237,16 @@ def funnel(events: DataFrame) -> DataFrame:
     return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("viewers", "clickers", "buyers")])
 
 
+def narrow_events(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Parsed events reduced to the columns the activity reports use, written once per run."""
+    ev = parsed_events(messages(spark, folder), require=("user_id", "event_time")).select(
+        "user_id", "event_type", "event_time")
+    return materialize(ev, new_run_folder(spark, job) + "/events")
+
+
 def purchase_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return funnel(parsed_events(messages(spark, folder), require=("user_id", "event_time")))
+    return funnel(narrow_events(spark, folder, "purchase_funnel"))
 
 
 def cohort_retention(events: DataFrame, days: int = 7) -> DataFrame:
@@ -257,7 +264,7 @@ def cohort_retention(events: DataFrame, days: int = 7) -> DataFrame:
 
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return cohort_retention(parsed_events(messages(spark, folder), require=("user_id", "event_time")))
+    return cohort_retention(narrow_events(spark, folder, "signup_cohorts"))
 
 
 def once_per_event_id(events: DataFrame) -> DataFrame:

@@ -119,3 +119,14 @@ class FileSystem:
 def stream_table(spark: SparkSession, table: Table, schema: StructType) -> DataFrame:
     """Read rows as they are appended to a layer (file formats need the schema up front)."""
     return spark.readStream.format(table.format).schema(schema).load(table.path)
+
+
+def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` once as a table and return it read back.
+
+    For inputs a job reads several times: the expensive upstream work (scans,
+    parsing) runs once, the lineage is cut, and the copy lives in shared storage,
+    so a lost executor costs a re-read rather than a recomputation.
+    """
+    df.write.format(fmt).mode("overwrite").save(path)
+    return df.sparkSession.read.format(fmt).load(path)
