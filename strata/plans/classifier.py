@@ -78,24 +78,32 @@ def labelled(spark: SparkSession, folder: str) -> DataFrame:
     return complete_features(feature_samples(spark, folder)).where(F.col(LABEL).isNotNull())
 
 
-def train_and_record(df: DataFrame, root: str, c: float = 1.0, max_iter: int = 200) -> dict:
-    """Split, fit, score the held-out rows, save the model and append the run to the runs table."""
-    spark = df.sparkSession
-    train, test = split_train_test(df)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    n_train = train.count()
+def fit_and_score(train: DataFrame, test: DataFrame, n_train: int, root: str, c: float = 1.0, max_iter: int = 200) -> dict:
+    """Fit on ``train``, score ``test``, save the model; the run's record as a dict."""
     model = fit_logistic_regression(train, n_train, c, max_iter)
     scored = predict(model, test)
     acc_row = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col(LABEL) == F.col("prediction")).cast("double")).alias("a")).first()
     run_id = uuid.uuid4().hex
     path = f"{root}/models/{run_id}"
     model.write().overwrite().save(path)
-    train.unpersist()
-    run = {"run_id": run_id, "model_type": "LogisticRegression", "c": float(c), "n_train": int(n_train),
-           "n_test": int(acc_row["n"]), "accuracy": float(acc_row["a"] or 0.0), "model_path": path,
-           "created_at": datetime.datetime.now(datetime.timezone.utc)}
+    return {"run_id": run_id, "model_type": "LogisticRegression", "c": float(c), "n_train": int(n_train),
+            "n_test": int(acc_row["n"]), "accuracy": float(acc_row["a"] or 0.0), "model_path": path,
+            "created_at": datetime.datetime.now(datetime.timezone.utc)}
+
+
+def record_runs(spark: SparkSession, runs: list[dict], root: str) -> None:
+    """Append run records to the runs table (one write for all of them)."""
     keys = ("run_id", "model_type", "c", "n_train", "n_test", "accuracy", "model_path", "created_at")
-    write_append(spark.createDataFrame([tuple(run[k] for k in keys)], RUN_COLUMNS), Table(f"{root}/runs"))
+    write_append(spark.createDataFrame([tuple(r[k] for k in keys) for r in runs], RUN_COLUMNS), Table(f"{root}/runs"))
+
+
+def train_and_record(df: DataFrame, root: str, c: float = 1.0, max_iter: int = 200) -> dict:
+    """Split, fit, score the held-out rows, save the model and append the run to the runs table."""
+    train, test = split_train_test(df)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    run = fit_and_score(train, test, train.count(), root, c, max_iter)
+    train.unpersist()
+    record_runs(df.sparkSession, [run], root)
     return run
 
 
@@ -144,13 +152,19 @@ def classifier_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return confusion_matrix(predict(PipelineModel.load(run["model_path"]), test))
 
 
-def regularization_sweep(spark: SparkSession, folder: str, cs=(0.01, 0.1, 1.0, 10.0, 100.0)) -> DataFrame:
-    """Train at each penalty strength, record and save every run, mark the best held-out accuracy
-    (ties to the smaller C)."""
+def regularization_sweep(spark: SparkSession, folder: str, cs=(0.01, 0.1, 1.0, 10.0, 100.0), parallelism: int = 5) -> DataFrame:
+    """Train at each penalty strength (fits run concurrently), record and save every run, and mark
+    the best held-out accuracy (ties to the smaller C)."""
+    from concurrent.futures import ThreadPoolExecutor
+
     root = new_run_folder(spark, "sweep")
-    data = labelled(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    runs = [train_and_record(data, root, c) for c in cs]
-    data.unpersist()
+    train, test = split_train_test(labelled(spark, folder))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    n_train = train.count()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        runs = list(pool.map(lambda c: fit_and_score(train, test, n_train, root, c), cs))
+    train.unpersist()
+    record_runs(spark, runs, root)
     best = sorted(runs, key=lambda r: (-r["accuracy"], r["c"]))[0]["c"]
     rows = [(r["c"], r["accuracy"], r["n_test"], r["c"] == best) for r in runs]
     return spark.createDataFrame(rows, "c double, accuracy double, n_test bigint, best boolean")

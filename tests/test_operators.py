@@ -227,3 +227,14 @@ def test_stream_restarts_with_new_stored_schema(spark, tmp_path):
     drain(watched.query)
     rows = spark.read.option("mergeSchema", "true").parquet(sink).collect()
     assert sorted((r["offset"], r["a"], r["b"]) for r in rows) == [(0, 1, None), (1, 2, "x")]
+
+
+def test_regularization_sweep_marks_one_best(spark, sf001):
+    rows = classifier.regularization_sweep(spark, sf001).collect()
+    assert sorted(r["c"] for r in rows) == [0.01, 0.1, 1.0, 10.0, 100.0]
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1
+    top = max(r["accuracy"] for r in rows)
+    assert best[0]["accuracy"] == top and best[0]["c"] == min(r["c"] for r in rows if r["accuracy"] == top)
+    one = classifier.train_record_classifier(spark, sf001).first()
+    assert abs([r for r in rows if r["c"] == 1.0][0]["accuracy"] - one["accuracy"]) < 1e-9
