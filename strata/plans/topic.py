@@ -21,7 +21,7 @@ from strata.functions.timefmt import hour_start, utc_day
 from strata.session import new_run_folder, use_utc
 from strata.sources.inputs import read_input
 from strata.sources.landed import infer_json_schema
-from strata.sources.messages import CORRUPT, decode_value, parse_messages, parsed_events, payload_struct
+from strata.sources.messages import CORRUPT, parse_messages, parsed_events, payload_struct
 from strata.tables import FileSystem, Table, materialize, scan_table, write_overwrite
 
 EVENTS_TOPIC = "ops-events"

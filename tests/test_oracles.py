@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import access, accounts, landed_events, layout, medallion, payments, topic
+from strata.plans import access, accounts, landed_events, medallion, payments, topic
 from tests.conftest import rows_equal
 
 CASES = [
