@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,7 @@ from strata.operators.batches import BatchTable
 from strata.plans.landed_events import EVENT_COLUMNS, landed_lines, valid_records
 from strata.plans.orders import order_lines
 from strata.session import new_run_folder, use_utc
-from strata.tables import Table, scan_table, write_overwrite
+from strata.tables import Table, materialize, scan_table, write_overwrite
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -60,7 +62,7 @@ def interleave_bits(a: Column, b: Column, bits: int = 8) -> Column:
     return z
 
 
-def zorder(df: DataFrame, a: str, b: str, files: int, bits: int = 8) -> DataFrame:
+def zorder(df: DataFrame, a: str, b: str, files: int, bits: int | None = None, work: str | None = None) -> DataFrame:
     """Cluster rows jointly on two columns of any orderable type.
 
     Each column is cut into up to 2**bits ordered ranges by Spark's range
@@ -68,19 +70,26 @@ def zorder(df: DataFrame, a: str, b: str, files: int, bits: int = 8) -> DataFram
     values gets fewer ranges, so each range number is stretched to the full
     ``bits`` width before the two are bit-interleaved; the rows are then
     range-partitioned into ``files`` partitions on that Z-value and sorted within
-    them, so every file spans a narrow range of both columns.
+    them, so every file spans a narrow range of both columns.  With ``work`` (a folder),
+    the rows with their range numbers are written there once instead of being
+    recomputed by each later pass.  ``bits`` defaults to two more than log2(files):
+    finer ranges than the files can separate only add shuffle tasks.
     """
+    if bits is None:
+        bits = min(16, max(2, math.ceil(math.log2(max(files, 2))) + 2))
     n = 1 << bits
     da = df.repartitionByRange(n, F.col(a).asc_nulls_first()).withColumn("_za", F.spark_partition_id())
     db = da.repartitionByRange(n, F.col(b).asc_nulls_first()).withColumn("_zb", F.spark_partition_id())
+    if work is not None:
+        db = materialize(db, work)
     top_a, top_b = db.agg(F.max("_za"), F.max("_zb")).first()
     stretch = lambda c, top: F.floor(F.col(c) * F.lit(n) / F.lit((top or 0) + 1)).cast("int")
     z = db.withColumn("_z", interleave_bits(stretch("_za", top_a), stretch("_zb", top_b), bits))
     return z.repartitionByRange(files, "_z").sortWithinPartitions("_z", a, b).drop("_za", "_zb", "_z")
 
 
-def write_zordered(df: DataFrame, table: Table, a: str, b: str, files: int = 16) -> None:
-    zorder(df, a, b, files).write.format(table.format).mode("overwrite").save(table.path)
+def write_zordered(df: DataFrame, table: Table, a: str, b: str, files: int = 16, work: str | None = None) -> None:
+    zorder(df, a, b, files, work=work).write.format(table.format).mode("overwrite").save(table.path)
 
 
 def file_ranges(spark: SparkSession, table: Table, column: str) -> DataFrame:
@@ -91,8 +100,10 @@ def file_ranges(spark: SparkSession, table: Table, column: str) -> DataFrame:
 
 def zorder_order_lines(spark: SparkSession, folder: str, files: int = 16) -> DataFrame:
     use_utc(spark)
-    table = Table(new_run_folder(spark, "order_lines_zorder")).child("order_lines")
-    write_zordered(order_lines(spark, folder), table, "customer_id", "product_id", files)
+    root = new_run_folder(spark, "order_lines_zorder")
+    table = Table(root).child("order_lines")
+    lines = materialize(order_lines(spark, folder), root + "/_input")
+    write_zordered(lines, table, "customer_id", "product_id", files)
     return scan_table(spark, table)
 
 
