@@ -115,8 +115,18 @@ def user_effective_privileges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grants_unused(access_log: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
-    used = covered_accesses(access_events(access_log), members, grants).select(
-        "role", "object_type", "object_name", "privilege").distinct()
+    """Grants that cover no logged access.
+
+    Only which grants are used matters, so the log is first reduced to its distinct
+    (user, action, candidate object) combinations, combined map-side, before meeting
+    the grants.
+    """
+    events = access_events(access_log)
+    combos = events.select("user_id", "action", F.explode(F.array_distinct(
+        F.array("object_name", "schema_object", "catalog_name"))).alias("object_name")).distinct()
+    held = user_grants(members, grants)
+    used = (combos.join(held, ["user_id", "object_name"]).where(privilege_covers(F.col("privilege"), F.col("action")))
+            .select("role", "object_type", "object_name", "privilege").distinct())
     return grants.select("role", "object_type", "object_name", "privilege").distinct().join(
         used, ["role", "object_type", "object_name", "privilege"], "left_anti")
 

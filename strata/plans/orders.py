@@ -79,10 +79,9 @@ def check_headers(lines: DataFrame) -> None:
 def typed_order_rows(lines: DataFrame) -> DataFrame:
     """All data lines typed, keeping line_no, unit_price text and the raw text of rejected values."""
     raw = parse_orders(lines)
-    typed = type_orders(raw.withColumnRenamed("quantity", "quantity").select(
+    return type_orders(raw.select(
         "source_file", "line_no", *[c for c in ORDER_COLUMNS if c not in ("note", "channel")],
         F.col("quantity").alias("quantity_text"), F.col("order_date").alias("order_date_text")))
-    return typed
 
 
 def enforce_order_schema(spark: SparkSession, folder: str) -> DataFrame:
