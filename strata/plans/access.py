@@ -22,15 +22,20 @@ MODIFY_ACTIONS = ["INSERT", "UPDATE", "DELETE"]
 ADMIN_ACTIONS = ["CREATE", "DROP"]
 
 
-def access_events(access_log: DataFrame) -> DataFrame:
-    """One row per event_id (copies are identical), with the accessed object and the action upper-cased."""
+def with_objects(access_log: DataFrame) -> DataFrame:
+    """Log rows with the accessed object, its schema and catalog, and the action upper-cased."""
     obj = F.when(F.col("table_name").isNull(), F.concat_ws(".", "catalog_name", "schema_name")).otherwise(
         F.concat_ws(".", "catalog_name", "schema_name", "table_name"))
-    return access_log.dropDuplicates(["event_id"]).select(
+    return access_log.select(
         "event_id", "ts", "user_id", "catalog_name", F.concat_ws(".", "catalog_name", "schema_name").alias("schema_object"),
         obj.alias("object_name"), F.upper("action").alias("action"))
 
 
+def access_events(access_log: DataFrame) -> DataFrame:
+    """One row per event_id (repeated deliveries are identical copies)."""
+    return with_objects(access_log.dropDuplicates(["event_id"]))
+
+
 def privilege_covers(privilege: Column, action: Column) -> Column:
     return ((privilege == "ALL PRIVILEGES")
             | ((privilege == action) & ~action.isin(*ADMIN_ACTIONS))
@@ -121,7 +126,7 @@ def grants_unused(access_log: DataFrame, members: DataFrame, grants: DataFrame)
     (user, action, candidate object) combinations, combined map-side, before meeting
     the grants.
     """
-    events = access_events(access_log)
+    events = with_objects(access_log)
     combos = events.select("user_id", "action", F.explode(F.array_distinct(
         F.array("object_name", "schema_object", "catalog_name"))).alias("object_name")).distinct()
     held = user_grants(members, grants)
