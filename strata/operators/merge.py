@@ -5,9 +5,10 @@ ordering tuple.  It is a ``max_by`` aggregate, so Spark combines rows on the map
 side before the shuffle and a hot key reaches the reducer as one partial row per
 map task instead of all its rows.
 
-``MergeTable`` stores a keyed table as numbered versions (see ``SnapshotTable``);
-``merge`` unions the stored state with a batch, keeps the latest row per key and
-commits a new version.  Because the winner depends only on the ordering columns,
+``MergeTable`` stores a keyed table in hash buckets (``BucketedStore``); ``merge``
+reads only the buckets the batch touches, unions them with the batch, keeps the
+latest row per key and commits those buckets as a new version, leaving every
+other bucket where it is.  Because the winner depends only on the ordering columns,
 applying the same changes in any batch split or order, or twice, gives the same
 table.  Deleted keys are kept as tombstones so an older change that arrives late
 cannot bring them back.
@@ -18,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.snapshots import SnapshotTable
+import json
+
+from strata.tables import FileSystem
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: list[str] | None = None) -> DataFrame:
@@ -37,28 +40,83 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str], columns: lis
     return df.groupBy(*keys).agg(F.min_by(payload, ordering).alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns])
 
 
+class BucketedStore:
+    """A table kept as hash buckets of one column, versioned by manifests.
+
+    A commit writes new files for some buckets only (``<path>/v=<version>/bucket=<b>/``)
+    and then one manifest file naming, for every bucket, the version that holds it.
+    Readers take the latest manifest, so a commit in progress is never seen and no
+    reader mixes old and new files of a bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bucket_col: str, buckets: int = 64, fmt: str = "parquet"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.bucket_col = bucket_col
+        self.buckets = buckets
+        self.format = fmt
+        self.fs = FileSystem(spark, self.path)
+
+    def bucket_of(self, col: str | None = None):
+        return F.pmod(F.xxhash64(F.col(col or self.bucket_col)), F.lit(self.buckets)).cast("int")
+
+    def _manifest_dir(self) -> str:
+        return f"{self.path}/_manifests"
+
+    def version(self) -> int:
+        names = [n for n, _ in self.fs.list_files(self._manifest_dir())]
+        return max((int(n.split(".")[0]) for n in names), default=0)
+
+    def manifest(self) -> dict[int, int]:
+        v = self.version()
+        if v == 0:
+            return {}
+        return {int(k): int(x) for k, x in json.loads(self.fs.read_text(f"{self._manifest_dir()}/{v:09d}.json")).items()}
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        m = self.manifest()
+        chosen = m if buckets is None else {b: m[b] for b in buckets if b in m}
+        if not chosen:
+            return None
+        paths = [f"{self.path}/v={v:09d}/bucket={b}" for b, v in sorted(chosen.items())]
+        return self.spark.read.format(self.format).load(paths)
+
+    def commit(self, df: DataFrame, touched: list[int]) -> None:
+        """Replace the ``touched`` buckets with the rows of ``df`` (which hold only those buckets)."""
+        v = self.version() + 1
+        folder = f"{self.path}/v={v:09d}"
+        (df.withColumn("bucket", self.bucket_of()).repartition("bucket").write.format(self.format)
+           .mode("overwrite").partitionBy("bucket").save(folder))
+        written = {int(d.split("=")[1]) for d in self.fs.list_dirs(folder) if d.startswith("bucket=")}
+        m = self.manifest()
+        for b in touched:
+            m.pop(b, None)
+        m.update({b: v for b in written})
+        self.fs.write_text(f"{self._manifest_dir()}/{v:09d}.json", json.dumps({str(k): x for k, x in sorted(m.items())}))
+
+
 class MergeTable:
-    """A keyed table updated by merges; every merge commits a new numbered version."""
+    """A keyed table updated by merges; a merge rewrites only the buckets its batch touches."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], fmt: str = "parquet"):
-        self.versions = SnapshotTable(spark, path, fmt)
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], fmt: str = "parquet",
+                 bucket_by: str | None = None, buckets: int = 64):
+        self.store = BucketedStore(spark, path, bucket_by or keys[0], buckets, fmt)
         self.spark = spark
         self.keys = keys
         self.order = order
 
-    def current_version(self) -> str | None:
-        return self.versions.latest_at_or_before(None)
-
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.versions.read(v)
+        return self.store.read()
+
+    def touched(self, batch: DataFrame) -> list[int]:
+        """Buckets a batch falls in (at most the bucket count, so collecting them is bounded)."""
+        return [r[0] for r in batch.select(self.store.bucket_of().alias("b")).distinct().collect()]
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch: update matching keys when the batch row is newer, insert new keys."""
-        current = self.read()
+        touched = self.touched(batch)
+        current = self.store.read(touched)
         combined = batch if current is None else current.unionByName(batch.select(*current.columns))
         merged = latest_per_key(combined, self.keys, self.order, [c for c in combined.columns if c not in self.keys])
-        v = self.current_version()
-        nxt = f"{(int(v) + 1) if v else 1:06d}"
-        self.versions.write(merged.select(*combined.columns), nxt)
-        return self.versions.read(nxt)
+        self.store.commit(merged.select(*combined.columns), touched)
+        return self.store.read()

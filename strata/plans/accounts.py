@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.merge import MergeTable, latest_per_key
-from strata.operators.snapshots import SnapshotTable
+from strata.operators.merge import BucketedStore, MergeTable, latest_per_key
 from strata.session import new_run_folder, use_utc
 from strata.sources.inputs import read_input
 from strata.tables import FileSystem, Table, scan_table, write_append
@@ -80,30 +79,27 @@ def history_scd2(changes: DataFrame) -> DataFrame:
 class AccountHistory:
     """SCD2 history table maintained by merges.
 
-    The change log is kept as a table keyed by change_id; a merge adds a batch of
-    changes, re-derives the versions of the accounts the batch touches (closing
-    their open version when a later change or a delete arrived) and keeps every
-    other account's versions as stored.  Each merge commits a new history version.
+    The change log and the history are both kept in hash buckets of account_id.
+    A merge adds a batch to the log, then re-derives the versions of every account
+    in the buckets the batch touches (closing open versions when a later change or
+    a delete arrived) and replaces just those history buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.changes = MergeTable(spark, f"{path}/changes", ["change_id"], ["change_id"])
-        self.history = SnapshotTable(spark, f"{path}/history")
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.changes = MergeTable(spark, f"{path}/changes", ["change_id"], ["change_id"], bucket_by="account_id",
+                                  buckets=buckets)
+        self.history = BucketedStore(spark, f"{path}/history", "account_id", buckets)
 
     def read(self) -> DataFrame | None:
-        v = self.history.latest_at_or_before(None)
-        return None if v is None else self.history.read(v)
+        return self.history.read()
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        before = self.read()
-        log = self.changes.merge(batch.select(*CHANGE_COLUMNS))
-        touched = batch.select("account_id").distinct()
-        fresh = history_scd2(log.join(touched, "account_id", "left_semi"))
-        out = fresh if before is None else before.join(touched, "account_id", "left_anti").unionByName(fresh)
-        v = self.history.latest_at_or_before(None)
-        nxt = f"{(int(v) + 1) if v else 1:06d}"
-        self.history.write(out, nxt)
-        return self.history.read(nxt)
+        batch = batch.select(*CHANGE_COLUMNS)
+        touched = self.changes.touched(batch)
+        self.changes.merge(batch)
+        log = self.changes.store.read(touched)
+        self.history.commit(history_scd2(log.select(*CHANGE_COLUMNS)), touched)
+        return self.history.read()
 
 
 def account_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
