@@ -48,9 +48,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
+        # Only for a session with no checkpoint folder at all (a local run): the
+        # context remembers it, so later calls find the same folder.
         value = tempfile.mkdtemp(prefix="strata-checkpoints-")
         spark.sparkContext.setCheckpointDir(value)
-        spark.conf.set("spark.checkpoint.dir", value)
+        value = spark.sparkContext.getCheckpointDir() or value
     return value.rstrip("/")
 
 
