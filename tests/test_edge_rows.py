@@ -169,3 +169,13 @@ def test_land_csv_and_profile_partitions(spark, tmp_path):
     spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int").write.partitionBy("k").parquet(str(tmp_path / "p"))
     prof = {r["k"]: r["rows"] for r in profile_partitions(spark, str(tmp_path / "p"), ["k"]).collect()}
     assert prof == {"a": 2, "b": 1}
+
+
+def test_extract_since_mark(spark):
+    changes = spark.createDataFrame(cdc_rows(), CDC_SCHEMA)
+    rows, mark = accounts.extract_since(changes, 0)
+    assert rows.count() == 6 and mark == 6
+    rows, mark2 = accounts.extract_since(changes, mark)
+    assert rows.count() == 0 and mark2 == mark
+    rows, mark3 = accounts.extract_since(changes, 4)
+    assert sorted(r["change_id"] for r in rows.collect()) == [5, 6] and mark3 == 6

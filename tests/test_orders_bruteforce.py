@@ -252,3 +252,19 @@ def payments_sql():
     from strata.plans.payments import FLATTENED_PAYMENTS_SQL
     return ("SELECT endpoint, account_id, amount FROM (" + FLATTENED_PAYMENTS_SQL + ") f "
             "WHERE status = 'settled' AND currency = 'EUR' AND account_id IS NOT NULL")
+
+
+def test_top_products_by_quantity(spark, sf001, feed, duck):
+    cat = {r[0]: r[1] for r in duck.execute("SELECT product_id, arg_max(category, version) FROM products GROUP BY 1").fetchall()}
+    totals = defaultdict(int)
+    seen = set()
+    for o, p, c, q, d, price, f in current_lines(feed):
+        if q is not None:
+            totals[p] += q
+            seen.add(p)
+    per_cat = defaultdict(list)
+    for p in seen:
+        per_cat[cat.get(p)].append((-totals[p], p))
+    want = {(k, i, p, -negq) for k, items in per_cat.items() for i, (negq, p) in enumerate(sorted(items)[:5], 1)}
+    got = {tuple(r) for r in orders.top_products_by_quantity(spark, sf001).collect()}
+    assert got == want
