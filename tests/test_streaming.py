@@ -73,3 +73,21 @@ def test_failed_layer_stops_the_rest(spark, tmp_path):
     except RuntimeError:
         raised = True
     assert raised and not running.isActive
+
+
+def test_supervise_stops_all_when_one_fails(spark):
+    from strata.streaming.runner import supervise
+
+    def explode(batch, batch_id):
+        if batch_id >= 1:
+            raise ValueError("made-up failure in a layer")
+
+    healthy = spark.readStream.format("rate").option("rowsPerSecond", 5).load().writeStream.format("noop").start()
+    failing = (spark.readStream.format("rate").option("rowsPerSecond", 5).load().writeStream
+               .foreachBatch(explode).trigger(processingTime="1 second").start())
+    raised = False
+    try:
+        supervise([healthy, failing], timeout=120)
+    except Exception:
+        raised = True
+    assert raised and not healthy.isActive and not failing.isActive
