@@ -7,6 +7,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from strata.plans import order_enrichment, orders
 
 COLS = ["order_id", "customer_id", "product_id", "quantity", "order_date", "unit_price", "note", "channel"]
@@ -268,3 +270,17 @@ def test_top_products_by_quantity(spark, sf001, feed, duck):
     want = {(k, i, p, -negq) for k, items in per_cat.items() for i, (negq, p) in enumerate(sorted(items)[:5], 1)}
     got = {tuple(r) for r in orders.top_products_by_quantity(spark, sf001).collect()}
     assert got == want
+
+
+def test_order_merge_any_batch_split(spark, sf001, tmp_path):
+    from strata.operators.merge import MergeTable
+    versions = orders.order_line_versions(orders.order_feed(spark, sf001))
+    day = F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1)
+    parts = [versions.where(day < "2026-03-10"), versions.where((day >= "2026-03-10") & (day < "2026-03-20")),
+             versions.where(day >= "2026-03-20")]
+    table = MergeTable(spark, str(tmp_path / "lines"), ["order_id", "product_id"], ["source_file", "line_no"])
+    for part in (parts[2], parts[0], parts[1], parts[0]):
+        state = table.merge(part)
+    got = sorted((tuple(r) for r in state.select(*orders.CURRENT_LINE_COLUMNS).collect()), key=repr)
+    want = sorted((tuple(r) for r in orders.current_order_lines(orders.order_feed(spark, sf001)).collect()), key=repr)
+    assert got == want
