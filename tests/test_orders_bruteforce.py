@@ -6,7 +6,6 @@ import re
 from collections import defaultdict
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from strata.plans import order_enrichment, orders
