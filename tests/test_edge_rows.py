@@ -179,3 +179,23 @@ def test_extract_since_mark(spark):
     assert rows.count() == 0 and mark2 == mark
     rows, mark3 = accounts.extract_since(changes, 4)
     assert sorted(r["change_id"] for r in rows.collect()) == [5, 6] and mark3 == 6
+
+
+def test_quality_rules_quarantine_and_fail(spark):
+    from strata.plans import landed_events
+    # Made-up parsed records, one clean and one failing three rules.
+    rows = [("1", "x", " View", 10, "2026-03-01T00:00:00Z", 1.0), ("a", "", "nope", 11, "yesterday", -1.0)]
+    recs = spark.createDataFrame(rows, "event_id string, important_field string, category string, user_id bigint, ts string, amount double")
+    rules = landed_events.expectation_rules()
+    good, bad = landed_events.split_failing(recs, rules, "quarantine")
+    assert [r["event_id"] for r in good.collect()] == ["1"]
+    assert sorted(bad.first()["failed_rules"]) == sorted(["important_field_present", "category_known", "ts_parses",
+                                                          "amount_non_negative", "event_id_numeric"])
+    counts = {r["rule"]: (r["passed"], r["failed"]) for r in landed_events.evaluate_expectations(recs, rules).collect()}
+    assert all(v == (1, 1) for v in counts.values())
+    raised = False
+    try:
+        landed_events.split_failing(recs, rules, "fail")
+    except ValueError:
+        raised = True
+    assert raised
