@@ -268,9 +268,13 @@ def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def once_per_event_id(events: DataFrame) -> DataFrame:
-    """Drop repeated event ids (retried records are identical); records without an id are kept."""
-    with_id = events.where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
-    return with_id.unionByName(events.where(F.col("event_id").isNull()))
+    """Drop repeated event ids (retried records are identical); records without an id are kept.
+
+    One aggregation: the key is the event id, or the record's own coordinates when
+    the id is missing, so the parsed topic is read once.
+    """
+    key = F.coalesce(F.col("event_id").cast("string"), F.concat_ws("/", F.lit("record"), "topic", "partition", "offset"))
+    return events.withColumn("_once", key).dropDuplicates(["_once"]).drop("_once")
 
 
 def user_summary(events: DataFrame) -> DataFrame:
