@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -78,26 +80,37 @@ def curve_point(ids: np.ndarray, projection: np.ndarray) -> np.ndarray:
 
 
 class PieceTokenizer:
-    """Token ids by white-space separated piece; for tokenizers that drop white space and never look across it."""
+    """Token ids by white-space separated piece; for tokenizers that drop white space and never look across it.
+
+    Pieces seen lately are remembered in two generations, so that frequent ones stay.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def ids(self, text: str | None) -> np.ndarray:
         pieces = (text or "").encode("utf-8", "replace").split()
-        known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        missing = [p for p in set(pieces) if p not in recent]
+        new = [p for p in missing if p not in older]
+        recent.update((p, older[p]) for p in missing if p in older)
         if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
             encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in new], add_special_tokens=False)
-            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4")
+            recent.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, encoded))
+        return np.frombuffer(b"".join(map(recent.__getitem__, pieces)), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def piece_tokenizer(definition: str) -> PieceTokenizer:
+    """The tokenizer of this worker process, which keeps what it remembers from task to task."""
+    return PieceTokenizer(definition)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -106,7 +119,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, projection = PieceTokenizer(definition.value), _projection()
+        tokenizer, projection = piece_tokenizer(definition.value), _projection()
         for batch in batches:
             ids = [np.append(tokenizer.ids(t), np.uint32(end_id)) for t in batch["text"]]
             points = np.array([curve_point(x, projection) for x in ids]).reshape(-1, DIMENSIONS)
