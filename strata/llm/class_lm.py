@@ -160,10 +160,16 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
             found, n = np.unique(np.concatenate(codes), return_counts=True)
             yield pd.DataFrame({"pair": found, "n": n})
 
-    found = texts.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(units.size**2)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"]
-    pairs = pairs.reshape(units.size, units.size)
+    def dense_row(group: pd.DataFrame) -> pd.DataFrame:
+        row = np.zeros(shared.value.size)
+        np.add.at(row, group["pair"].to_numpy() % len(row), group["n"].to_numpy())
+        return pd.DataFrame({"unit": [int(group["pair"].iloc[0]) // len(row)], "row": [row.tobytes()]})
+
+    found = texts.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    # At most UNITS + ENDINGS + 1 rows of as many counts come to the driver, whatever the input.
+    pairs = np.zeros((units.size, units.size))
+    for r in found.groupBy(F.floor(F.col("pair") / units.size)).applyInPandas(dense_row, "unit long, row binary").toLocalIterator():
+        pairs[r["unit"]] = np.frombuffer(r["row"])
     classes = exchange_classes(pairs)
     member = np.eye(CLASSES)[classes]
     joint, size = member.T @ pairs @ member, member.T @ pairs.sum(0)

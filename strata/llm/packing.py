@@ -92,6 +92,28 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        # Words of ASCII letters can skip the steps before the model if these do no more than lower their case
+        # and split a full stop or comma off the end.
+        capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain_words = bool(normalizer and splitter) and normalizer.normalize_str(capitals) == small and all(
+            [x for x, _ in splitter.pre_tokenize_str(small + end)] == [small, *end] for end in ("", ".", ","))
+
+    def _word(self, word: bytes) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]).tobytes()
+
+    def _encode(self, pieces: list[bytes]) -> None:
+        other = []
+        for p in pieces:
+            if self.plain_words and p.isalpha():
+                self.recent[p] = self._word(p)
+            elif self.plain_words and p[-1] in b".," and p[:-1].isalpha():
+                self.recent[p] = self._word(p[:-1]) + self._word(p[-1:])
+            else:
+                other.append(p)
+        if other:
+            encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in other], add_special_tokens=False)
+            self.recent.update((p, array("I", e.ids).tobytes()) for p, e in zip(other, encoded))
 
     def ids(self, text: str | None) -> np.ndarray:
         pieces = (text or "").encode("utf-8", "replace").split()
@@ -99,11 +121,8 @@ class PieceTokenizer:
             self.older, self.recent = self.recent, {}
         recent, older = self.recent, self.older
         missing = [p for p in set(pieces) if p not in recent]
-        new = [p for p in missing if p not in older]
         recent.update((p, older[p]) for p in missing if p in older)
-        if new:
-            encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in new], add_special_tokens=False)
-            recent.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, encoded))
+        self._encode([p for p in missing if p not in recent])
         return np.frombuffer(b"".join(map(recent.__getitem__, pieces)), np.uint32)
 
 
