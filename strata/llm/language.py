@@ -26,8 +26,8 @@ from strata.sources.inputs import read_input
 UNDETERMINED = "und"
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 LONGEST_GRAM = 4
-#: Distinct unseen words whose scores a task remembers.
-REMEMBERED = 200_000
+#: White-space separated pieces whose scores a task remembers.
+REMEMBERED = 120_000
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -38,46 +38,60 @@ def grams(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Per-language log frequencies of words and of n-grams by size."""
+    """Per-language log frequencies of words and of n-grams, as rows of one table; row 0 is for what is unknown."""
 
     languages: list[str]
     words: dict[str, int]
-    word_scores: np.ndarray
-    gram_scores: dict[str, np.ndarray]
+    grams: dict[str, int]
+    table: np.ndarray
     prior: np.ndarray
-    _unseen: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
-
-    def unseen(self, word: str) -> np.ndarray:
-        """Scores of a word the model does not hold, from the longest n-grams it knows."""
-        found = self._unseen.get(word)
-        if found is None:
-            found = np.zeros(len(self.languages))
-            for size in range(LONGEST_GRAM, 0, -1):
-                known = [self.gram_scores[g] for g in grams(word, size) if g in self.gram_scores]
-                if known:
-                    found = np.mean(known, axis=0)
-                    break
-            if len(self._unseen) >= REMEMBERED:
-                self._unseen.clear()
-            self._unseen[word] = found
-        return found
+    #: Rows of ``_scores`` by white-space separated piece; row 0 stands for pieces without a letter.
+    _rows: dict[str, int] = field(default_factory=dict, repr=False)
+    _scores: np.ndarray | None = field(default=None, repr=False)
+
+    def evidence(self, word: str) -> list[int]:
+        """Rows whose mean scores a word: its own, or those of the longest of its n-grams that are known."""
+        row = self.words.get(word)
+        if row is not None:
+            return [row]
+        get = self.grams.get
+        for size in range(LONGEST_GRAM, 0, -1):
+            known = [r for g in grams(word, size) if (r := get(g))]
+            if known:
+                return known
+        return [0]
+
+    def _add(self, pieces: list[str]) -> None:
+        rows, starts, owners = [], [], []
+        for piece in pieces:
+            words = [piece] if piece.isalpha() else WORD.findall(piece)
+            self._rows[piece] = owner = len(self._rows) + 1 if words else 0
+            for word in words:
+                starts.append(len(rows))
+                owners.append(owner)
+                rows += self.evidence(word)
+        if rows:
+            sizes = np.diff([*starts, len(rows)])
+            np.add.at(self._scores, owners, np.add.reduceat(self.table[rows], starts) / sizes[:, None])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability."""
-        counts = Counter(WORD.findall((text or "").lower()))
-        if not counts or not self.languages:
+        counts = Counter((text or "").lower().split())
+        if not self.languages:
+            return UNDETERMINED, 0.0
+        total, letters, pieces = self.prior.copy(), False, list(counts)
+        times = np.fromiter(counts.values(), float, len(counts))
+        for start in range(0, len(pieces), REMEMBERED // 4):
+            part = pieces[start:start + REMEMBERED // 4]
+            if self._scores is None or len(self._rows) + len(part) > REMEMBERED:
+                self._rows, self._scores = {}, np.zeros((REMEMBERED + 1, len(self.languages)))
+            known = self._rows
+            self._add([p for p in part if p not in known])
+            rows = [known[p] for p in part]
+            total += times[start:start + len(part)] @ self._scores[rows]
+            letters = letters or any(rows)
+        if not letters:
             return UNDETERMINED, 0.0
-        total = self.prior.copy()
-        rows, times = [], []
-        for word, n in counts.items():
-            row = self.words.get(word)
-            if row is None:
-                total += n * self.unseen(word)
-            else:
-                rows.append(row)
-                times.append(n)
-        if rows:
-            total += np.asarray(times, float) @ self.word_scores[rows]
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
@@ -85,9 +99,13 @@ class LanguageModel:
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        counts: Counter = Counter()
+        pieces: Counter = Counter()
         for lang, text in zip(batch["lang"], batch["text"]):
-            counts.update((lang, w) for w in WORD.findall((text or "").lower()))
+            pieces.update((lang, p) for p in (text or "").lower().split())
+        counts: Counter = Counter()
+        for (lang, piece), n in pieces.items():
+            for word in WORD.findall(piece):
+                counts[lang, word] += n
         yield pd.DataFrame([(lang, w, n) for (lang, w), n in counts.items()], columns=["lang", "word", "n"])
 
 
@@ -126,14 +144,16 @@ def train(labelled: DataFrame, training_docs: int = 20_000, max_words: int = 60_
         docs = {r["lang"]: r["n"] for r in drawn.groupBy("lang").agg(F.count("*").alias("n")).collect()}
         languages = sorted(docs)
         if not languages:
-            return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros(0))
+            return LanguageModel([], {}, {}, np.zeros((0, 0)), np.zeros(0))
         known, scores = _log_frequencies(words, languages, max_words)
         letters = words.mapInPandas(_count_grams, words.schema).groupBy("lang", "word").agg(F.sum("n").alias("n"))
         pieces, gram_scores = _log_frequencies(letters, languages, max_grams)
     finally:
         words.unpersist()
     prior = np.log(np.array([docs[x] for x in languages], float) / sum(docs.values()))
-    return LanguageModel(languages, {w: i for i, w in enumerate(known)}, scores, dict(zip(pieces, gram_scores)), prior)
+    table = np.concatenate([np.zeros((1, len(languages))), scores, gram_scores])
+    return LanguageModel(languages, {w: 1 + i for i, w in enumerate(known)},
+                         {g: 1 + len(known) + i for i, g in enumerate(pieces)}, table, prior)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text",

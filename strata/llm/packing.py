@@ -34,7 +34,7 @@ DIMENSIONS, BITS, BUCKETS = 3, 10, 1024
 #: Tokens of a range of the curve, which one task packs.
 RANGE_TOKENS = 4_000_000
 #: White-space separated pieces whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 

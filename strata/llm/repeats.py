@@ -39,7 +39,7 @@ GRAM = 32
 #: Strings keyed at once, so that a very long text needs little memory.
 SLICE = 1 << 20
 #: Different phrases of a key that are indexed together at most, and bytes of phrases in an index.
-MANY_PHRASES, INDEX_BYTES = 20_000, 1 << 21
+MANY_PHRASES, INDEX_BYTES = 5_000, 1 << 20
 _PLACES = np.uint64((1 << 21) - 1)
 
 _SPREAD = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -77,9 +77,16 @@ def phrases(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def in_parts(batches: Iterator[pd.DataFrame], size: int = 1 << 22) -> Iterator[pd.DataFrame]:
+    """Batches cut so that each holds about ``size`` characters of text, or a single longer one."""
+    for batch in batches:
+        part = batch["text"].str.len().cumsum() // size
+        yield from (rows for _, rows in batch.groupby(part, sort=False))
+
+
 def _list_phrases(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             parts = []
             for doc, version, text in zip(batch["doc"], batch["version"], batch["text"]):
                 data = text.encode("utf-8", "replace")
@@ -88,7 +95,7 @@ def _list_phrases(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
                 prints = [xxhash.xxh3_64_intdigest(view[s:e]) for s, e in zip(starts.tolist(), (starts + counts + length - 1).tolist())]
                 parts.append((np.full(len(keys), doc), np.full(len(keys), version), keys, np.array(prints, np.uint64).view(np.int64), starts, counts))
             rows = pd.DataFrame(dict(zip(("doc", "version", "key", "print", "start", "n"), map(np.concatenate, zip(*parts)))))
-            # Copies within a batch fold here, so a passage that is everywhere is sent on once per batch.
+            # Copies within a batch fold here, so a passage that is everywhere is sent on once for each.
             rows = rows.sort_values(["key", "print", "doc", "version", "start"], ignore_index=True)
             same = (rows["key"].diff() == 0) & (rows["print"].diff() == 0)
             first = np.maximum.accumulate(np.where(same, 0, np.arange(len(rows))))
@@ -102,7 +109,7 @@ def _list_phrases(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
 
 def _phrase_bytes(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc, version, text, refs in zip(batch["doc"], batch["version"], batch["text"], batch["refs"]):
                 data = text.encode("utf-8", "replace")
