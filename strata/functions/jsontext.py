@@ -13,6 +13,15 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | line.rlike(BLANK_PATTERN)
 
 
+def holds_one_value(text: Column) -> Column:
+    """False where anything follows the first JSON value, which Spark's JSON parser lets pass.
+
+    The text is placed inside another object: only a single complete value leaves its two keys as they are.
+    """
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
+    return F.coalesce(keys == F.array(F.lit("v"), F.lit("end")), F.lit(False))
+
+
 def field_kinds(line: Column) -> Column:
     """Map of top-level field name to its JSON type name, or null when ``line`` is no JSON object.
 
@@ -37,4 +46,4 @@ def field_kinds(line: Column) -> Column:
             .otherwise(F.lit("number"))
         )
 
-    return F.transform_values(typed, kind)
+    return F.when(holds_one_value(line), F.transform_values(typed, kind))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instant with a 'Z' or a numeric +hh:mm offset, optional fraction.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
-# Digits only, with an optional minus sign.
-INTEGER_PATTERN = r"^-?\d+$"
+# Start of the year 1 and end of the year 9999, in milliseconds since 1970.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 # Calendar date written as YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -23,9 +23,15 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
 
 
-def instant_or_epoch_millis(text: Column) -> Column:
-    """ISO-8601 text, or a whole number of milliseconds since 1970-01-01 UTC."""
-    return F.when(text.rlike(INTEGER_PATTERN), F.timestamp_millis(text.try_cast("bigint"))).otherwise(iso_instant(text))
+def instant_or_epoch_millis(value: Column) -> Column:
+    """Timestamp of a JSON value: ISO-8601 text, or a number of milliseconds since 1970-01-01 UTC.
+
+    ``value`` is a variant.  Digits in quotes are no number, and a number outside the years 1 to 9999 gives null.
+    """
+    text = F.try_variant_get(value, "$", "string")
+    millis = text.try_cast("decimal(38,6)").try_cast("bigint")
+    in_range = millis.between(FIRST_MILLIS, LAST_MILLIS)
+    return F.when(F.schema_of_variant(value) == "STRING", iso_instant(text)).otherwise(F.timestamp_millis(F.when(in_range, millis)))
 
 
 def utc_day(ts: Column) -> Column:

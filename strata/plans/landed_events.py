@@ -49,7 +49,7 @@ def conform(parsed: DataFrame, columns: T.StructType = EVENT_COLUMNS, keep: list
         elif have[f.name] == f.dataType:
             out.append(F.col(f.name))
         else:
-            out.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            out.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
     extra = [CORRUPT] if CORRUPT in have else []
     return parsed.select(*keep, *out, *extra)
 

@@ -48,8 +48,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        # Only for a session with no checkpoint folder at all (a local run): the
-        # context remembers it, so later calls find the same folder.
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        # A local run: the context remembers the folder, so later calls find the same one.
         value = tempfile.mkdtemp(prefix="strata-checkpoints-")
         spark.sparkContext.setCheckpointDir(value)
         value = spark.sparkContext.getCheckpointDir() or value

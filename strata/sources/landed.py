@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.frames import evaluate_once
-from strata.functions.jsontext import is_blank
+from strata.functions.jsontext import holds_one_value, is_blank
+from strata.session import new_run_folder
 
 CORRUPT = "_corrupt_record"
 
@@ -29,14 +30,16 @@ def non_blank(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.where(~is_blank(F.col(line)))
 
 
-def infer_json_schema(lines: DataFrame, line: str = "line", sampling_ratio: float = 1.0) -> T.StructType:
-    """Schema Spark's JSON reader infers over the non-blank lines (columns sorted by name).
+def infer_json_schema(lines: DataFrame, line: str = "line") -> T.StructType:
+    """Schema Spark's JSON reader infers over all complete lines (columns sorted by name).
 
-    The corrupt-record column is not part of the returned schema. ``sampling_ratio``
-    below 1 infers from a sample, for very large inputs.
+    The lines are written as text once and inferred from there, which stays inside the JVM.
+    The corrupt-record column is not part of the returned schema.
     """
-    text = non_blank(lines, line).select(line).rdd.map(lambda r: r[0])
-    inferred = lines.sparkSession.read.option("samplingRatio", sampling_ratio).json(text).schema
+    spark = lines.sparkSession
+    target = new_run_folder(spark, "json-schema") + "/lines"
+    non_blank(lines, line).where(holds_one_value(F.col(line))).select(line).write.option("lineSep", "\n").text(target)
+    inferred = spark.read.option("lineSep", "\n").json(target).schema
     return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
 
 
@@ -48,21 +51,16 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, line: str = "line",
     keep = keep if keep is not None else [c for c in lines.columns if c != line]
     parse_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(F.col(line), parse_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    rows = non_blank(lines, line).select(*keep, parsed.alias("_j"))
-    corrupt = F.col(f"_j.{CORRUPT}").isNotNull()
+    whole = F.when(~holds_one_value(F.col(line)), F.col(line))
+    rows = non_blank(lines, line).select(*keep, parsed.alias("_j"), whole.alias("_more"))
+    text = F.coalesce(f"_j.{CORRUPT}", "_more")
+    corrupt = text.isNotNull()
     fields = [F.when(~corrupt, F.col(f"_j.`{f.name}`")).alias(f.name) for f in schema.fields]
-    return evaluate_once(rows.select(*keep, *fields, F.col(f"_j.{CORRUPT}").alias(CORRUPT)))
+    return evaluate_once(rows.select(*keep, *fields, text.alias(CORRUPT)))
 
 
 def corrupt_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Non-blank lines that are not one JSON object."""
     probe = T.StructType([T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(F.col(line), probe, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return non_blank(lines, line).where(parsed[CORRUPT].isNotNull())
-
-
-def is_json_object(line: Column) -> Column:
-    """True when the text parses as one JSON object with Spark's JSON parser."""
-    probe = T.StructType([T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(line, probe, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return non_blank(lines, line).where(parsed[CORRUPT].isNotNull() | ~holds_one_value(F.col(line)))

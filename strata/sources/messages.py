@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.frames import evaluate_once
+from strata.functions.jsontext import holds_one_value
 from strata.functions.timefmt import instant_or_epoch_millis
 
 CORRUPT = "_corrupt_record"
@@ -36,7 +37,7 @@ def decode_value(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def payload_struct(text: Column) -> Column:
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS] + [T.StructField(CORRUPT, T.StringType())])
+    schema = T.StructType([T.StructField(f, T.VariantType() if f == "event_time" else T.StringType()) for f in PAYLOAD_FIELDS] + [T.StructField(CORRUPT, T.StringType())])
     return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
@@ -49,8 +50,8 @@ def parse_messages(df: DataFrame, carry: tuple[str, ...] = ("topic", "partition"
     """
     text = F.col("value").cast("string")
     rows = df.where(F.col("value").isNotNull()).select(
-        *carry, F.is_valid_utf8(text).alias("_utf8"), payload_struct(text).alias("_p"))
-    ok = F.col("_utf8") & F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
+        *carry, (F.is_valid_utf8(text) & holds_one_value(text)).alias("_whole"), payload_struct(text).alias("_p"))
+    ok = F.col("_whole") & F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
     rows = rows.select(*carry, ok.alias("parse_ok"), "_p")
 
     def field(name: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from strata.operators.snapshots import SnapshotTable
 from strata.sources.messages import read_topic_stream
-from strata.streaming.runner import complete_snapshot_sink, run_in_order, start_with_partitions, trigger_options
+from strata.streaming.runner import complete_snapshot_sink, run_in_order, run_together, start_with_partitions, trigger_options
 
 BRONZE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -89,9 +89,11 @@ def progress_metrics(query, layer: str) -> list[tuple]:
 def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[str, str], layers: StreamLayers,
                          topic: str = "ops-events", source_path: str | None = None, duration: str = "5 minutes",
                          clock: str | None = "timestamp", mode: str = "available_now",
-                         state_partitions: int | None = None, observe: bool = False) -> list[tuple]:
+                         state_partitions: int | None = None, observe: bool = False, timeout: float | None = None) -> list[tuple]:
     """Run the three layers; with ``available_now`` they drain in order bronze, silver, gold.
 
+    With any other mode they run at the same time until one ends, or for ``timeout`` seconds.
+
     ``clock`` names the column gold windows by (the record timestamp by default);
     ``None`` uses the wall-clock time at which each batch is processed.
     ``state_partitions`` sets the partition count of gold's window state on its first start.
@@ -126,7 +128,11 @@ def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[
             counts.writeStream.outputMode("complete").foreachBatch(sink)
             .option("checkpointLocation", layers.checkpoint("gold")).trigger(**trig).start()))
 
-    run_in_order([start_bronze, start_silver, start_gold])
+    starters = [start_bronze, start_silver, start_gold]
+    if mode == "available_now":
+        run_in_order(starters)
+    else:
+        run_together(starters, timeout)
     if not observe:
         return []
     return progress_metrics(started["bronze"], "bronze") + progress_metrics(started["silver"], "silver")

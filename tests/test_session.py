@@ -1,5 +1,7 @@
 """Where jobs keep their tables."""
 
+import pytest
+
 from strata import session
 
 
@@ -25,6 +27,10 @@ class _Context:
         self.dir = "file:" + d
 
 
+class _Cluster(_Context):
+    master = "spark://host:7077"
+
+
 class _Spark:
     def __init__(self, values):
         self.conf = _Conf(values)
@@ -44,6 +50,14 @@ def test_lake_setting_wins():
 
 def test_local_fallback_is_created_once():
     s = _Spark({})
+    s.sparkContext.master = "local[4]"
     first = session.checkpoint_dir(s)
     assert first.startswith("file:") and session.checkpoint_dir(s) == first
     assert session.new_run_folder(s, "job") != session.new_run_folder(s, "job")
+
+
+def test_a_cluster_needs_a_shared_folder():
+    s = _Spark({})
+    s.sparkContext = _Cluster()
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.checkpoint_dir(s)

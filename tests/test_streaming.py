@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.sources.messages import MESSAGE_SCHEMA
@@ -61,18 +62,33 @@ def test_wall_clock_gold_keeps_totals(spark, tmp_path):
     assert gold.agg(F.sum("count")).first()[0] == len([r for r in records(0, 30) if r[1] is not None])
 
 
-def test_failed_layer_stops_the_rest(spark, tmp_path):
-    running = spark.readStream.format("rate").option("rowsPerSecond", 1).load().writeStream.format("noop").start()
+def test_failed_layer_stops_its_own_pipeline_only(spark):
+    from strata.streaming.runner import run_together
+
+    start = lambda: spark.readStream.format("rate").option("rowsPerSecond", 1).load().writeStream.format("noop").start()
+    unrelated, layers = start(), []
+
+    def good():
+        layers.append(start())
+        return layers[0]
 
     def bad():
-        raise RuntimeError("layer failed to start")
+        raise RuntimeError("made-up failure of a layer")
 
-    raised = False
-    try:
-        run_in_order([bad])
-    except RuntimeError:
-        raised = True
-    assert raised and not running.isActive
+    for run in (run_in_order, run_together):
+        with pytest.raises(RuntimeError):
+            run([bad] if run is run_in_order else [good, bad])
+    assert unrelated.isActive and not layers[0].isActive
+    unrelated.stop()
+
+
+def test_layers_run_at_the_same_time(spark, tmp_path):
+    landing = tmp_path / "landing"
+    layers = smed.StreamLayers(str(tmp_path / "lake"))
+    stage(spark, str(landing / "seg-000"), records(0, 30), 0)
+    smed.run_stream_medallion(spark, "parquet", {}, layers, source_path=str(landing / "*"), mode="every 1 second", state_partitions=2, timeout=40)
+    gold = smed.read_gold(spark, layers)
+    assert gold.agg(F.sum("count")).first()[0] == len([r for r in records(0, 30) if r[1] is not None])
 
 
 def test_supervise_stops_all_when_one_fails(spark):
