@@ -146,8 +146,9 @@ def train(labelled: DataFrame, training_docs: int = 20_000, max_words: int = 60_
         if not languages:
             return LanguageModel([], {}, {}, np.zeros((0, 0)), np.zeros(0))
         known, scores = _log_frequencies(words, languages, max_words)
-        letters = words.mapInPandas(_count_grams, words.schema).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+        letters = words.mapInPandas(_count_grams, words.schema).groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
         pieces, gram_scores = _log_frequencies(letters, languages, max_grams)
+        letters.unpersist()
     finally:
         words.unpersist()
     prior = np.log(np.array([docs[x] for x in languages], float) / sum(docs.values()))
