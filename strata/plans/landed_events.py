@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.jsontext import field_kinds, is_blank
+from strata.functions.jsontext import field_kinds, holds_one_value, is_blank
 from strata.functions.timefmt import iso_instant
-from strata.session import use_utc
+from strata.session import new_run_folder, use_utc
 from strata.sources.inputs import read_input
 from strata.sources.landed import CORRUPT, corrupt_lines, infer_json_schema, parse_json_lines, partition_date
+from strata.tables import materialize
 
 # Typed columns of a landed event record, in output order.
 EVENT_COLUMNS = T.StructType([
@@ -73,8 +74,9 @@ def valid_records(spark: SparkSession, folder: str, keep: list[str] | None = Non
 
 
 def quarantine_corrupt_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-blank landed lines that are not one JSON object, for repair."""
-    return corrupt_lines(landed_lines(spark, folder)).select("file_path", "line_no", "line")
+    """Write the non-blank landed lines that are not one JSON object to a quarantine table, for repair; return it."""
+    corrupt = corrupt_lines(landed_lines(spark, folder)).select("file_path", "line_no", "line")
+    return materialize(corrupt, new_run_folder(spark, "quarantine_landed") + "/lines")
 
 
 def profile_landing_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +85,7 @@ def profile_landing_partitions(spark: SparkSession, folder: str) -> DataFrame:
     probe = T.StructType([T.StructField(CORRUPT, T.StringType())])
     blank = is_blank(F.col("line"))
     parsed = F.from_json(F.col("line"), probe, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    corrupt = ~blank & parsed[CORRUPT].isNotNull()
+    corrupt = ~blank & (parsed[CORRUPT].isNotNull() | ~holds_one_value(F.col("line")))
     return (lines.select(partition_date(F.col("file_path")).alias("dt"), "file_path",
                          blank.alias("blank"), corrupt.alias("corrupt"))
             .groupBy("dt")

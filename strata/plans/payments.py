@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.jsontext import field_kinds
 from strata.functions.timefmt import iso_instant
 from strata.operators.merge import latest_per_key
 from strata.session import new_run_folder, use_utc
@@ -49,7 +50,8 @@ def flatten_api_pages(spark: SparkSession, folder: str) -> DataFrame:
 def pagination_gaps(pages: DataFrame) -> DataFrame:
     """Per listing (endpoint, query): requests, failures, pages fetched fine, last page, completeness."""
     ok = F.col("status") == 200
-    next_null = F.from_json("body", PAGE_SCHEMA)["next_page"].isNull() & F.col("body").isNotNull()
+    kinds = field_kinds(F.col("body"))  # null for a body that cannot be read
+    next_null = kinds.isNotNull() & (F.coalesce(F.element_at(kinds, "next_page"), F.lit("null")) == "null")
     per_page = pages.groupBy("endpoint", "query", "page").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(~ok).alias("failed"),
         F.max(ok).alias("ok"), F.max(ok & next_null).alias("ends"))

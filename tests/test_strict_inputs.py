@@ -4,6 +4,7 @@ import datetime as dt
 
 
 from strata.plans.landed_events import parse_landed
+from strata.plans.payments import pagination_gaps
 from strata.sources.csvlines import parse_csv_lines
 from strata.sources.landed import CORRUPT, corrupt_lines, infer_json_schema
 from strata.sources.messages import MESSAGE_SCHEMA, parse_messages
@@ -53,3 +54,10 @@ def test_old_first_copies_are_not_late(spark, tmp_path):
         drain(dedupe_events(stream).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "cp"))
               .trigger(availableNow=True).start(sink))
     assert sorted(r.event_id for r in spark.read.parquet(sink).collect()) == [1, 2]
+
+
+def test_a_listing_ends_only_with_a_readable_last_page(spark):
+    bodies = {"a": '{"page":1,"next_page":null,"data":[]}', "b": '{"page":1,"next_page":"two","data":[]}', "c": '{"page":1,', "d": None}
+    pages = spark.createDataFrame([("/v2/payments", q, 1, 200, b) for q, b in bodies.items()],
+                                  "endpoint string, query string, page int, status int, body string")
+    assert {r["query"]: r.complete for r in pagination_gaps(pages).collect()} == {"a": True, "b": False, "c": False, "d": False}
