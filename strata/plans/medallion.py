@@ -21,7 +21,7 @@ from strata.plans.landed_events import landed_lines
 from strata.operators.snapshots import SnapshotTable
 from strata.session import new_run_folder, use_utc
 from strata.sources.landed import CORRUPT, infer_json_schema, parse_json_lines, partition_date
-from strata.tables import Table, overwrite_partitions, scan_table, write_overwrite
+from strata.tables import FileSystem, Table, materialize, overwrite_partitions, scan_table, write_overwrite
 
 
 # Gold of the batch medallion: records with important_field, counted per category.
@@ -146,11 +146,24 @@ def gold_provenance_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_gold(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("dt", "category").agg(F.count(F.lit(1)).alias("count"))
+    return silver.groupBy("dt", F.col("category").cast("string").alias("category")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def replace_dates(spark: SparkSession, rebuilt: DataFrame, table: Table, start: str, end: str) -> None:
+    """Make ``rebuilt`` the whole content of the partitions dt = ``start``..``end``; other dates stay as they are."""
+    overwrite_partitions(rebuilt, table, ["dt"])
+    written = {str(r[0]) for r in scan_table(spark, table).where(F.col("dt").between(start, end)).select("dt").distinct().collect()}
+    emptied = written - {str(r[0]) for r in rebuilt.select("dt").distinct().collect()}
+    files = FileSystem(spark, table.path)
+    for day in emptied:
+        files.delete(f"{table.path}/dt={day}")
 
 
 def backfill_gold_dates(spark: SparkSession, folder: str, start: str = "2026-03-10", end: str = "2026-03-12") -> DataFrame:
-    """Daily gold partitioned by landing date; rebuild only ``start``..``end`` from their own files."""
+    """Daily gold partitioned by landing date; rebuild only ``start``..``end`` from their own files.
+
+    A date of the range that has no silver records any more loses its partition.
+    """
     use_utc(spark)
     root = new_run_folder(spark, "backfill_gold_dates")
     table = Table(root).child("daily_gold")
@@ -158,7 +171,8 @@ def backfill_gold_dates(spark: SparkSession, folder: str, start: str = "2026-03-
     write_overwrite(daily_gold(silver_events(bronze_events(lines))), table, partition_by=["dt"])
     dt = partition_date(F.col("file_path"))
     window_lines = lines.where((dt >= F.lit(start)) & (dt <= F.lit(end)))
-    overwrite_partitions(daily_gold(silver_events(bronze_events(window_lines))), table, ["dt"])
+    rebuilt = materialize(daily_gold(silver_events(bronze_events(window_lines))), root + "/rebuilt")
+    replace_dates(spark, rebuilt, table, start, end)
     return scan_table(spark, table).select("dt", "category", "count")
 
 
@@ -175,7 +189,8 @@ def build_daily_snapshots(spark: SparkSession, lines: DataFrame, snapshots: Snap
     per_day_table = Table(root).child("daily_gold")
     write_overwrite(per_day, per_day_table)
     per_day = scan_table(spark, per_day_table)
-    dates = sorted(r[0] for r in per_day.select("dt").where(F.col("dt").isNotNull()).distinct().collect())
+    landed = lines.select(partition_date(F.col("file_path")).alias("dt")).where("dt is not null").distinct()
+    dates = sorted(r[0] for r in landed.collect())
     # Each day's counts feed every snapshot on or after that day; the list of landing
     # dates is bounded by the time span, so this stays small whatever the volume.
     all_dates = F.array(*[F.lit(d) for d in dates])
@@ -183,7 +198,7 @@ def build_daily_snapshots(spark: SparkSession, lines: DataFrame, snapshots: Snap
         "category", "count", F.explode(F.filter(all_dates, lambda d: d >= F.col("dt"))).alias("snapshot_date"))
     snap = spread.groupBy(F.date_format("snapshot_date", "yyyy-MM-dd").alias("_sid"), "category").agg(
         F.sum("count").alias("count"))
-    return snapshots.write_many(snap, "_sid")
+    return snapshots.write_many(snap, "_sid", [str(d) for d in dates])
 
 
 def gold_snapshots_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-14") -> DataFrame:
@@ -216,7 +231,9 @@ def snapshot_retention(spark: SparkSession, folder: str, keep: int = 7) -> DataF
 
 # Landed lines that are JSON objects, with their partition date (shared by the SQL below).
 _SILVER_CTE = r"""
-WITH obj AS (
+WITH landed AS (
+  SELECT DISTINCT CAST(NULLIF(regexp_extract(file_path, 'dt=(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS dt FROM landed_json),
+obj AS (
   SELECT file_path, line_no, line,
          CAST(NULLIF(regexp_extract(file_path, 'dt=(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS dt
   FROM landed_json
@@ -239,16 +256,16 @@ SELECT dt, category, count(*) AS "count" FROM silver GROUP BY 1, 2
 
 # Cumulative gold as of the latest landing date at or before 2026-03-14.
 GOLD_SNAPSHOT_AS_OF_SQL = _SILVER_CTE + """
-, snap AS (SELECT max(dt) AS d FROM (SELECT DISTINCT dt FROM silver) WHERE dt <= DATE '2026-03-14')
+, snap AS (SELECT max(dt) AS d FROM landed WHERE dt <= DATE '2026-03-14')
 SELECT category, count(*) AS "count", (SELECT d FROM snap) AS snapshot_date
 FROM silver WHERE dt <= (SELECT d FROM snap) GROUP BY 1
 """
 
 # Row counts (categories) of the seven newest daily cumulative snapshots.
 SNAPSHOT_RETENTION_SQL = _SILVER_CTE + """
-, dates AS (SELECT DISTINCT dt FROM silver WHERE dt IS NOT NULL ORDER BY dt DESC LIMIT 7)
-SELECT d.dt AS snapshot_date, count(DISTINCT coalesce(s.category, '<null>')) AS "rows"
-FROM dates d JOIN silver s ON s.dt <= d.dt GROUP BY 1
+, dates AS (SELECT dt FROM landed WHERE dt IS NOT NULL ORDER BY dt DESC LIMIT 7)
+SELECT d.dt AS snapshot_date, count(DISTINCT CASE WHEN s.dt IS NOT NULL THEN coalesce(s.category, '<null>') END) AS "rows"
+FROM dates d LEFT JOIN silver s ON s.dt <= d.dt GROUP BY 1
 """
 
 # Row and null counts of bronze (non-blank lines), silver and gold.

@@ -40,9 +40,9 @@ def order_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "order_feed")
 
 
-def parse_orders(lines: DataFrame) -> DataFrame:
-    """Data lines with ``source_file``, ``line_no`` and the eight header columns as text."""
-    rows = parse_csv_lines(lines, ORDER_COLUMNS, keep=["file_path", "line_no"])
+def parse_orders(lines: DataFrame, *keep: str) -> DataFrame:
+    """Data lines with ``source_file``, ``line_no``, ``keep`` and the eight header columns as text."""
+    rows = parse_csv_lines(lines, ORDER_COLUMNS, keep=["file_path", "line_no", *keep])
     return rows.withColumnRenamed("file_path", "source_file")
 
 
@@ -76,27 +76,25 @@ def check_headers(lines: DataFrame) -> None:
         raise ValueError(f"order files lack required columns: {[(r[0], list(r[1])) for r in bad]}")
 
 
-def typed_order_rows(lines: DataFrame) -> DataFrame:
-    """All data lines typed, keeping line_no, unit_price text and the raw text of rejected values."""
-    raw = parse_orders(lines)
-    return type_orders(raw.select(
-        "source_file", "line_no", *[c for c in ORDER_COLUMNS if c not in ("note", "channel")],
-        F.col("quantity").alias("quantity_text"), F.col("order_date").alias("order_date_text")))
+def typed_order_rows(lines: DataFrame, *keep: str) -> DataFrame:
+    """All data lines typed, with line_no, unit_price as text and the ``keep`` columns of ``lines``."""
+    return type_orders(parse_orders(lines, *keep).select(
+        "source_file", "line_no", *keep, *[c for c in ORDER_COLUMNS if c not in ("note", "channel")]))
 
 
-def enforce_order_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Type every data line; valid rows go to the typed orders table, the others to a reject table."""
+def enforce_order_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Type every data line; valid rows go to the typed orders table, the others to a reject table with their raw line."""
     lines = order_feed(spark, folder)
     check_headers(lines)
-    typed = typed_order_rows(lines)
-    root = Table(new_run_folder(spark, "enforce_order_schema"))
+    typed = typed_order_rows(lines, "line")
+    root = Table(target or new_run_folder(spark, "enforce_order_schema"))
     out_cols = ["source_file", "order_id", "customer_id", "product_id", "quantity", "order_date", "rejected_columns"]
     all_rows = root.child("typed_all")
     write_overwrite(typed, all_rows)
     stored = scan_table(spark, all_rows)
     write_append(stored.where(F.size("rejected_columns") == 0).select(*out_cols[:-1]), root.child("orders_typed"))
     write_append(stored.where(F.size("rejected_columns") > 0).select(
-        "source_file", "line_no", "quantity_text", "order_date_text", "rejected_columns"), root.child("orders_rejected"))
+        "source_file", "line_no", "line", "rejected_columns"), root.child("orders_rejected"))
     return stored.select(*out_cols)
 
 

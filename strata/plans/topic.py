@@ -400,18 +400,6 @@ def sliding_window_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sliding_type_counts(parsed_events(messages(spark, folder), require=("event_time",)))
 
 
-def watermarked_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed 5-minute windows of a 10-minute-watermark stream fed one hour of record time per batch.
-
-    Computed declaratively from per-batch event-time maxima (see
-    ``batched_watermark_counts``); ``run_watermarked_counts`` is the same
-    operator as a live append-mode stream.
-    """
-    use_utc(spark)
-    from strata.streaming.events import batched_watermark_counts
-    return batched_watermark_counts(parsed_events(messages(spark, folder), require=("event_time",)), "1 hour")
-
-
 # Parsed topic records (shared by the SQL below): UTF-8 JSON objects, event_time as ISO text or epoch ms.
 PARSED_CTE = r"""
 WITH m AS (SELECT *, try(decode(value)) AS txt FROM messages WHERE value IS NOT NULL),
@@ -552,16 +540,6 @@ x AS (SELECT b AS window_start, event_type FROM b UNION ALL SELECT b - INTERVAL
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, event_type, count(*) AS events FROM x GROUP BY 1, 3
 """
 
-# Closed windows of a 10-minute watermark, batches being hours of record time.
-WATERMARK_SQL = PARSED_CTE + """
-, e AS (SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hb, event_time FROM ev WHERE event_time IS NOT NULL),
-hm AS (SELECT hb, max(event_time) AS m FROM e GROUP BY 1),
-wm AS (SELECT hb, max(m) OVER (ORDER BY hb ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS wm FROM hm),
-k AS (SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start FROM e JOIN wm USING (hb) WHERE wm IS NULL OR event_time > wm)
-SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS "count" FROM k
-WHERE window_start + INTERVAL 5 MINUTE <= (SELECT max(event_time) FROM e) - INTERVAL 10 MINUTE GROUP BY 1
-"""
-
 # Top 20 keys by records, with their share.
 KEY_SKEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY records DESC, key ASC NULLS FIRST) AS INT) AS rank, TRY(decode(key)) AS key_text, records,

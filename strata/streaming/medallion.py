@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from strata.operators.snapshots import SnapshotTable
 from strata.sources.messages import read_topic_stream
-from strata.streaming.runner import complete_snapshot_sink, run_in_order, run_together, start_with_partitions, trigger_options
+from strata.streaming.runner import BatchMetrics, complete_snapshot_sink, run_in_order, run_together, start_with_partitions, trigger_options
 
 BRONZE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -74,18 +74,6 @@ def observed(df: DataFrame, layer: str, observe: bool) -> DataFrame:
                       F.count_if(F.col("value").isNull()).alias("null_values"))
 
 
-def progress_metrics(query, layer: str) -> list[tuple]:
-    """(layer, batch id, rows, null values) for every batch of a finished query that reported metrics."""
-    out = []
-    for p in query.recentProgress:
-        m = (p.get("observedMetrics") or {}).get(f"{layer}_metrics") if isinstance(p, dict) else \
-            (p.observedMetrics or {}).get(f"{layer}_metrics")
-        if m is not None:
-            bid = p["batchId"] if isinstance(p, dict) else p.batchId
-            out.append((layer, int(bid), int(m["rows"]), int(m["null_values"])))
-    return out
-
-
 def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[str, str], layers: StreamLayers,
                          topic: str = "ops-events", source_path: str | None = None, duration: str = "5 minutes",
                          clock: str | None = "timestamp", mode: str = "available_now",
@@ -128,14 +116,24 @@ def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[
             counts.writeStream.outputMode("complete").foreachBatch(sink)
             .option("checkpointLocation", layers.checkpoint("gold")).trigger(**trig).start()))
 
-    starters = [start_bronze, start_silver, start_gold]
-    if mode == "available_now":
-        run_in_order(starters)
-    else:
-        run_together(starters, timeout)
+    def run():
+        starters = [start_bronze, start_silver, start_gold]
+        if mode == "available_now":
+            run_in_order(starters)
+        else:
+            run_together(starters, timeout)
+
     if not observe:
+        run()
         return []
-    return progress_metrics(started["bronze"], "bronze") + progress_metrics(started["silver"], "silver")
+    metrics = BatchMetrics()
+    spark.streams.addListener(metrics)
+    try:
+        run()
+        return [(layer, batch, int(m["rows"]), int(m["null_values"]))
+                for layer in ("bronze", "silver") for batch, m in metrics.of(started[layer], f"{layer}_metrics")]
+    finally:
+        spark.streams.removeListener(metrics)
 
 
 def read_gold(spark: SparkSession, layers: StreamLayers) -> DataFrame:

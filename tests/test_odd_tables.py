@@ -23,7 +23,7 @@ JOBS = [medallion.gold_provenance_by_file, medallion.backfill_gold_dates, landed
         payments.api_pagination_gaps, payments.payment_daily_summary, access.audit_access_violations,
         access.unused_grants, topic.partition_offset_gaps, topic.late_arrival_report, topic.purchase_funnel_daily,
         topic.signup_cohort_retention, topic.sessionize_user_events, topic.event_rate_anomalies,
-        topic.watermarked_window_counts, topic.infer_payload_schema, layout.read_events_for_day,
+        topic.infer_payload_schema, layout.read_events_for_day,
         layout.compact_small_files]
 
 

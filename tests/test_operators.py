@@ -96,29 +96,23 @@ def stage(folder, rows, spark, order):
         os.utime(os.path.join(folder, n), (time.time() - 1000 + order, time.time() - 1000 + order))
 
 
-def test_watermark_batches_live_stream_equals_batched(spark, tmp_path):
-    """Five batches: a window boundary, a watermark move, a spacer, one too-late and one in-time row, a closer."""
-    batches = [["00:01:00", "00:04:59", "00:05:00"], ["00:30:00"], ["00:31:00"], ["00:02:00", "00:26:00"], ["01:00:00"]]
+def test_closed_windows_are_written_once(spark, tmp_path):
+    """One run a batch: a late record counts while its window is open, and not after."""
+    batches = [["00:01:00", "00:04:59", "00:05:00"], ["00:32:00"], ["00:02:00", "00:21:00", "00:24:00"], ["01:00:00"]]
     landing = tmp_path / "landing"
-    all_rows = []
-    off = 0
+    offset = 0
     for k, times in enumerate(batches):
         rows = []
         for s in times:
-            et = dt.datetime.fromisoformat(f"2026-01-01T{s}")
-            value = ('{"event_id":%d,"event_time":"%sZ"}' % (off, et.isoformat())).encode()
-            rows.append((None, value, "ops-events", 0, off, et, 0))
-            all_rows.append((k,) + rows[-1])
-            off += 1
+            at = dt.datetime.fromisoformat(f"2026-01-01T{s}")
+            value = ('{"event_id":%d,"event_time":"%sZ"}' % (offset, at.isoformat())).encode()
+            rows.append((None, value, "ops-events", 0, offset, at, 0))
+            offset += 1
         stage(str(landing / f"seg-{k:03d}"), rows, spark, k)
-    live = sev.run_watermarked_counts(spark, "parquet", {"maxFilesPerTrigger": "1"}, str(landing / "*"), str(tmp_path / "out"))
-    got_live = {(r["window_start"].time().isoformat(), r["count"]) for r in live.collect()}
-    assert got_live == {("00:00:00", 2), ("00:05:00", 1), ("00:25:00", 1), ("00:30:00", 2)}
-    df = spark.createDataFrame(all_rows, "batch int, key binary, value binary, topic string, partition int, offset bigint, "
-                                         "timestamp timestamp, timestampType int")
-    parsed = topic.parse_messages(df, carry=("batch", "timestamp")).where("parse_ok")
-    got_batch = {(r["window_start"].time().isoformat(), r["count"]) for r in sev.batched_watermark_counts(parsed, "batch").collect()}
-    assert got_batch == got_live
+        closed = sev.run_watermarked_counts(spark, "parquet", {}, str(landing / "*"), str(tmp_path / "out"))
+    # The watermark is 00:22 when the third batch arrives: 00:02 is too late, 00:21 is late but its window is open.
+    assert sorted((r["window_start"].time().isoformat(), r["count"]) for r in closed.collect()) == [
+        ("00:00:00", 2), ("00:05:00", 1), ("00:20:00", 2), ("00:30:00", 1)]
 
 
 def test_snapshots_skip_unfinished_and_retain(spark, tmp_path):

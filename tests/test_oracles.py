@@ -41,7 +41,6 @@ CASES = [
     ("sessionize_user_events", topic.sessionize_user_events, topic.SESSIONS_SQL),
     ("event_rate_anomalies", topic.event_rate_anomalies, topic.RATE_ANOMALIES_SQL),
     ("sliding_window_event_counts", topic.sliding_window_event_counts, topic.SLIDING_WINDOWS_SQL),
-    ("watermarked_window_counts", topic.watermarked_window_counts, topic.WATERMARK_SQL),
     ("key_skew_report", topic.key_skew_report, topic.KEY_SKEW_SQL),
 ]
 
