@@ -13,6 +13,7 @@ split by document id, so many copies of one text do not meet in one range.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import deque
@@ -92,38 +93,44 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
-        # Words of ASCII letters can skip the steps before the model if these do no more than lower their case
-        # and split a full stop or comma off the end.
-        capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+        # Words of Western letters, with or without a full stop or comma, can skip the steps before the model
+        # if these do no more than replace each letter and split the mark off.
+        self.letters, self.marks, self.plain = {}, {}, None
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.plain_words = bool(normalizer and splitter) and normalizer.normalize_str(capitals) == small and all(
-            [x for x, _ in splitter.pre_tokenize_str(small + end)] == [small, *end] for end in ("", ".", ","))
-
-    def _word(self, word: bytes) -> bytes:
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]).tobytes()
-
-    def _encode(self, pieces: list[bytes]) -> None:
-        other = []
-        for p in pieces:
-            if self.plain_words and p.isalpha():
-                self.recent[p] = self._word(p)
-            elif self.plain_words and p[-1] in b".," and p[:-1].isalpha():
-                self.recent[p] = self._word(p[:-1]) + self._word(p[-1:])
+        if normalizer and splitter:
+            prepared = lambda text: [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+            letters = "".join(c for c in map(chr, range(256)) if c.isalpha())
+            forms = ["".join(prepared(c)) for c in letters]
+            if all(prepared(letters + mark) == ["".join(forms), *mark] for mark in ("", ".", ",")):
+                self.letters = dict(zip(map(ord, letters), forms))
+                self.marks = {mark: self._word(mark) for mark in ("", ".", ",")}
+                self.plain = re.compile(f"([{letters}]+)([.,]?)").fullmatch
+
+    def _word(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes() if word else b""
+
+    def _piece(self, piece: bytes) -> bytes:
+        ids = self.recent.get(piece) or self.older.get(piece)
+        if not ids:
+            text = piece.decode()
+            found = self.plain and self.plain(text)
+            if not found:
+                ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            elif found[2]:
+                ids = (self.recent.get(piece[:-1]) or self._word(found[1].translate(self.letters))) + self.marks[found[2]]
             else:
-                other.append(p)
-        if other:
-            encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in other], add_special_tokens=False)
-            self.recent.update((p, array("I", e.ids).tobytes()) for p, e in zip(other, encoded))
+                ids = self._word(text.translate(self.letters))
+        self.recent[piece] = ids
+        return ids
 
     def ids(self, text: str | None) -> np.ndarray:
         pieces = (text or "").encode("utf-8", "replace").split()
         if len(self.recent) > REMEMBERED:
             self.older, self.recent = self.recent, {}
-        recent, older = self.recent, self.older
-        missing = [p for p in set(pieces) if p not in recent]
-        recent.update((p, older[p]) for p in missing if p in older)
-        self._encode([p for p in missing if p not in recent])
-        return np.frombuffer(b"".join(map(recent.__getitem__, pieces)), np.uint32)
+        found = list(map(self.recent.get, pieces))
+        for i in [i for i, x in enumerate(found) if x is None]:
+            found[i] = self._piece(pieces[i])
+        return np.frombuffer(b"".join(found), np.uint32)
 
 
 @lru_cache(maxsize=1)
