@@ -16,8 +16,13 @@ from strata.tables import materialize
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: texts that are null or hold no letter."""
+    """Drop documents whose language cannot be told: texts that are null or hold no letter.
+
+    Without labelled documents no language can be learned, and every text with a letter stays.
+    """
     model = language.train(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.with_language(docs, model, predicted="_found", score="_sure")
     return found.where(F.col("_found") != language.UNDETERMINED).select(*docs.columns)
 
