@@ -28,10 +28,15 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a key of their own, so different texts stay even if they share an id or have none.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_folder(spark, "one-of-each") + "/rows")
+    groups = simhash.near_duplicates(rows, "_row").select("_row", "component_id")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
