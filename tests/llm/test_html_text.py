@@ -35,6 +35,11 @@ def test_long_and_broken_pages():
     assert main_text('<article><p>Open <a href="x>rest</p>', None).startswith("Open")
 
 
+def test_self_closed_drawings_hide_nothing():
+    for drawing in ("<svg class='i'/>", "<svg/>", "<math />", '<svg viewBox="0 0 1 1"><path d="M0"/><title>no</title></svg>'):
+        assert main_text(f"<article><p>One{drawing}</p><p>Two</p></article>", None) == "One\n\nTwo"
+
+
 def test_given_pages(spark, data_dir):
     pages = spark.read.parquet(os.path.join(data_dir, "sf0.001", "pages.parquet"))
     rows = {r.page_id: r for r in extract_text(pages).collect()}
