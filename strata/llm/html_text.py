@@ -36,7 +36,7 @@ VOID = {"hr", "br", "img", "input", "meta", "link", "wbr", "source", "area", "ba
 #: Words in a class, id or role that mark a part of the page as not its article.
 NOISE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|comments?|replies|respond|disqus|menu|nav\w*|breadcrumbs?|"
-    r"sidebar|footer|masthead|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|login|popup|modal|pagination|pager|widget|search)"
+    r"(?<!no-)(?<!has-)(?<!with-)sidebar|footer|masthead|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|login|popup|modal|pagination|pager|(?<!elementor-)widget|search)"
     r"(?:$|[\s_\d-])", re.I)
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?:\s[^>]*)?/>|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|"
@@ -44,12 +44,28 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 
+#: Shorter blocks are not taken for running text.
+RUNNING = 40
+
+
+@dataclass
+class Part:
+    """An element that looks like noise or may be the article, with what lies inside it."""
+
+    around: int
+    noise: bool
+    main: bool = False
+    title: bool = False
+    size: int = 0  # characters of unlinked running text
+    own: int = 0  # those outside of any noise within
+    article: int = 0  # those of the largest article, and one
+
+
 @dataclass
 class Element:
     tag: str
     path: str
-    noise: bool
-    container: bool
+    part: int
 
 
 @dataclass
@@ -57,8 +73,9 @@ class Block:
     """A run of text between two block-level tags."""
 
     path: str
-    noise: bool
+    part: int
     heading: bool
+    noise: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -66,28 +83,65 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _element(tag: str, attributes: str, parent: Element) -> Element:
+def _element(tag: str, attributes: str, parent: Element, parts: list[Part]) -> Element:
     named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes.strip() else {}
-    noise = parent.noise or tag in NOISE_TAGS or "hidden" in named or named.get("aria-hidden") == "true" \
-        or bool(NOISE_WORDS.search(" ".join(named.get(k, "") for k in ("class", "id", "role")))) and tag not in ("html", "body", "article", "main") \
+    about = bool(NOISE_WORDS.search(" ".join(named.get(k, "") for k in ("class", "id", "role"))))
+    noise = tag in NOISE_TAGS or "hidden" in named or named.get("aria-hidden") == "true" \
+        or about and tag not in ("html", "body", "article", "main") \
         or tag == "header" and not re.search(r"/(article|main)\b", parent.path)
+    part = parent.part
+    if noise or tag == "main" or tag == "article" and not about:
+        part = len(parts)
+        parts.append(Part(parent.part, noise, main=tag == "main" and not noise, article=int(tag == "article" and not noise)))
     if tag not in CONTAINERS or parent.path.count("/") >= DEEPEST:
-        return Element(tag, parent.path, noise, False)
+        return Element(tag, parent.path, part)
     classes = sorted({re.sub(r"\d+", "#", c) for c in named.get("class", "").split()})
-    return Element(tag, f"{parent.path}/{'.'.join([tag, *classes])}", noise, True)
+    return Element(tag, f"{parent.path}/{'.'.join([tag, *classes])}", part)
+
+
+def _settle_noise(found: list[Block], parts: list[Part]) -> None:
+    """Tell which blocks are noise.
+
+    What looks like noise is none if it encloses the article: a main element, an article longer than
+    the text outside of noise, or most of the page's text with its title or with no text elsewhere.
+    """
+    for block in found:
+        size = sum(map(len, block.parts)) - block.linked
+        if size >= RUNNING:
+            parts[block.part].size += size
+            parts[block.part].own += size
+    for part in reversed(parts[1:]):
+        outer = parts[part.around]
+        if part.article:
+            part.article = max(part.article, part.size + 1)
+        outer.size += part.size
+        outer.own += 0 if part.noise else part.own
+        outer.main |= part.main
+        outer.title |= part.title
+        outer.article = max(outer.article, part.article)
+    outside = parts[0].own
+    for part in parts[1:]:
+        if parts[part.around].noise:
+            part.noise = True
+        elif part.noise and (part.main or part.article > outside or 2 * part.size > parts[0].size and (part.title or not outside)):
+            part.noise = False
+            outside += part.own
+    for block in found:
+        block.noise = parts[block.part].noise
 
 
 def blocks(page: str | None) -> list[Block]:
     """The page's text blocks in order, each with the path of its container."""
-    stack = [Element("", "", False, True)]
+    parts = [Part(0, False)]
+    stack = [Element("", "", 0)]
     found: list[Block] = []
-    current, links, at = Block("", False, False), 0, 0
+    current, links, at = Block("", 0, False), 0, 0
 
     def turn(heading: bool = False) -> None:
         nonlocal current
         if current.parts:
             found.append(current)
-        current = Block(stack[-1].path, stack[-1].noise, heading)
+        current = Block(stack[-1].path, stack[-1].part, heading)
 
     def add(text: str) -> None:
         if text and (current.parts or not text.isspace()):
@@ -107,7 +161,8 @@ def blocks(page: str | None) -> list[Block]:
             if stack[-1].tag == "p" or tag in UNENDED and stack[-1].tag == tag:
                 stack.pop()
             if tag not in VOID:
-                stack.append(_element(tag, token["attributes"], stack[-1]))
+                stack.append(_element(tag, token["attributes"], stack[-1], parts))
+            parts[stack[-1].part].title |= tag == "h1"
             links = 0
             turn(tag[0] == "h" and tag[1:].isdigit())
         elif tag in BLOCKS:
@@ -117,6 +172,7 @@ def blocks(page: str | None) -> list[Block]:
             turn()
     add(page[at:])
     turn()
+    _settle_noise(found, parts)
     return found
 
 
@@ -126,7 +182,7 @@ def best_container(found: list[Block]) -> str:
     for block in found:
         size = len(block.text())
         plain = size - 2 * block.linked
-        value = -size if block.noise else plain if block.heading or size >= 40 else min(plain, size // 4)
+        value = -size if block.noise else plain if block.heading or size >= RUNNING else min(plain, size // 4)
         path = block.path
         while path:
             scores[path] = scores.get(path, 0) + value

@@ -40,6 +40,29 @@ def test_self_closed_drawings_hide_nothing():
         assert main_text(f"<article><p>One{drawing}</p><p>Two</p></article>", None) == "One\n\nTwo"
 
 
+def test_article_inside_what_looks_like_noise():
+    story = "<h1>Title</h1><p>A sentence that is long enough to be taken for running text.</p>"
+    text = "Title\n\nA sentence that is long enough to be taken for running text."
+    rest = '<nav><a href="/">Home</a></nav>%s<div class="comments"><p>' + "A reader's comment is longer than the story. " * 9 + "</p></div>"
+    around = ['<form action="x">%s</form>', '<div class="elementor-widget-container">%s</div>', '<div class="has-sidebar">%s</div>',
+              '<div class="site-content no-sidebar">%s</div>', '<div class="search"><div class="widget">%s</div></div>']
+    for wrapper in around:
+        for element in ("article", "main", "div"):
+            inner = f"<{element}>{story}</{element}>"
+            assert main_text(f"<body>{wrapper % inner}</body>", None) == text, (wrapper, element)
+            if element != "div":
+                assert main_text(f"<body>{wrapper % (rest % inner)}</body>", None) == text, (wrapper, element)
+                assert main_text(f"<body>{rest % (wrapper % inner)}</body>", None) == text, (wrapper, element)
+
+
+def test_teasers_and_comments_stay_noise():
+    story = "<div class='post'><p>" + "The story of the page, told at length. " * 5 + "</p></div>"
+    teaser = "<aside><article><p>Another story, of which only the first sentence is here.</p></article></aside>"
+    comment = "<div id='comments'><article class='comment-body'><p>" + "A comment of many words. " * 40 + "</p></article></div>"
+    for page in (story + teaser + comment, f"<form>{story}{teaser}{comment}</form>"):
+        assert main_text(page, None) == ("The story of the page, told at length. " * 5).strip()
+
+
 def test_given_pages(spark, data_dir):
     pages = spark.read.parquet(os.path.join(data_dir, "sf0.001", "pages.parquet"))
     rows = {r.page_id: r for r in extract_text(pages).collect()}
