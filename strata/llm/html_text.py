@@ -85,7 +85,7 @@ class Block:
 
 def _element(tag: str, attributes: str, parent: Element, parts: list[Part]) -> Element:
     named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes.strip() else {}
-    about = bool(NOISE_WORDS.search(" ".join(named.get(k, "") for k in ("class", "id", "role"))))
+    about = bool(named) and bool(NOISE_WORDS.search(" ".join(named.get(k, "") for k in ("class", "id", "role"))))
     noise = tag in NOISE_TAGS or "hidden" in named or named.get("aria-hidden") == "true" \
         or about and tag not in ("html", "body", "article", "main") \
         or tag == "header" and not re.search(r"/(article|main)\b", parent.path)
