@@ -5,10 +5,11 @@ the class pairs of neighbouring words most likely, until the sweeps are done.  A
 probability is that of its class after the previous token's class, times that of the word
 within its class.
 
-What is clustered is bounded: the ``UNITS`` most frequent words, and for all other words their
-endings.  Word counts are not bounded.  The most frequent words' counts travel with the model;
-counts of all others are joined to the texts' words, so every word of the training texts counts.
-Half a count of each known rare word is set aside for words never seen.
+Every training word takes part.  The ``UNITS`` most frequent words are exchanged one by one, with
+the others standing in by their endings.  Then each of the others, in parallel, moves to the class
+that suits the classes of its own neighbours best.  Counts and classes of the most frequent words
+travel with the model; those of all others are joined to the texts' words.  Half a count of each
+known rare word is set aside for words never seen, whose class is that of their ending.
 
 A null text counts as empty; an empty text still has its end token.  Repeated rows are scored
 (and, if trained on, counted) each.
@@ -36,6 +37,8 @@ UNITS, ENDINGS, ENDING = 1200, 300, 3
 CLASSES, SWEEPS = 48, 8
 #: Words whose counts travel with the model.
 FREQUENT = 50_000
+#: Words whose neighbours are counted at once.
+STREAM = 500_000
 #: Tokens by which a class's successors lean on the overall class frequencies.
 SMOOTHING = 5.0
 
@@ -112,10 +115,11 @@ class Units:
 @dataclass
 class ClassModel:
     units: Units
-    classes: np.ndarray
+    classes: np.ndarray  # of units: where words start, and where unseen words stay
+    frequent: np.ndarray  # classes of the frequent words, by row
     transition: np.ndarray  # log10 P(class | previous class)
     within: np.ndarray  # log10 of the class's tokens
-    counts: DataFrame  # (word, n) of all training words
+    words: DataFrame  # (word, n, class) of all training words
     tokens: int
     distinct: int
 
@@ -172,48 +176,138 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
         pairs[r["unit"]] = np.frombuffer(r["row"])
     classes = exchange_classes(pairs)
     member = np.eye(CLASSES)[classes]
-    joint, size = member.T @ pairs @ member, member.T @ pairs.sum(0)
+    words = materialize(_settle_words(texts, units, classes, member.T @ pairs @ member), f"{folder}/words")
+    top = words.where(F.col("word") != END).orderBy(F.col("n").desc(), "word").limit(FREQUENT).toPandas()
+    frequent = np.zeros(len(units.counts), np.int64)
+    frequent[0] = classes[0]
+    frequent[[units.frequent[w.encode()] for w in top["word"]]] = top["class"]
+
+    joint = _class_pairs(texts, units, classes, frequent, words, folder)
+    size = joint.sum(0)
     share = (size + 1) / (size.sum() + CLASSES)
     transition = np.log10((joint + SMOOTHING * share) / (joint.sum(1, keepdims=True) + SMOOTHING))
-    return ClassModel(units, classes, transition, np.log10(np.maximum(size, 1)), counts, tokens or 0, distinct)
+    return ClassModel(units, classes, frequent, transition, np.log10(np.maximum(size, 1)), words, tokens or 0, distinct)
+
+
+def _streams(texts: pd.Series) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Distinct words, and the texts' words as places among them, in pieces of whole texts with an end before and after each."""
+    index, line = {b"": 0}, [0]
+    for text in texts:
+        line += [index.setdefault(w, len(index)) for w in words_in(text)]
+        line.append(0)
+        if len(line) > STREAM:
+            yield list(index), np.array(line)
+            index, line = {b"": 0}, [0]
+    yield list(index), np.array(line)
+
+
+def _settle_words(texts: DataFrame, units: Units, classes: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """(word, n, class) of all words; those that were not exchanged one by one choose by their neighbours' classes."""
+    shared = texts.sparkSession.sparkContext.broadcast((units, classes))
+    own = min(len(units.counts), UNITS)
+
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        units, classes = shared.value
+        for batch in batches:
+            for words, line in _streams(batch["text"]):
+                ids = units.rows_of(words)[1]
+                of, free = classes[ids], ids >= own
+                at = np.flatnonzero(free[line])
+                codes = np.concatenate([line[at] * 2 * CLASSES + of[line[at - 1]], (line[at] * 2 + 1) * CLASSES + of[line[at + 1]]])
+                found, n = np.unique(codes, return_counts=True)
+                names = np.array([w.decode("utf-8", "replace") for w in words], object)
+                yield pd.DataFrame({"word": names[found // (2 * CLASSES)], "code": found % (2 * CLASSES), "n": n})
+
+    # The gain of a word that is small beside its class, for each class.
+    into, out = np.log(joint + 0.5), np.log(joint.T + 0.5)
+    before, after = np.log(joint.sum(1) + 0.5), np.log(joint.sum(0) + 0.5)
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = np.zeros((len(batch), 2 * CLASSES))
+            counts[np.repeat(np.arange(len(batch)), batch["codes"].map(len)), np.concatenate(batch["codes"].tolist() or [[]]).astype(int)] = \
+                np.concatenate(batch["times"].tolist() or [[]])
+            n = counts[:, :CLASSES].sum(1)
+            gain = counts[:, :CLASSES] @ into + counts[:, CLASSES:] @ out - n[:, None] * (before + after)
+            yield pd.DataFrame({"word": batch["word"], "n": n.astype(np.int64), "class": gain.argmax(1)})
+
+    found = texts.mapInPandas(neighbours, "word string, code long, n long").groupBy("word", "code").agg(F.sum("n").alias("n"))
+    listed = found.groupBy("word").agg(F.collect_list(F.struct("code", "n")).alias("c")).select("word", F.col("c.code").alias("codes"), F.col("c.n").alias("times"))
+    first = [(w.decode(), int(units.counts[i]), int(classes[i])) for w, i in units.frequent.items() if i < own and units.counts[i]]
+    schema = "word string, n long, class long"
+    return listed.mapInPandas(choose, schema).union(texts.sparkSession.createDataFrame(first, schema))
+
+
+def _with_rare(rows: DataFrame, units: Units, words: DataFrame) -> DataFrame:
+    """``rows`` (columns _row and _text) with the column _rare: word, n and class of the text's known words that do not travel with the model."""
+    shared = rows.sparkSession.sparkContext.broadcast(units)
+
+    @F.pandas_udf("array<string>")
+    def rare(texts: pd.Series) -> pd.Series:
+        known = shared.value.frequent
+        return pd.Series([[w.decode("utf-8", "replace") for w in set(words_in(t)) if w not in known] for t in texts], dtype=object)
+
+    found = rows.select("_row", F.explode(rare("_text")).alias("word")).join(words, "word")
+    found = found.groupBy("_row").agg(F.collect_list(F.struct("word", "n", "class")).alias("_rare"))
+    return rows.join(found, "_row", "left").withColumns({f"_{c}": F.col(f"_rare.{c}") for c in ("word", "n", "class")}).drop("_rare")
+
+
+def _looked_up(text: str | None, names: list | None, n: list | None, of: list | None, units: Units, classes: np.ndarray,
+               frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row (-1 if not frequent), count and class of each word of a text and of its end."""
+    words = [*words_in(text), b""]
+    get = units.frequent.get
+    rows = np.array([get(w, -1) for w in words], np.int64)
+    counts, line = units.counts[rows], frequent[rows]
+    rare = {} if names is None else {w.encode(): x for w, *x in zip(names, n, of)}
+    for i in np.flatnonzero(rows < 0).tolist():
+        known = rare.get(words[i])
+        counts[i], line[i] = known or (0, classes[units.endings.get(words[i].decode("utf-8", "replace")[-ENDING:], units.size - 1)])
+    return rows, counts, line
+
+
+def _class_pairs(texts: DataFrame, units: Units, classes: np.ndarray, frequent: np.ndarray, words: DataFrame, folder: str) -> np.ndarray:
+    """How often each class follows each, over all words of the texts."""
+    shared = texts.sparkSession.sparkContext.broadcast((units, classes, frequent))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        end = shared.value[2][0]
+        for batch in batches:
+            pairs = np.zeros(CLASSES * CLASSES, np.int64)
+            for row in zip(batch["_text"], batch["_word"], batch["_n"], batch["_class"]):
+                line = _looked_up(*row, *shared.value)[2]
+                pairs += np.bincount(np.concatenate([[end], line[:-1]]) * CLASSES + line, minlength=len(pairs))
+            yield pd.DataFrame({"pair": np.arange(len(pairs)), "n": pairs})
+
+    rows = materialize(texts.select(F.col("text").alias("_text"), F.monotonically_increasing_id().alias("_row")), f"{folder}/texts")
+    found = _with_rare(rows, units, words).select("_text", "_word", "_n", "_class").mapInPandas(count, "pair long, n long")
+    joint = np.zeros(CLASSES * CLASSES)
+    for r in found.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        joint[r["pair"]] = r["n"]
+    return joint.reshape(CLASSES, CLASSES)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, folder: str, keep: list[str], text: str = "text") -> DataFrame:
     """``keep`` columns, n_tokens, n_known, train_tokens, base_score (unigrams) and score for every row of ``docs``."""
-    units, classes, transition, within = model.units, model.classes, model.transition, model.within
-    exact = np.arange(len(units.counts)) < UNITS
-    counts_only = np.log10(units.counts + 0.1)
-    emission = np.log10(np.maximum(np.where(exact, units.counts, units.counts - 0.5), 0.5))
-    shared = docs.sparkSession.sparkContext.broadcast((units, classes, transition, within, counts_only, emission))
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        units, classes, transition, within, counts_only, emission = shared.value
-        for batch in batches:
-            out = []
-            for t in batch["_text"]:
-                words = [*words_in(t), b""]
-                rows, ids = units.rows_of(words)
-                line, known = classes[ids], rows[rows >= 0]
-                score = transition[np.concatenate([classes[:1], line[:-1]]), line].sum() - within[line].sum() + emission[known].sum()
-                rest = Counter(words[i].decode("utf-8", "replace") for i in np.flatnonzero(rows < 0).tolist())
-                out.append((len(words), int((units.counts[known] > 0).sum()), counts_only[known].sum(), score, list(rest), list(rest.values())))
-            columns = ["n_tokens", "known", "base", "score", "words", "times"]
-            yield pd.concat([batch[["_row"]].reset_index(drop=True), pd.DataFrame(out, columns=columns)], axis=1)
+    unit = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
+    shared = docs.sparkSession.sparkContext.broadcast((model.units, model.classes, model.frequent))
+    transition, within = model.transition, model.within
+
+    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
+    def judge(texts: pd.Series, names: pd.Series, n: pd.Series, of: pd.Series) -> pd.DataFrame:
+        out = []
+        for row in zip(texts, names, n, of):
+            rows, counts, line = _looked_up(*row, *shared.value)
+            exact = (rows >= 0) & (rows < UNITS)
+            emission = np.log10(np.maximum(np.where(exact, counts, counts - 0.5), 0.5))
+            score = transition[np.concatenate([shared.value[2][:1], line[:-1]]), line].sum() - within[line].sum() + emission.sum()
+            out.append((len(line), int((counts > 0).sum()), np.log10(counts + 0.1).sum() - len(line) * unit, score))
+        return pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
 
     rows = materialize(docs.select(*keep, F.col(text).alias("_text"), F.monotonically_increasing_id().alias("_row")), f"{folder}/rows")
-    parts = materialize(rows.select("_row", "_text").mapInPandas(
-        look_up, "_row long, n_tokens long, known long, base double, score double, words array<string>, times array<long>"), f"{folder}/parts")
-    rare = parts.select("_row", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("times").alias("times"))))
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.join(model.counts, "word", "left").groupBy("_row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(n + 0.1)).alias("rare_base"),
-        F.sum(F.col("times") * F.log10(F.greatest(n - 0.5, F.lit(0.5)))).alias("rare_score"))
-    unit = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
-    whole = parts.drop("words", "times").join(rare, "_row", "left").fillna(0)
-    return rows.drop("_text").join(whole, "_row").select(
-        *keep, "n_tokens", (F.col("known") + F.col("rare_known")).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("rare_base") - F.col("n_tokens") * unit).alias("base_score"), (F.col("score") + F.col("rare_score")).alias("score"))
+    judged = _with_rare(rows, model.units, model.words).select(*keep, judge("_text", "_word", "_n", "_class").alias("_judged"))
+    return judged.select(*keep, "_judged.n_tokens", "_judged.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                         "_judged.base_score", "_judged.score")
 
 
 def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:

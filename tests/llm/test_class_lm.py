@@ -44,12 +44,25 @@ def test_probabilities_sum_to_one_with_room_for_new_words(spark, monkeypatch):
     probes = spark.createDataFrame([(i, w) for i, w in enumerate(["", *known])], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in score_texts(probes, model, folder + "-probes", ["doc_id"]).collect()}
     # A one-word text is the word, then the end; divide the end out to get the word after a start.
-    start = model.classes[0]
-    after = lambda w: model.transition[model.classes[model.units.rows_of([w.encode()])[1][0]], start] - model.within[start] + math.log10(2)
+    start = model.frequent[0]
+    of = {r["word"]: r["class"] for r in model.words.collect()}
+    after = lambda w: model.transition[of[w], start] - model.within[start] + math.log10(2)
     total = 10 ** scores[0] + sum(10 ** (scores[i + 1] - after(w)) for i, w in enumerate(known))
     assert 0.6 < total <= 1 + 1e-9
 
 
+def test_rare_words_choose_by_their_neighbours(spark, monkeypatch):
+    for name, value in (("UNITS", 7), ("ENDINGS", 1), ("FREQUENT", 8)):
+        monkeypatch.setattr(class_lm, name, value)
+    # Made-up words with one ending: half of them stand between a and b like p, half between c and d like q.
+    lines = [(i, " ".join(f"a x{i}{j}ing b a p b" if i % 2 else f"c x{i}{j}ing d c q d" for j in range(20))) for i in range(10)]
+    model = train(spark.createDataFrame(lines, "doc_id long, text string"), new_run_folder(spark, "test"))
+    words = {r["word"]: (r["n"], r["class"]) for r in model.words.collect()}
+    assert len(words) == 207 and words["a"][0] == 200 and words[""][0] == 10 and words["p"][1] != words["q"][1]
+    for i in range(10):
+        assert {words[f"x{i}{j}ing"] for j in range(20)} == {(1, words["p" if i % 2 else "q"][1])}
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((12, 12))
     for a in range(12):
