@@ -30,8 +30,8 @@ MARK = "▁"
 MARKED_WORD = re.compile(" *[^ ]+| +$")
 #: Words whose ids are shared with all tasks, and the longest of them in characters.
 TABLE_WORDS, TABLE_WORD_LENGTH = 200_000, 64
-#: Characters of other words that a task remembers.
-REMEMBERED = 8_000_000
+#: Characters of other words that a task remembers, and of texts that it segments together.
+REMEMBERED, TOGETHER = 6_000_000, 2_000_000
 
 
 def marked_words(text: str) -> list[str]:
@@ -67,21 +67,18 @@ class WordSegmenter:
         return [array("I", ids).tobytes() if word else self.lone_marker
                 for word, ids in zip(words, self.library.encode(words, num_threads=1))]
 
-    def ids(self, text: str | None) -> bytes:
-        """The ids of a whole text, without begin and end."""
-        words = marked_words(text or "")
-        found = list(map(self.table.get, words))
-        missing = [i for i, x in enumerate(found) if x is None]
-        if missing:
-            new = list({words[i] for i in missing} - self.seen.keys())
-            self.size += sum(map(len, new))
-            if self.size > REMEMBERED:
-                new = list({words[i] for i in missing})
-                self.seen, self.size = {}, sum(map(len, new))
-            self.seen.update(zip(new, self.segment(new)))
-            for i in missing:
-                found[i] = self.seen[words[i]]
-        return b"".join(found)
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of whole texts, without begin and end."""
+        texts = [marked_words(t or "") for t in texts]
+        found = [list(map(self.table.get, words)) for words in texts]
+        rare = {word for words, ids in zip(texts, found) if None in ids for word, x in zip(words, ids) if x is None}
+        new = [w for w in rare if w not in self.seen]
+        self.size += sum(map(len, new))
+        if self.size > REMEMBERED:
+            new = list(rare)
+            self.seen, self.size = {}, sum(map(len, new))
+        self.seen.update(zip(new, self.segment(new)))
+        return [b"".join([x or self.seen[w] for w, x in zip(words, ids)]) for words, ids in zip(texts, found)]
 
 
 def word_table(docs: DataFrame, model: bytes, text: str = "text", size: int = TABLE_WORDS) -> dict[str, bytes]:
@@ -122,7 +119,9 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text", column: st
         segmenter = WordSegmenter(*shared.value)
         begin, end = segmenter.library.bos_id(), segmenter.library.eos_id()
         for texts in batches:
-            ids = [np.concatenate(([begin], np.frombuffer(segmenter.ids(t), np.uint32), [end])).astype(np.int32) for t in texts]
+            together = texts.str.len().fillna(0).cumsum() // TOGETHER
+            packed = [x for _, part in texts.groupby(together, sort=False) for x in segmenter.ids(part.tolist())]
+            ids = [np.concatenate(([begin], np.frombuffer(x, np.int32), [end]), dtype=np.int32) for x in packed]
             yield pd.DataFrame({"ids": ids, "decoded": [segmenter.library.decode(x.tolist()) for x in ids]})
 
     return docs.withColumn(column, encode(F.col(text)))

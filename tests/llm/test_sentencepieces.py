@@ -44,7 +44,7 @@ def test_few_remembered_words(library, monkeypatch):
     monkeypatch.setattr(sentencepieces, "REMEMBERED", 20)
     segmenter = WordSegmenter(open(MODEL, "rb").read())
     for text in odd_texts():
-        assert np.frombuffer(segmenter.ids(text), np.uint32).tolist() == library.encode(text or "")
+        assert np.frombuffer(segmenter.ids([text])[0], np.uint32).tolist() == library.encode(text or "")
 
 
 def test_frequent_words_are_segmented_once(spark, library):
