@@ -15,4 +15,5 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     through a generator, so parsing happens once per row, in one projection where
     common subexpressions are shared.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    columns = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
+    return df.select(F.inline(F.array(F.struct(*columns))))

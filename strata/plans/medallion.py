@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.plans.landed_events import landed_lines
 from strata.operators.snapshots import SnapshotTable
@@ -66,7 +67,10 @@ def count_by_group(df: DataFrame, *keys: str) -> DataFrame:
 def bronze_events(lines: DataFrame, clock=None, required: tuple[str, ...] = ("important_field", "category")) -> DataFrame:
     """Every non-blank line with all fields of the schema inferred over the lines (new fields
     included), the corrupt-record text, lineage columns and the ingest time."""
-    parsed = parse_json_lines(lines, infer_json_schema(lines), keep=["file_path", "line_no"])
+    schema = infer_json_schema(lines)
+    # The grouping key keeps its text, also where lines give numbers.
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "category" else f.dataType) for f in schema.fields])
+    parsed = parse_json_lines(lines, schema, keep=["file_path", "line_no"], reserved=("dt", "ingested_at"))
     for c in required:
         if c not in parsed.columns:
             parsed = parsed.withColumn(c, F.lit(None).cast("string"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.frames import evaluate_once
 from strata.functions.hashing import unit_hash
+from strata.functions.jsontext import holds_one_value
 from strata.functions.timefmt import hour_start, utc_day
 from strata.session import new_run_folder, use_utc
 from strata.sources.inputs import read_input
@@ -47,14 +48,15 @@ def parse_message_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def with_quarantine_reason(msgs: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing check of a record, null when it passes them all."""
     text = F.col("value").cast("string")
-    checked = evaluate_once(msgs.select("*", F.is_valid_utf8(text).alias("_utf8"), payload_struct(text).alias("_p")))
+    checked = evaluate_once(msgs.select("*", F.is_valid_utf8(text).alias("_utf8"), holds_one_value(text).alias("_whole"),
+                                        payload_struct(text).alias("_p")))
     p = F.col("_p")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("_utf8"), F.lit("invalid_utf8"))
-              .when(p.isNull() | p[CORRUPT].isNotNull(), F.lit("invalid_json"))
+              .when(~F.col("_whole") | p.isNull() | p[CORRUPT].isNotNull(), F.lit("invalid_json"))
               .when(p["event_id"].isNull(), F.lit("missing_event_id"))
-              .when(p["event_time"].isNull(), F.lit("missing_event_time")))
-    return evaluate_once(checked.withColumn("reason", reason).drop("_utf8", "_p"))
+              .when(p["event_time"].isNull() | F.is_variant_null(p["event_time"]), F.lit("missing_event_time")))
+    return evaluate_once(checked.withColumn("reason", reason).drop("_utf8", "_whole", "_p"))
 
 
 def split_quarantine(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -355,19 +357,26 @@ def event_rate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return rate_anomalies(parsed_events(messages(spark, folder), require=("event_time",)))
 
 
-def payload_schema_report(msgs: DataFrame) -> tuple[DataFrame, str]:
-    """Per top-level payload field: the type Spark's JSON reader infers over all payloads and how many
-    payloads hold it; plus the inferred schema as JSON, to store for a stream restart."""
+def whole_objects(msgs: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns and the text (``line``) of records whose value is valid UTF-8 holding one complete JSON object."""
     text = F.col("value").cast("string")
-    objects = msgs.where(F.col("value").isNotNull() & F.is_valid_utf8(text)).select(text.alias("line"))
+    lines = msgs.where(F.col("value").isNotNull()).select(*keep, text.alias("line"))
     probe = payload_struct(F.col("line"))
-    objects = objects.where(probe.isNotNull() & probe[CORRUPT].isNull())
+    return lines.where(F.is_valid_utf8("line") & holds_one_value(F.col("line")) & probe.isNotNull() & probe[CORRUPT].isNull())
+
+
+def payload_schema_report(msgs: DataFrame) -> tuple[DataFrame, str]:
+    """Per top-level payload field: the type Spark's JSON reader infers over all payloads and how many
+    payloads hold it; plus the inferred schema as JSON, to store for a stream restart.
+
+    A field whose values are all empty objects has no type to infer and is an empty struct.
+    """
+    objects = whole_objects(msgs)
     schema = infer_json_schema(objects)
-    present = objects.select(F.explode(F.json_object_keys("line")).alias("field")).groupBy("field").agg(
+    present = objects.select(F.explode(F.array_distinct(F.json_object_keys("line"))).alias("field")).groupBy("field").agg(
         F.count(F.lit(1)).alias("present"))
-    spark = msgs.sparkSession
-    types = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in schema.fields], "field string, data_type string")
-    return types.join(present, "field", "left").select("field", "data_type", F.coalesce("present", F.lit(0)).alias("present")), schema.json()
+    types = msgs.sparkSession.createDataFrame([(f.name, f.dataType.simpleString()) for f in schema.fields], "field string, data_type string")
+    return present.join(types, "field", "left").select("field", F.coalesce("data_type", F.lit("struct<>")).alias("data_type"), "present"), schema.json()
 
 
 def infer_payload_schema(spark: SparkSession, folder: str) -> DataFrame:

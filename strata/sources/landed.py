@@ -30,6 +30,27 @@ def non_blank(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.where(~is_blank(F.col(line)))
 
 
+def distinct_names(kind: T.DataType, taken: set[str] = frozenset()) -> T.DataType:
+    """``kind`` with field names that differ by more than case, as tables need.
+
+    A later field of a struct whose name is in use, or one of ``taken``, gets a number at its end.
+    """
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(distinct_names(kind.elementType), kind.containsNull)
+    if not isinstance(kind, T.StructType):
+        return kind
+    used, fields = {t.lower() for t in taken}, []
+    for f in kind.fields:
+        stem = f.name or "_"
+        name, n = stem, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{stem}_{n}"
+        used.add(name.lower())
+        fields.append(T.StructField(name, distinct_names(f.dataType), f.nullable))
+    return T.StructType(fields)
+
+
 def infer_json_schema(lines: DataFrame, line: str = "line") -> T.StructType:
     """Schema Spark's JSON reader infers over all complete lines (columns sorted by name).
 
@@ -38,24 +59,34 @@ def infer_json_schema(lines: DataFrame, line: str = "line") -> T.StructType:
     """
     spark = lines.sparkSession
     target = new_run_folder(spark, "json-schema") + "/lines"
-    non_blank(lines, line).where(holds_one_value(F.col(line))).select(line).write.option("lineSep", "\n").text(target)
-    inferred = spark.read.option("lineSep", "\n").json(target).schema
+    non_blank(lines, line).where(holds_one_value(F.col(line))).select(line).write.option("lineSep", "\n").option("compression", "snappy").text(target)
+    case_sensitive = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")  # two spellings of a name are two fields
+    try:
+        inferred = spark.read.option("lineSep", "\n").json(target).schema
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", case_sensitive)
     return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
 
 
-def parse_json_lines(lines: DataFrame, schema: T.StructType, line: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_json_lines(lines: DataFrame, schema: T.StructType, line: str = "line", keep: list[str] | None = None,
+                     reserved: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-blank line: ``keep`` columns, the schema's fields and ``_corrupt_record``.
 
     A line that is not one JSON object has null fields and its text in ``_corrupt_record``.
+    Fields named like one of the ``keep`` or ``reserved`` columns, or like another field but for
+    case, get a number at the end of their name.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line]
     parse_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(F.col(line), parse_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    columns = distinct_names(schema, {*keep, *reserved, CORRUPT}).fields
+    by_place = T.StructType([T.StructField(f"_{i}", f.dataType) for i, f in enumerate(columns)] + [T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(F.col(line), parse_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).cast(by_place)
     whole = F.when(~holds_one_value(F.col(line)), F.col(line))
     rows = non_blank(lines, line).select(*keep, parsed.alias("_j"), whole.alias("_more"))
     text = F.coalesce(f"_j.{CORRUPT}", "_more")
     corrupt = text.isNotNull()
-    fields = [F.when(~corrupt, F.col(f"_j.`{f.name}`")).alias(f.name) for f in schema.fields]
+    fields = [F.when(~corrupt, F.col(f"_j._{i}")).alias(f.name) for i, f in enumerate(columns)]
     return evaluate_once(rows.select(*keep, *fields, text.alias(CORRUPT)))
 
 
