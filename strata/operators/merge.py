@@ -5,6 +5,9 @@ ordering tuple.  It is a ``max_by`` aggregate, so Spark combines rows on the map
 side before the shuffle and a hot key reaches the reducer as one partial row per
 map task instead of all its rows.
 
+``ChangeTable`` appends each batch as it comes and takes the latest row of every key when it is
+read, so a merge costs as much as its batch; ``compact`` folds the batches from time to time.
+
 ``MergeTable`` stores a keyed table as numbered versions (see ``SnapshotTable``);
 ``merge`` unions the stored state with a batch, keeps the latest row per key and
 commits a new version.  Because the winner depends only on the ordering columns,
@@ -17,7 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from strata.operators.batches import BatchTable
 from strata.operators.snapshots import SnapshotTable
 
 
@@ -62,3 +67,43 @@ class MergeTable:
         nxt = f"{(int(v) + 1) if v else 1:06d}"
         self.versions.write(merged.select(*combined.columns), nxt)
         return self.versions.read(nxt)
+
+
+class ChangeTable:
+    """A keyed table that outlives its jobs: appended batches, of which readers take each key's latest row.
+
+    Merging a batch again, or batches in another order, changes nothing that readers see.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], order: list[str], fmt: str = "parquet"):
+        self.spark, self.keys, self.order = spark, keys, order
+        self.schema = StructType.fromDDL(schema)
+        self.batches = BatchTable(spark, path, fmt)
+
+    def merge(self, batch: DataFrame) -> int:
+        """Append a batch of new rows; returns its number."""
+        return self.batches.append(batch.select(*self.schema.names))
+
+    def last_batch(self) -> int:
+        return max(self.batches.commits(), default=0)
+
+    def rows(self, after: int = 0) -> DataFrame:
+        """All stored rows, earlier versions included; or only those that came after a batch."""
+        commits = self.batches.commits()
+        gone = {s for sup in commits.values() for s in sup}
+        # A compacted batch brings nothing new.
+        chosen = [b for b in sorted(commits) if b not in gone] if not after else [b for b, sup in sorted(commits.items()) if b > after and not sup]
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).format(self.batches.format).load([self.batches.folder(b) for b in chosen])
+
+    def latest(self, rows: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, among all rows or some of them."""
+        columns = [c for c in self.schema.names if c not in self.keys]
+        return latest_per_key(self.rows() if rows is None else rows, self.keys, self.order, columns).select(*self.schema.names)
+
+    def compact(self) -> None:
+        """Fold all batches into one that holds the latest rows only; the folded ones are no longer read."""
+        live = self.batches.live_batches()
+        if len(live) > 1:
+            self.batches.append(self.latest(), supersedes=live)

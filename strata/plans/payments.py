@@ -23,20 +23,24 @@ def api_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "api_pages")
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per record of the ``data`` array of successful responses; a record refetched in
-    several responses of the same endpoint is kept once, from the latest fetch."""
+RECORD_COLUMNS = ["endpoint", "id", "account_id", "amount", "currency", "status", "created_at", "query", "page"]
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """Every record of the ``data`` array of successful responses, refetched ones as often as they came."""
     ok = pages.where((F.col("status") == 200) & F.col("body").isNotNull())
     recs = ok.select("endpoint", "query", "page", "fetched_at", "request_id",
                      F.explode(F.from_json("body", PAGE_SCHEMA)["data"]).alias("r"))
-    flat = recs.select(
+    return recs.select(
         "endpoint", F.col("r.id").alias("id"), F.col("r.account_id").alias("account_id"),
         F.col("r.amount").try_cast("decimal(12,2)").alias("amount"), F.col("r.currency").alias("currency"),
         F.col("r.status").alias("status"), iso_instant(F.col("r.created_at")).alias("created_at"),
         "query", "page", "fetched_at", "request_id")
-    kept = latest_per_key(flat, ["endpoint", "id"], ["fetched_at", "request_id"],
-                          ["account_id", "amount", "currency", "status", "created_at", "query", "page"])
-    return kept.select("endpoint", "id", "account_id", "amount", "currency", "status", "created_at", "query", "page")
+
+
+def flatten_pages(pages: DataFrame) -> DataFrame:
+    """One row per record; one refetched in several responses of an endpoint is kept once, from the latest fetch."""
+    return latest_per_key(page_records(pages), ["endpoint", "id"], ["fetched_at", "request_id"], RECORD_COLUMNS[2:]).select(*RECORD_COLUMNS)
 
 
 def flatten_api_pages(spark: SparkSession, folder: str) -> DataFrame:
