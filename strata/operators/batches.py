@@ -83,7 +83,12 @@ class BatchTable:
         n = max(1, math.ceil(total / target_bytes))
         df = self.read()
         bid = self.append(df.coalesce(n) if n < df.rdd.getNumPartitions() else df.repartition(n), supersedes=live)
-        for b in live:
-            if b in self._written:
-                self.fs.delete(self.folder(b))
+        self.remove_superseded()
         return bid
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the folders of superseded batches that this object wrote; returns those of earlier runs, which stay."""
+        gone = {s for sup in self.commits().values() for s in sup}
+        for b in gone & self._written:
+            self.fs.delete(self.folder(b))
+        return [self.folder(b) for b in sorted(gone) if self.fs.exists(self.folder(b))]

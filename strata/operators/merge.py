@@ -18,7 +18,7 @@ cannot bring them back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,6 +102,25 @@ class ChangeTable:
         columns = [c for c in self.schema.names if c not in self.keys]
         return latest_per_key(self.rows() if rows is None else rows, self.keys, self.order, columns).select(*self.schema.names)
 
+    def after_each_batch(self) -> DataFrame:
+        """The whole table as it stood after every live batch, whose number is in ``batch``.
+
+        One row per key and batch is compared, not the table once per batch.
+        """
+        live = self.batches.live_batches()
+        if not live:
+            return self.spark.createDataFrame([], self.schema).withColumn("batch", F.lit(0))
+        rows = self.spark.read.schema(self.schema).format(self.batches.format) \
+            .option("basePath", f"{self.batches.path}/data").load([self.batches.folder(b) for b in live])
+        rest = [c for c in self.schema.names if c not in self.keys and c not in self.order]
+        best = rows.groupBy(*self.keys, F.col("batch").cast("int").alias("batch")).agg(F.max(F.struct(*self.order, *rest)).alias("_row"))
+        in_order = Window.partitionBy(*self.keys).orderBy("batch")
+        until = F.coalesce(F.lead("batch").over(in_order), F.lit(live[-1] + 1)) - 1
+        kept = best.select(*self.keys, "batch", F.max("_row").over(in_order).alias("_row"), until.alias("_until"))
+        shown = F.filter(F.array(*map(F.lit, live)), lambda b: b.between(F.col("batch"), F.col("_until")))
+        return kept.select(*self.keys, "_row", F.explode(shown).alias("batch")).select(
+            "batch", *[F.col(c if c in self.keys else f"_row.{c}") for c in self.schema.names])
+
     def compact(self) -> None:
         """Fold all batches into one that holds the latest rows only; the folded ones are no longer read."""
         live = self.batches.live_batches()

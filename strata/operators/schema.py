@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,8 +11,8 @@ _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def widen(a: T.DataType, b: T.DataType) -> T.DataType:
-    """Common type of two column types: integers widen to bigint, mixed numbers to double,
-    a number or anything else meeting a string to string."""
+    """Common type of two column types: integers widen to bigint, mixed numbers to double, structs
+    field by field and arrays by their elements, and whatever else differs to string."""
     if a == b:
         return a
     if isinstance(a, T.NullType):
@@ -23,12 +23,35 @@ def widen(a: T.DataType, b: T.DataType) -> T.DataType:
         return T.LongType()
     if isinstance(a, _NUMERIC) and isinstance(b, _NUMERIC):
         return T.DoubleType()
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(widen(a.elementType, b.elementType))
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        have, more = ({f.name: f.dataType for f in x.fields} for x in (a, b))
+        return T.StructType([T.StructField(n, widen(have.get(n, T.NullType()), more.get(n, T.NullType()))) for n in sorted({*have, *more})])
     return T.StringType()
 
 
+def conform(value: Column, have: T.DataType, want: T.DataType) -> Column:
+    """``value`` as the wider type ``want``: absent fields become null, text in place of a structure is its JSON."""
+    if have == want:
+        return value
+    if isinstance(have, T.NullType):
+        return F.lit(None).cast(want)
+    if isinstance(have, T.StructType) and isinstance(want, T.StructType):
+        fields = {f.name: f.dataType for f in have.fields}
+        inner = [(conform(value.getField(f.name), fields[f.name], f.dataType) if f.name in fields else F.lit(None).cast(f.dataType)).alias(f.name)
+                 for f in want.fields]
+        return F.when(value.isNotNull(), F.struct(*inner))
+    if isinstance(have, T.ArrayType) and isinstance(want, T.ArrayType):
+        return F.transform(value, lambda x: conform(x, have.elementType, want.elementType))
+    if isinstance(have, (T.StructType, T.ArrayType, T.MapType)) and isinstance(want, T.StringType):
+        return F.to_json(value)
+    return value.cast(want)
+
+
 def evolve_schema(*dfs: DataFrame) -> DataFrame:
     """Combine loads by column name: a column missing from a load is null there, and a
-    column whose type differs is widened (integer to double, number to string)."""
+    column whose type differs is widened (see ``widen``)."""
     if not dfs:
         raise ValueError("no loads to combine")
     target: dict[str, T.DataType] = {}
@@ -38,7 +61,7 @@ def evolve_schema(*dfs: DataFrame) -> DataFrame:
     out = None
     for df in dfs:
         have = {f.name: f.dataType for f in df.schema.fields}
-        cols = [(F.col(f"`{n}`") if have.get(n) == t else F.col(f"`{n}`").cast(t)).alias(n)
+        cols = [conform(F.col(f"`{n}`"), have[n], t).alias(n)
                 if n in have else F.lit(None).cast(t).alias(n) for n, t in target.items()]
         part = df.select(*cols)
         out = part if out is None else out.unionByName(part)

@@ -14,7 +14,7 @@ from strata.operators.merge import MergeTable, latest_per_key
 from strata.operators.snapshots import SnapshotTable
 from strata.session import new_run_folder, use_utc
 from strata.sources.inputs import read_input
-from strata.tables import FileSystem, Table, scan_table, write_append
+from strata.tables import FileSystem, Table, scan_table, write_append, write_overwrite
 
 ATTRIBUTES = ["name", "email", "country", "segment", "credit_limit"]
 CHANGE_COLUMNS = ["change_id", "account_id", "op", *ATTRIBUTES, "updated_at"]
@@ -170,17 +170,22 @@ def extract_since(changes: DataFrame, last_change_id: int) -> tuple[DataFrame, i
     return changes.where(F.col("change_id") > F.lit(last_change_id)), mark
 
 
-def incremental_account_extract(spark: SparkSession, folder: str, last_change_id: int = 0) -> DataFrame:
-    """Append changes newer than the stored high-water mark to bronze; advance the mark after the append."""
+def incremental_account_extract(spark: SparkSession, folder: str, last_change_id: int | None = None, target: str | None = None) -> DataFrame:
+    """Append changes newer than the high-water mark to bronze and advance the mark after the append; the new rows.
+
+    The mark is the one that an earlier run left in ``target``, unless ``last_change_id`` is given; 0 for a first run.
+    """
     use_utc(spark)
-    root = new_run_folder(spark, "account_extract")
-    bronze = Table(root).child("accounts_bronze")
+    root = target or new_run_folder(spark, "account_extract")
     fs = FileSystem(spark, root)
+    if last_change_id is None:
+        last_change_id = int(fs.read_text(f"{root}/_high_water_mark") or 0)
     new_rows, mark = extract_since(account_changes(spark, folder).select(*CHANGE_COLUMNS), last_change_id)
-    batch = new_rows.withColumn("new_mark", F.lit(mark).cast("bigint"))
-    write_append(batch, bronze)
+    # One folder per mark: a run that stopped before it stored its mark writes the same folder again.
+    batch = Table(root).child(f"accounts_bronze/after={last_change_id}")
+    write_overwrite(new_rows.withColumn("new_mark", F.lit(mark).cast("bigint")), batch)
     fs.write_text(f"{root}/_high_water_mark", str(mark))
-    return scan_table(spark, bronze)
+    return scan_table(spark, batch)
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,

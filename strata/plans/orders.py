@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.merge import MergeTable, latest_per_key
+from strata.operators.merge import ChangeTable, MergeTable, latest_per_key
 from strata.operators.topk import top_k_per_group
 from strata.operators.schema import create_typed_table, enforce_schema
 from strata.functions.timefmt import ISO_DATE_PATTERN, week_start
 from strata.session import new_run_folder, use_utc
 from strata.sources.csvlines import files_missing_columns, parse_csv_lines
 from strata.sources.inputs import read_input
+from strata.sources.landed import partition_date
 from strata.tables import Table, overwrite_partitions, scan_table, write_append, write_overwrite
 
 # Header columns of an order file; 'channel' exists only in newer files.
@@ -106,6 +107,10 @@ def order_line_versions(lines: DataFrame) -> DataFrame:
         "order_id", "product_id", "customer_id", "quantity", "order_date", price.alias("unit_price"), "source_file", "line_no")
 
 
+ORDER_LINE_SCHEMA = ("order_id string, product_id string, customer_id string, quantity int, order_date date, unit_price double, "
+                     "source_file string, line_no int")
+# Date folder of a landed order file.
+LANDING_DATE = r"/(\d{4}-\d{2}-\d{2})/"
 CURRENT_LINE_COLUMNS = ["order_id", "product_id", "customer_id", "quantity", "order_date", "unit_price", "source_file"]
 
 
@@ -125,6 +130,26 @@ def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return state.select(*CURRENT_LINE_COLUMNS)
 
 
+def merge_by_landing_date(lines: DataFrame, table: ChangeTable) -> dict[int, object]:
+    """Merge landed order files into ``table``, all files of a landing date as one batch; the date of each batch."""
+    dated = lines.select("file_path", partition_date(F.col("file_path"), LANDING_DATE).alias("landing_date")).where("landing_date is not null")
+    dates = [r[0] for r in dated.select("landing_date").distinct().orderBy("landing_date").collect()]
+    versions = order_line_versions(lines).withColumn("landing_date", partition_date(F.col("source_file"), LANDING_DATE))
+    parsed = new_run_folder(lines.sparkSession, "order_line_versions")
+    versions.hint("rebalance", "landing_date").write.partitionBy("landing_date").parquet(parsed)
+    typed = lines.sparkSession.read.schema(f"{ORDER_LINE_SCHEMA}, landing_date date").parquet(parsed)
+    return {table.merge(typed.where(F.col("landing_date") == day)): day for day in dates}
+
+
+def order_lines_daily_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the order feed one landing date at a time; the current order lines after every date."""
+    use_utc(spark)
+    table = ChangeTable(spark, target or new_run_folder(spark, "order_lines_by_date"), ORDER_LINE_SCHEMA, ["order_id", "product_id"], ["source_file", "line_no"])
+    dates = merge_by_landing_date(order_feed(spark, folder), table)
+    names = spark.createDataFrame(list(dates.items()), "batch int, landing_date date")
+    return table.after_each_batch().join(F.broadcast(names), "batch").select("landing_date", *CURRENT_LINE_COLUMNS)
+
+
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return current_order_lines(order_feed(spark, folder))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from strata.operators.merge import ChangeTable
 from strata.operators.snapshots import PREFIX, SnapshotTable
 from strata.plans.accounts import CHANGE_COLUMNS, CURRENT_COLUMNS, clean_accounts
-from strata.plans.orders import CURRENT_LINE_COLUMNS, line_revenue, order_line_versions
+from strata.plans.orders import CURRENT_LINE_COLUMNS, ORDER_LINE_SCHEMA, line_revenue, order_line_versions
 from strata.plans.payments import PAYMENTS_ENDPOINT, RECORD_COLUMNS, REFUNDS_ENDPOINT, page_records
 from strata.streaming.runner import drain
 
@@ -30,8 +30,6 @@ ACCOUNT_CHANGES = ("change_id bigint, account_id string, op string, name string,
                    "credit_limit double, updated_at timestamp")
 FILE_LINES = "file_path string, line_no int, line string"
 RESPONSES = "request_id bigint, endpoint string, query string, page int, fetched_at timestamp, status int, body string"
-ORDER_LINES = ("order_id string, product_id string, customer_id string, quantity int, order_date date, unit_price double, "
-               "source_file string, line_no int")
 PAYMENTS = ("endpoint string, id string, account_id string, amount decimal(12,2), currency string, status string, "
             "created_at timestamp, query string, page int, fetched_at timestamp, request_id bigint")
 GOLD = "day date, country string, orders bigint, revenue double, paid decimal(22,2), empty boolean"
@@ -43,7 +41,7 @@ class SalesLakehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.accounts = ChangeTable(spark, f"{path}/silver/accounts", ACCOUNT_CHANGES, ["account_id"], ["updated_at", "change_id"])
-        self.lines = ChangeTable(spark, f"{path}/silver/order_lines", ORDER_LINES, ["order_id", "product_id"], ["source_file", "line_no"])
+        self.lines = ChangeTable(spark, f"{path}/silver/order_lines", ORDER_LINE_SCHEMA, ["order_id", "product_id"], ["source_file", "line_no"])
         self.payments = ChangeTable(spark, f"{path}/silver/payments", PAYMENTS, ["endpoint", "id"], ["fetched_at", "request_id"])
         self.gold = SnapshotTable(spark, f"{path}/gold/sales")
 

@@ -12,15 +12,17 @@ stopped without losing or double counting a record.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.snapshots import SnapshotTable
 from strata.sources.messages import read_topic_stream
-from strata.streaming.runner import BatchMetrics, complete_snapshot_sink, run_in_order, run_together, start_with_partitions, trigger_options
+from strata.streaming.runner import BatchMetrics, complete_snapshot_sink, run_beside, run_in_order, run_together, start_with_partitions, trigger_options
 
 BRONZE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -74,20 +76,10 @@ def observed(df: DataFrame, layer: str, observe: bool) -> DataFrame:
                       F.count_if(F.col("value").isNull()).alias("null_values"))
 
 
-def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[str, str], layers: StreamLayers,
-                         topic: str = "ops-events", source_path: str | None = None, duration: str = "5 minutes",
-                         clock: str | None = "timestamp", mode: str = "available_now",
-                         state_partitions: int | None = None, observe: bool = False, timeout: float | None = None) -> list[tuple]:
-    """Run the three layers; with ``available_now`` they drain in order bronze, silver, gold.
-
-    With any other mode they run at the same time until one ends, or for ``timeout`` seconds.
-
-    ``clock`` names the column gold windows by (the record timestamp by default);
-    ``None`` uses the wall-clock time at which each batch is processed.
-    ``state_partitions`` sets the partition count of gold's window state on its first start.
-    With ``observe``, bronze and silver count rows and null values per micro-batch while
-    they write; the counts are returned as (layer, batch id, rows, null values).
-    """
+def layer_starters(spark: SparkSession, source: str, source_options: dict[str, str], layers: StreamLayers, topic: str,
+                   source_path: str | None, duration: str, clock: str | None, mode: str, state_partitions: int | None,
+                   observe: bool) -> tuple[dict[str, StreamingQuery], list[Callable[[], StreamingQuery]]]:
+    """Functions that start bronze, silver and gold; the dict names the queries of the first two once started."""
     started = {}
     trig = trigger_options(mode)
     for p in (layers.bronze, layers.silver):
@@ -116,8 +108,26 @@ def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[
             counts.writeStream.outputMode("complete").foreachBatch(sink)
             .option("checkpointLocation", layers.checkpoint("gold")).trigger(**trig).start()))
 
+    return started, [start_bronze, start_silver, start_gold]
+
+
+def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[str, str], layers: StreamLayers,
+                         topic: str = "ops-events", source_path: str | None = None, duration: str = "5 minutes",
+                         clock: str | None = "timestamp", mode: str = "available_now",
+                         state_partitions: int | None = None, observe: bool = False, timeout: float | None = None) -> list[tuple]:
+    """Run the three layers; with ``available_now`` they drain in order bronze, silver, gold.
+
+    With any other mode they run at the same time until one ends, or for ``timeout`` seconds.
+
+    ``clock`` names the column gold windows by (the record timestamp by default);
+    ``None`` uses the wall-clock time at which each batch is processed.
+    ``state_partitions`` sets the partition count of gold's window state on its first start.
+    With ``observe``, bronze and silver count rows and null values per micro-batch while
+    they write; the counts are returned as (layer, batch id, rows, null values).
+    """
+    started, starters = layer_starters(spark, source, source_options, layers, topic, source_path, duration, clock, mode, state_partitions, observe)
+
     def run():
-        starters = [start_bronze, start_silver, start_gold]
         if mode == "available_now":
             run_in_order(starters)
         else:
@@ -136,6 +146,20 @@ def run_stream_medallion(spark: SparkSession, source: str, source_options: dict[
         spark.streams.removeListener(metrics)
 
 
+def run_live_medallion(spark: SparkSession, source: str, source_options: dict[str, str], layers: StreamLayers,
+                       meanwhile: list[Callable[[], object]], topic: str = "ops-events", source_path: str | None = None,
+                       duration: str = "5 minutes", clock: str | None = "timestamp", every: str = "1 second",
+                       state_partitions: int | None = None) -> list:
+    """Run the three layers side by side while the jobs of ``meanwhile`` run one after another; returns their results.
+
+    The layers stop once the jobs are done and every record that has arrived by then has passed all
+    three.  If a layer or a job fails, the layers stop and the failure is raised; other streams of
+    the session are left alone.
+    """
+    starters = layer_starters(spark, source, source_options, layers, topic, source_path, duration, clock, f"every {every}", state_partitions, False)[1]
+    return run_beside(starters, meanwhile)
+
+
 def read_gold(spark: SparkSession, layers: StreamLayers) -> DataFrame:
     snaps = SnapshotTable(spark, layers.gold)
     if snaps.latest_at_or_before(None) is None:
