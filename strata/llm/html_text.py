@@ -6,7 +6,9 @@ best container, as tags and classes with digits generalised.  Votes are summed p
 every page is read again from the container with its host's winning path; a page without it
 uses its own best container.
 
-A null page counts as empty and has an empty text; a null address is a host of its own.
+A null page counts as empty and has an empty text; a null address is a host of its own.  Repeated
+rows vote and are read each; of paths with equally many votes the last in alphabetical order wins.
+An empty table gives an empty result, and columns other than key, address and page are not kept.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from strata.sources.inputs import read_input
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|title|textarea|template|noscript|iframe|svg|select|object|math|canvas"
+HIDDEN = "script|style|title|textarea|template|noscript|iframe|svg|select|object|annotation|annotation-xml|canvas"
 NOISE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset"}
 CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 BLOCKS = CONTAINERS | NOISE_TAGS | {
@@ -38,12 +40,15 @@ NOISE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|comments?|replies|respond|disqus|menu|nav\w*|breadcrumbs?|"
     r"(?<!no-)(?<!has-)(?<!with-)sidebar|footer|masthead|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|login|popup|modal|pagination|pager|(?<!elementor-)widget|search)"
     r"(?:$|[\s_\d-])", re.I)
+_QUOTED = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?:\s[^>]*)?/>|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|"
+    rf"<!--.*?(?:-->|\Z)|<svg(?:\s{_QUOTED}*?)?/>|<(?P<hidden>{HIDDEN})(?=[\s/>])(?:{_QUOTED}*+|[^>]*)>.*?(?:</(?P=hidden)\s*>|\Z)|"
     r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 
+#: Shares into which each host's pages are dealt.
+SHARES = 64
 #: Shorter blocks are not taken for running text.
 RUNNING = 40
 
@@ -177,8 +182,13 @@ def blocks(page: str | None) -> list[Block]:
 
 
 def best_container(found: list[Block]) -> str:
-    """Path of the container whose text, less its noise, is the longest; the innermost of equals."""
+    """Path of the container whose text, less its noise, is the longest; the innermost of equals.
+
+    It is an article or main element, or has a fair part of the page's text outside of noise.  Where
+    comments or links inside outweigh the text of all such containers, those with most of the text count.
+    """
     scores: dict[str, int] = {}
+    texts: dict[str, int] = {}
     for block in found:
         size = len(block.text())
         plain = size - 2 * block.linked
@@ -186,8 +196,12 @@ def best_container(found: list[Block]) -> str:
         path = block.path
         while path:
             scores[path] = scores.get(path, 0) + value
+            if size and not block.noise:
+                texts[path] = texts.get(path, 0) + max(value, 0)
             path = path.rpartition("/")[0]
-    return max(scores, key=lambda p: (scores[p], len(p)), default="")
+    whole = max(texts.values(), default=0)
+    likely = [p for p, n in texts.items() if scores[p] > 0 and (4 * n >= whole or re.search(r"/(article|main)\b", p))]
+    return max(likely or [p for p, n in texts.items() if 2 * n >= whole], key=lambda p: (scores[p], len(p)), default="")
 
 
 def main_text(page: str | None, path: str | None) -> str:
@@ -220,9 +234,12 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     def read(texts: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([main_text(t, p) for t, p in zip(texts, paths)], dtype=object)
 
-    pages = pages.select(F.col(key), F.col(url), F.col(page).alias("_page"))
-    paths = host_paths(pages, url, "_page").select(F.col("host").alias("_host"), F.col("path").alias("_path"))
-    joined = pages.withColumn("_host", host_of(F.col(url))).join(paths, "_host", "left")
+    # The few paths are repeated for each share of a host's pages, so that a large host is many tasks.
+    share = F.pmod(F.xxhash64("_page", key), F.lit(SHARES)).cast("int")
+    pages = pages.select(F.col(key), F.col(url), F.col(page).alias("_page")).withColumn("_share", share)
+    paths = host_paths(pages, url, "_page").select(F.col("host").alias("_host"), F.col("path").alias("_path"),
+                                                   F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
+    joined = pages.withColumn("_host", host_of(F.col(url))).join(paths, ["_host", "_share"], "left")
     return joined.select(key, url, read("_page", "_path").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 

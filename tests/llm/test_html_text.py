@@ -71,3 +71,29 @@ def test_given_pages(spark, data_dir):
         title = p.html.split("<h1>")[1].split("</h1>")[0]
         assert rows[p.page_id].text.startswith(title.split("&")[0].split("  ")[0][:20])
         assert "<p>" not in rows[p.page_id].text and "track(" not in rows[p.page_id].text
+
+
+def test_short_article_with_comments_and_related_links_inside():
+    extras = '<div class="comments"><p>' + "A reader wrote this at length below the story. " * 9 + '</p></div><div class="related"><a href="/x">Another story of the site</a></div>'
+    beside = "<div class='box'><p>Some words beside it.</p></div>"
+    for before, after in (("", extras), (extras, ""), (extras, extras)):
+        for element in ("article", "div", "section"):
+            page = f"<body><nav><a href='/'>Home</a></nav>{beside}<{element}>{before}<p>A short article of some sixty characters, no longer than this.</p>{after}</{element}></body>"
+            assert "A short article of some sixty characters, no longer than this." in main_text(page, None)
+            assert "reader" not in main_text(page, None) and "Another" not in main_text(page, None)
+
+
+def test_elements_named_like_hidden_ones_and_formulas():
+    for opened in ("<svg-icon name='i'></svg-icon>", "<svg-icon>", "<template-box>", '<svg aria-label="a>b"/>', '<script data-x="a>b">no</script>'):
+        assert main_text(f"<article><p>One {opened}two</p><p>Three</p></article>", None) == "One two\n\nThree", opened
+    formula = '<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding="tex">x=2</annotation></math>'
+    assert main_text(f"<article><p>Where {formula} holds.</p></article>", None) == "Where x=2 holds."
+
+
+def test_repeated_rows_ties_and_empty_tables(spark):
+    schema = "page_id long, url string, html string, _host string, text string"
+    one, two = ("<body><div class='%s'><p>A sentence that is long enough to be taken for running text.</p></div></body>" % c for c in "ab")
+    rows = [(1, "http://h/1", one, "x", "y"), (1, "http://h/1", one, "x", "y"), (2, "http://h/2", two, "x", "y"), (2, "http://h/2", two, "x", "y")]
+    got = extract_text(spark.createDataFrame(rows, schema)).collect()
+    assert len(got) == 4 and {r.text for r in got} == {"A sentence that is long enough to be taken for running text."}
+    assert extract_text(spark.createDataFrame([], schema)).count() == 0
