@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,9 +36,9 @@ END = ""
 UNITS, ENDINGS, ENDING = 1200, 300, 3
 CLASSES, SWEEPS = 48, 8
 #: Words whose counts travel with the model.
-FREQUENT = 50_000
+FREQUENT = 150_000
 #: Words whose neighbours are counted at once.
-STREAM = 500_000
+STREAM = 1_000_000
 #: Tokens by which a class's successors lean on the overall class frequencies.
 SMOOTHING = 5.0
 
@@ -146,8 +146,8 @@ def _units(counts: DataFrame) -> Units:
     return Units({w.encode(): i for i, w in enumerate(words)}, np.array([ends, *top["n"]], float), unit, ending_units, size)
 
 
-def train(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
-    """Learn from all rows of ``docs``; the word counts are kept as a table in ``folder``."""
+def cluster(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
+    """Count and classify the words of all rows of ``docs``; the counts and classes are kept as tables in ``folder``."""
     texts = docs.select(F.col(text).alias("text"))
     counts = materialize(texts.mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/counts")
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
@@ -182,11 +182,36 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
     frequent[0] = classes[0]
     frequent[[units.frequent[w.encode()] for w in top["word"]]] = top["class"]
 
-    joint = _class_pairs(texts, units, classes, frequent, words, folder)
+    flat = np.zeros((CLASSES, CLASSES))
+    return ClassModel(units, classes, frequent, flat, flat[0], words, tokens or 0, distinct)
+
+
+def learn_transitions(model: ClassModel, lines: DataFrame) -> ClassModel:
+    """The model with class frequencies counted from ``lines`` (see ``classified``)."""
+    end = int(model.frequent[0])
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = np.zeros(CLASSES * CLASSES, np.int64)
+            for packed in batch["line"]:
+                line = np.frombuffer(packed, np.uint8).astype(np.int64)
+                pairs += np.bincount(np.concatenate([[end], line[:-1]]) * CLASSES + line, minlength=len(pairs))
+            yield pd.DataFrame({"pair": np.arange(len(pairs)), "n": pairs})
+
+    joint = np.zeros(CLASSES * CLASSES)
+    for r in lines.select("line").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        joint[r["pair"]] = r["n"]
+    joint = joint.reshape(CLASSES, CLASSES)
     size = joint.sum(0)
     share = (size + 1) / (size.sum() + CLASSES)
     transition = np.log10((joint + SMOOTHING * share) / (joint.sum(1, keepdims=True) + SMOOTHING))
-    return ClassModel(units, classes, frequent, transition, np.log10(np.maximum(size, 1)), words, tokens or 0, distinct)
+    return replace(model, transition=transition, within=np.log10(np.maximum(size, 1)))
+
+
+def train(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
+    """Learn from all rows of ``docs``."""
+    model = cluster(docs, folder, text)
+    return learn_transitions(model, classified(docs, model, f"{folder}/lines", [], text))
 
 
 def _streams(texts: pd.Series) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -215,31 +240,50 @@ def _settle_words(texts: DataFrame, units: Units, classes: np.ndarray, joint: np
                 at = np.flatnonzero(free[line])
                 codes = np.concatenate([line[at] * 2 * CLASSES + of[line[at - 1]], (line[at] * 2 + 1) * CLASSES + of[line[at + 1]]])
                 found, n = np.unique(codes, return_counts=True)
-                names = np.array([w.decode("utf-8", "replace") for w in words], object)
-                yield pd.DataFrame({"word": names[found // (2 * CLASSES)], "code": found % (2 * CLASSES), "n": n})
+                starts = np.flatnonzero(np.diff(found // (2 * CLASSES), prepend=-1))
+                codes, times = (found % (2 * CLASSES)).astype(np.uint8).tobytes(), n.astype("<u4").tobytes()
+                bounds = list(zip(starts.tolist(), [*starts[1:].tolist(), len(found)]))
+                yield pd.DataFrame({"word": pd.Series([words[i].decode("utf-8", "replace") for i in (found[starts] // (2 * CLASSES)).tolist()], dtype=object),
+                                    "codes": pd.Series([codes[x:y] for x, y in bounds], dtype=object),
+                                    "times": pd.Series([times[4 * x:4 * y] for x, y in bounds], dtype=object)})
 
     # The gain of a word that is small beside its class, for each class.
     into, out = np.log(joint + 0.5), np.log(joint.T + 0.5)
     before, after = np.log(joint.sum(1) + 0.5), np.log(joint.sum(0) + 0.5)
 
+    def settle(words: list[str], counts: np.ndarray) -> pd.DataFrame:
+        n = counts[:, :CLASSES].sum(1)
+        gain = counts[:, :CLASSES] @ into + counts[:, CLASSES:] @ out - n[:, None] * (before + after)
+        return pd.DataFrame({"word": pd.Series(words, dtype=object), "n": n.astype(np.int64), "class": gain.argmax(1)})
+
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come in order of words; the last word of a batch may go on in the next one."""
+        words, counts = [], np.zeros((0, 2 * CLASSES))
         for batch in batches:
-            counts = np.zeros((len(batch), 2 * CLASSES))
-            counts[np.repeat(np.arange(len(batch)), batch["codes"].map(len)), np.concatenate(batch["codes"].tolist() or [[]]).astype(int)] = \
-                np.concatenate(batch["times"].tolist() or [[]])
-            n = counts[:, :CLASSES].sum(1)
-            gain = counts[:, :CLASSES] @ into + counts[:, CLASSES:] @ out - n[:, None] * (before + after)
-            yield pd.DataFrame({"word": batch["word"], "n": n.astype(np.int64), "class": gain.argmax(1)})
-
-    found = texts.mapInPandas(neighbours, "word string, code long, n long").groupBy("word", "code").agg(F.sum("n").alias("n"))
-    listed = found.groupBy("word").agg(F.collect_list(F.struct("code", "n")).alias("c")).select("word", F.col("c.code").alias("codes"), F.col("c.n").alias("times"))
+            names = [*words, *batch["word"]]
+            new = np.array([True, *[x != y for x, y in zip(names[1:], names)]])
+            place = np.cumsum(new) - 1
+            total = np.zeros((place[-1] + 1, 2 * CLASSES))
+            total[:len(words)] = counts
+            codes = np.frombuffer(b"".join(batch["codes"]), np.uint8)
+            np.add.at(total, (np.repeat(place[len(words):], batch["codes"].map(len)), codes), np.frombuffer(b"".join(batch["times"]), "<u4"))
+            found = [w for w, first in zip(names, new.tolist()) if first]
+            yield settle(found[:-1], total[:-1])
+            words, counts = found[-1:], total[-1:]
+        yield settle(words, counts)
+
+    # One row a word and piece of text is shuffled, and summed as it streams by.
+    found = texts.mapInPandas(neighbours, "word string, codes binary, times binary").repartition("word").sortWithinPartitions("word")
     first = [(w.decode(), int(units.counts[i]), int(classes[i])) for w, i in units.frequent.items() if i < own and units.counts[i]]
     schema = "word string, n long, class long"
-    return listed.mapInPandas(choose, schema).union(texts.sparkSession.createDataFrame(first, schema))
+    return found.mapInPandas(choose, schema).union(texts.sparkSession.createDataFrame(first, schema))
 
 
 def _with_rare(rows: DataFrame, units: Units, words: DataFrame) -> DataFrame:
-    """``rows`` (columns _row and _text) with the column _rare: word, n and class of the text's known words that do not travel with the model."""
+    """``rows`` (with a column _text) with _word, _n and _class of the text's known words that do not travel with the model.
+
+    Texts are matched by hash: should two share one, both get the words of both, which does no harm.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(units)
 
     @F.pandas_udf("array<string>")
@@ -247,9 +291,10 @@ def _with_rare(rows: DataFrame, units: Units, words: DataFrame) -> DataFrame:
         known = shared.value.frequent
         return pd.Series([[w.decode("utf-8", "replace") for w in set(words_in(t)) if w not in known] for t in texts], dtype=object)
 
-    found = rows.select("_row", F.explode(rare("_text")).alias("word")).join(words, "word")
-    found = found.groupBy("_row").agg(F.collect_list(F.struct("word", "n", "class")).alias("_rare"))
-    return rows.join(found, "_row", "left").withColumns({f"_{c}": F.col(f"_rare.{c}") for c in ("word", "n", "class")}).drop("_rare")
+    rows = rows.withColumn("_hash", F.xxhash64("_text"))
+    found = rows.select("_hash", F.explode(rare("_text")).alias("word")).join(words, "word")
+    found = found.groupBy("_hash").agg(F.collect_set(F.struct("word", "n", "class")).alias("_rare"))
+    return rows.join(found, "_hash", "left").withColumns({f"_{c}": F.col(f"_rare.{c}") for c in ("word", "n", "class")}).drop("_rare", "_hash")
 
 
 def _looked_up(text: str | None, names: list | None, n: list | None, of: list | None, units: Units, classes: np.ndarray,
@@ -266,52 +311,51 @@ def _looked_up(text: str | None, names: list | None, n: list | None, of: list |
     return rows, counts, line
 
 
-def _class_pairs(texts: DataFrame, units: Units, classes: np.ndarray, frequent: np.ndarray, words: DataFrame, folder: str) -> np.ndarray:
-    """How often each class follows each, over all words of the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((units, classes, frequent))
+def classified(docs: DataFrame, model: ClassModel, folder: str, keep: list[str], text: str = "text") -> DataFrame:
+    """What scoring needs of each text, stored in ``folder`` beside the ``keep`` columns.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = shared.value[2][0]
-        for batch in batches:
-            pairs = np.zeros(CLASSES * CLASSES, np.int64)
-            for row in zip(batch["_text"], batch["_word"], batch["_n"], batch["_class"]):
-                line = _looked_up(*row, *shared.value)[2]
-                pairs += np.bincount(np.concatenate([[end], line[:-1]]) * CLASSES + line, minlength=len(pairs))
-            yield pd.DataFrame({"pair": np.arange(len(pairs)), "n": pairs})
-
-    rows = materialize(texts.select(F.col("text").alias("_text"), F.monotonically_increasing_id().alias("_row")), f"{folder}/texts")
-    found = _with_rare(rows, units, words).select("_text", "_word", "_n", "_class").mapInPandas(count, "pair long, n long")
-    joint = np.zeros(CLASSES * CLASSES)
-    for r in found.groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        joint[r["pair"]] = r["n"]
-    return joint.reshape(CLASSES, CLASSES)
-
-
-def score_texts(docs: DataFrame, model: ClassModel, folder: str, keep: list[str], text: str = "text") -> DataFrame:
-    """``keep`` columns, n_tokens, n_known, train_tokens, base_score (unigrams) and score for every row of ``docs``."""
-    unit = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
+    ``line`` holds the class of every token, one byte each; ``counted`` and ``emitted`` are the sums over
+    tokens of log10 of their smoothed count and of their count within the class.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((model.units, model.classes, model.frequent))
-    transition, within = model.transition, model.within
 
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
-    def judge(texts: pd.Series, names: pd.Series, n: pd.Series, of: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("n_tokens long, n_known long, counted double, emitted double, line binary")
+    def read(texts: pd.Series, names: pd.Series, n: pd.Series, of: pd.Series) -> pd.DataFrame:
         out = []
         for row in zip(texts, names, n, of):
             rows, counts, line = _looked_up(*row, *shared.value)
             exact = (rows >= 0) & (rows < UNITS)
             emission = np.log10(np.maximum(np.where(exact, counts, counts - 0.5), 0.5))
-            score = transition[np.concatenate([shared.value[2][:1], line[:-1]]), line].sum() - within[line].sum() + emission.sum()
-            out.append((len(line), int((counts > 0).sum()), np.log10(counts + 0.1).sum() - len(line) * unit, score))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
+            out.append((len(line), int((counts > 0).sum()), np.log10(counts + 0.1).sum(), emission.sum(), line.astype(np.uint8).tobytes()))
+        return pd.DataFrame(out, columns=["n_tokens", "n_known", "counted", "emitted", "line"])
+
+    rows = _with_rare(docs.select(*keep, F.col(text).alias("_text")), model.units, model.words)
+    return materialize(rows.select(*keep, read("_text", "_word", "_n", "_class").alias("_read")).select(*keep, "_read.*"), folder)
+
+
+def score_lines(lines: DataFrame, model: ClassModel, keep: list[str]) -> DataFrame:
+    """``keep`` columns, n_tokens, n_known, train_tokens, base_score (unigrams) and score for every row of ``lines``."""
+    unit = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
+    step, end = model.transition - model.within, int(model.frequent[0])
 
-    rows = materialize(docs.select(*keep, F.col(text).alias("_text"), F.monotonically_increasing_id().alias("_row")), f"{folder}/rows")
-    judged = _with_rare(rows, model.units, model.words).select(*keep, judge("_text", "_word", "_n", "_class").alias("_judged"))
-    return judged.select(*keep, "_judged.n_tokens", "_judged.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                         "_judged.base_score", "_judged.score")
+    @F.pandas_udf("double")
+    def classes(packed: pd.Series) -> pd.Series:
+        lines = [np.frombuffer(x, np.uint8) for x in packed]
+        return pd.Series([float(step[np.concatenate([[end], x[:-1]]), x].sum()) for x in lines], dtype=float)
+
+    return lines.select(*keep, "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                        (F.col("counted") - F.col("n_tokens") * F.lit(unit)).alias("base_score"), (classes("line") + F.col("emitted")).alias("score"))
+
+
+def score_texts(docs: DataFrame, model: ClassModel, folder: str, keep: list[str], text: str = "text") -> DataFrame:
+    """Score every row of ``docs``; see ``score_lines``."""
+    return score_lines(classified(docs, model, folder, keep, text), model, keep)
 
 
 def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document; a tenth of the documents is held out from training."""
     docs = read_input(spark, folder, "documents").select("doc_id", "text", held_out("doc_id", 10, 0).alias("held_out"))
-    target = new_run_folder(spark, "class-model")
-    return score_texts(docs, train(docs.where(~F.col("held_out")), target), target, ["doc_id", "held_out"])
+    target, keep = new_run_folder(spark, "class-model"), ["doc_id", "held_out"]
+    model = cluster(docs.where(~F.col("held_out")), target)
+    lines = classified(docs, model, f"{target}/lines", keep)
+    return score_lines(lines, learn_transitions(model, lines.where(~F.col("held_out"))), keep)
