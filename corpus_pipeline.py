@@ -15,11 +15,26 @@ from strata.sources.inputs import read_input
 from strata.tables import materialize
 
 
+#: Documents that Python tasks take at once.
+BATCH = 1000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python tasks in batches of at most ``BATCH``, from now on in this session.
+
+    Batches of the default 10,000 texts, held by Spark and by Python, are most of a task's memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH:
+        spark.conf.set(name, str(BATCH))
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: texts that are null or hold no letter.
 
     Without labelled documents no language can be learned, and every text with a letter stays.
     """
+    in_small_batches(spark)
     model = language.train(docs.select("doc_id", "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -32,6 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows are told apart by a key of their own, so different texts stay even if they share an id or have none.
     """
+    in_small_batches(spark)
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_folder(spark, "one-of-each") + "/rows")
     groups = simhash.near_duplicates(rows, "_row").select("_row", "component_id")
     first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
@@ -41,6 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document already holds; documents that this empties go."""
+    in_small_batches(spark)
     return repeats.without_repeats(docs).where("text <> ''")
 
 
@@ -51,6 +68,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences; one row per piece of a document."""
+    in_small_batches(spark)
     return packing.pack_documents(docs, packing.default_tokenizer())
 
 
