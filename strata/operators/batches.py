@@ -49,14 +49,26 @@ class BatchTable:
         commits = self.commits()
         return (max(commits) + 1) if commits else 1
 
-    def append(self, df: DataFrame, supersedes: list[int] | None = None) -> int:
-        """Write a batch, then commit it (the commit is a single small file)."""
+    def append(self, df: DataFrame, supersedes: list[int] | None = None, notes: DataFrame | None = None) -> int:
+        """Write a batch, then commit it (the commit is a single small file).
+
+        ``notes`` is a small table about the batch, such as the input that it took; it is committed
+        with the batch and outlives its compaction.
+        """
         bid = self.next_id()
+        if notes is not None:
+            notes.write.format(self.format).mode("overwrite").save(f"{self.path}/notes/batch={bid:09d}")
         self._written.add(bid)
         df.write.format(self.format).mode("overwrite").save(self.folder(bid))
         self.fs.write_text(f"{self._commit_dir()}/{bid:09d}", ",".join(str(s) for s in (supersedes or [])))
         return bid
 
+    def read_notes(self, schema: str) -> DataFrame | None:
+        """The notes of all committed batches."""
+        committed = self.commits()
+        folders = [d for d in self.fs.list_dirs(f"{self.path}/notes") if int(d.partition("=")[2]) in committed]
+        return self.spark.read.schema(schema).format(self.format).load([f"{self.path}/notes/{d}" for d in folders]) if folders else None
+
     def read(self, schema=None) -> DataFrame | None:
         live = self.live_batches()
         if not live:

@@ -102,6 +102,9 @@ class ChangeTable:
         columns = [c for c in self.schema.names if c not in self.keys]
         return latest_per_key(self.rows() if rows is None else rows, self.keys, self.order, columns).select(*self.schema.names)
 
+    def read(self) -> DataFrame:
+        return self.latest()
+
     def after_each_batch(self) -> DataFrame:
         """The whole table as it stood after every live batch, whose number is in ``batch``.
 

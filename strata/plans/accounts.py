@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.merge import MergeTable, latest_per_key
+from strata.operators.merge import ChangeTable, MergeTable, latest_per_key
 from strata.operators.snapshots import SnapshotTable
 from strata.session import new_run_folder, use_utc
 from strata.sources.inputs import read_input
@@ -18,6 +18,8 @@ from strata.tables import FileSystem, Table, scan_table, write_append, write_ove
 
 ATTRIBUTES = ["name", "email", "country", "segment", "credit_limit"]
 CHANGE_COLUMNS = ["change_id", "account_id", "op", *ATTRIBUTES, "updated_at"]
+CHANGE_SCHEMA = ("change_id bigint, account_id string, op string, name string, email string, country string, segment string, "
+                 "credit_limit double, updated_at timestamp")
 CURRENT_COLUMNS = ["account_id", *ATTRIBUTES, "updated_at"]
 
 # Current accounts: last change per account, deletes removed.
@@ -44,10 +46,9 @@ def current_accounts(changes: DataFrame, as_of=None) -> DataFrame:
 def upsert_current_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change log into the silver accounts table and return the live accounts."""
     use_utc(spark)
-    table = MergeTable(spark, new_run_folder(spark, "accounts") + "/accounts_state", ["account_id"], ["updated_at", "change_id"])
-    changes = account_changes(spark, folder).select(*CHANGE_COLUMNS)
-    state = table.merge(changes)
-    return state.where(F.col("op") != "d").select(*CURRENT_COLUMNS)
+    table = ChangeTable(spark, new_run_folder(spark, "accounts"), CHANGE_SCHEMA, ["account_id"], ["updated_at", "change_id"])
+    table.merge(account_changes(spark, folder))
+    return table.read().where(F.col("op") != "d").select(*CURRENT_COLUMNS)
 
 
 def accounts_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-15 00:00:00") -> DataFrame:

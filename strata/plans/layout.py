@@ -29,7 +29,7 @@ def with_event_date(records: DataFrame) -> DataFrame:
 
 def write_events_by_date(records: DataFrame, table: Table) -> None:
     """One partition folder per event_date (null in its own folder); replaced on rerun."""
-    write_overwrite(with_event_date(records), table, partition_by=["event_date"])
+    write_overwrite(with_event_date(records).hint("rebalance", "event_date"), table, partition_by=["event_date"])
 
 
 def read_day(spark: SparkSession, table: Table, day: str) -> DataFrame:
@@ -110,19 +110,20 @@ def zorder_order_lines(spark: SparkSession, folder: str, files: int = 16) -> Dat
 def load_new_files(lines: DataFrame, bronze: BatchTable, file_per_source: bool = False) -> int | None:
     """Load every line of the files not loaded before as one committed batch.
 
+    The paths that a batch loads are committed with it as a small table of their own.
     Files already in a committed batch are skipped (a file changed after loading is
     not loaded again); a run that stopped before its commit leaves nothing readable
     and is redone by the next run.
     """
-    loaded = bronze.read(LINE_SCHEMA)
+    loaded = bronze.read_notes("file_path string")
     present = lines.select("file_path").distinct()
-    new = present if loaded is None else present.join(loaded.select("file_path").distinct(), "file_path", "left_anti")
+    new = present if loaded is None else present.join(loaded, "file_path", "left_anti")
     if new.limit(1).count() == 0:
         return None
     rows = lines.join(new, "file_path", "left_semi").select("file_path", "line_no", "line")
     if file_per_source:
         rows = rows.repartition(max(1, new.count()), "file_path")
-    return bronze.append(rows)
+    return bronze.append(rows, notes=new)
 
 
 def ingest_new_files_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,5 +159,5 @@ def silver_landed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned, deduplicated silver events table partitioned by event date and read it back."""
     use_utc(spark)
     table = Table(new_run_folder(spark, "silver_events")).child("events")
-    write_overwrite(silver_events(valid_records(spark, folder)), table, partition_by=["event_date"])
+    write_overwrite(silver_events(valid_records(spark, folder)).hint("rebalance", "event_date"), table, partition_by=["event_date"])
     return scan_table(spark, table)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans.accounts import account_changes, clean_accounts, current_accounts
 from strata.plans.orders import line_revenue, order_lines
 from strata.plans.payments import api_pages, flatten_pages, net_settled_eur
-from strata.operators.merge import latest_per_key
 from strata.session import use_utc
 from strata.sources.inputs import read_input
 
@@ -37,16 +36,16 @@ def enrich_orders_with_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def price_as_of(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Price each line at the product version valid at 00:00 UTC of its order date.
 
-    An as-of join: lines meet only the versions of their own product that started at
-    or before the order day (a product has few versions), and the latest one wins.
+    Each version ends where the product's next one begins, so a line meets at most one.
     """
     dated = lines.where(F.col("order_date").isNotNull()).select(
         "order_id", "product_id", "order_date", "quantity", F.col("order_date").cast("timestamp").alias("_at"))
-    vers = products.select(F.col("product_id").alias("_pid"), "version", "list_price", "valid_from")
-    cand = dated.join(vers, (dated["product_id"] == vers["_pid"]) & (vers["valid_from"] <= dated["_at"]), "left")
-    best = latest_per_key(cand, ["order_id", "product_id"], ["valid_from", "version"],
-                          ["order_date", "quantity", "version", "list_price"])
-    return best.select("order_id", "product_id", "order_date", "quantity", "version", "list_price",
+    in_order = Window.partitionBy("product_id").orderBy("valid_from", "version")
+    vers = products.dropDuplicates(["product_id", "version"]).select(
+        F.col("product_id").alias("_pid"), "version", "list_price", "valid_from", F.lead("valid_from").over(in_order).alias("_until"))
+    valid = (vers["valid_from"] <= dated["_at"]) & (vers["_until"].isNull() | (vers["_until"] > dated["_at"]))
+    found = dated.join(vers, (dated["product_id"] == vers["_pid"]) & valid, "left")
+    return found.select("order_id", "product_id", "order_date", "quantity", "version", "list_price",
                        (F.col("quantity") * F.col("list_price")).alias("line_value"))
 
 

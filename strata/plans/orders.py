@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.merge import ChangeTable, MergeTable, latest_per_key
+from strata.operators.merge import ChangeTable, latest_per_key
 from strata.operators.topk import top_k_per_group
 from strata.operators.schema import create_typed_table, enforce_schema
 from strata.functions.timefmt import ISO_DATE_PATTERN, week_start
@@ -125,9 +125,9 @@ def current_order_lines(lines: DataFrame) -> DataFrame:
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Merge landed order lines into the silver order-lines table and return it."""
     use_utc(spark)
-    table = MergeTable(spark, new_run_folder(spark, "order_lines") + "/order_lines", ["order_id", "product_id"], ["source_file", "line_no"])
-    state = table.merge(order_line_versions(order_feed(spark, folder)))
-    return state.select(*CURRENT_LINE_COLUMNS)
+    table = ChangeTable(spark, new_run_folder(spark, "order_lines"), ORDER_LINE_SCHEMA, ["order_id", "product_id"], ["source_file", "line_no"])
+    table.merge(order_line_versions(order_feed(spark, folder)))
+    return table.read().select(*CURRENT_LINE_COLUMNS)
 
 
 def merge_by_landing_date(lines: DataFrame, table: ChangeTable) -> dict[int, object]:

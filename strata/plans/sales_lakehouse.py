@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 
 from strata.operators.merge import ChangeTable
 from strata.operators.snapshots import PREFIX, SnapshotTable
-from strata.plans.accounts import CHANGE_COLUMNS, CURRENT_COLUMNS, clean_accounts
+from strata.plans.accounts import CHANGE_COLUMNS, CHANGE_SCHEMA, CURRENT_COLUMNS, clean_accounts
 from strata.plans.orders import CURRENT_LINE_COLUMNS, ORDER_LINE_SCHEMA, line_revenue, order_line_versions
 from strata.plans.payments import PAYMENTS_ENDPOINT, RECORD_COLUMNS, REFUNDS_ENDPOINT, page_records
 from strata.streaming.runner import drain
 
-ACCOUNT_CHANGES = ("change_id bigint, account_id string, op string, name string, email string, country string, segment string, "
-                   "credit_limit double, updated_at timestamp")
 FILE_LINES = "file_path string, line_no int, line string"
 RESPONSES = "request_id bigint, endpoint string, query string, page int, fetched_at timestamp, status int, body string"
 PAYMENTS = ("endpoint string, id string, account_id string, amount decimal(12,2), currency string, status string, "
@@ -40,14 +38,14 @@ class SalesLakehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.accounts = ChangeTable(spark, f"{path}/silver/accounts", ACCOUNT_CHANGES, ["account_id"], ["updated_at", "change_id"])
+        self.accounts = ChangeTable(spark, f"{path}/silver/accounts", CHANGE_SCHEMA, ["account_id"], ["updated_at", "change_id"])
         self.lines = ChangeTable(spark, f"{path}/silver/order_lines", ORDER_LINE_SCHEMA, ["order_id", "product_id"], ["source_file", "line_no"])
         self.payments = ChangeTable(spark, f"{path}/silver/payments", PAYMENTS, ["endpoint", "id"], ["fetched_at", "request_id"])
         self.gold = SnapshotTable(spark, f"{path}/gold/sales")
 
     def run(self, account_changes: str, order_files: str, responses: str) -> None:
         """Take what is new in the three landing folders (an order file comes whole) and bring gold up to date."""
-        self._take("accounts", account_changes, ACCOUNT_CHANGES, lambda new: self.accounts.merge(new.select(*CHANGE_COLUMNS)))
+        self._take("accounts", account_changes, CHANGE_SCHEMA, lambda new: self.accounts.merge(new.select(*CHANGE_COLUMNS)))
         self._take("order_lines", order_files, FILE_LINES, lambda new: self.lines.merge(order_line_versions(new)))
         self._take("payments", responses, RESPONSES, lambda new: self.payments.merge(page_records(new)))
         self.refresh_gold()

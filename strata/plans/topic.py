@@ -70,11 +70,11 @@ def split_quarantine(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table and the passing records (for silver); return the quarantine."""
     use_utc(spark)
+    # One pass over the topic writes both parts, each to a folder of its own.
     root = Table(new_run_folder(spark, "quarantine_messages"))
-    good, bad = split_quarantine(messages(spark, folder))
-    write_overwrite(bad, root.child("quarantine"))
-    write_overwrite(good, root.child("passed"))
-    return scan_table(spark, root.child("quarantine"))
+    tagged = with_quarantine_reason(messages(spark, folder)).withColumn("quarantined", F.col("reason").isNotNull())
+    write_overwrite(tagged, root, partition_by=["quarantined"])
+    return scan_table(spark, root).where("quarantined = 'true'").select("topic", "partition", "offset", "reason", F.col("value").alias("raw_value"))
 
 
 def partition_stats(msgs: DataFrame) -> DataFrame:
@@ -328,25 +328,26 @@ def rate_anomalies(events: DataFrame, minutes: int = 5, history: int = 12, thres
     """Windows whose count is more than ``threshold`` standard deviations from the preceding
     ``history`` windows (zero-count windows included).
 
-    The series has one row per window of the time span, so it is small whatever
-    the record volume; the trailing statistics are a window over that series.
+    Every window with records adds its count to the ``history`` windows after it, so the work depends
+    on the windows that hold records and not on the time they span.
     """
     step = minutes * 60
     counts = events.select(F.window("event_time", f"{minutes} minutes").start.alias("window_start")).groupBy(
         "window_start").agg(F.count(F.lit(1)).alias("count"))
-    bounds = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    grid = bounds.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step} SECONDS"))).alias("window_start"))
-    series = grid.join(counts, "window_start", "left").select("window_start", F.coalesce("count", F.lit(0)).alias("count"))
-    w = Window.orderBy("window_start").rowsBetween(-history, -1)
+    counts = materialize(counts, new_run_folder(events.sparkSession, "window_counts"))
+    first, last = counts.agg(F.min("window_start"), F.max("window_start")).first()
     big = "decimal(38,0)"
-    stats = series.select("window_start", "count", F.count(F.lit(1)).over(w).alias("_n"),
-                          F.sum(F.col("count").cast(big)).over(w).alias("_s1"),
-                          F.sum((F.col("count") * F.col("count")).cast(big)).over(w).alias("_s2"))
+    ahead = counts.select("count", F.col("window_start").alias("_from"), F.explode(F.sequence(F.lit(0), F.lit(history))).alias("_ahead"))
+    past = lambda value: F.sum(F.when(F.col("_ahead") > 0, value.cast(big)).otherwise(0))
+    stats = ahead.groupBy((F.col("_from") + F.make_dt_interval(secs=F.col("_ahead") * step)).alias("window_start")).agg(
+        F.coalesce(F.max(F.when(F.col("_ahead") == 0, F.col("count"))), F.lit(0)).alias("count"), F.lit(history).alias("_n"),
+        past(F.col("count")).alias("_s1"), past(F.col("count") * F.col("count")).alias("_s2"))
+    stats = stats.where((F.col("window_start") <= F.lit(last)) & (F.col("window_start") >= F.lit(first) + F.make_dt_interval(secs=F.lit(history * step))))
     # Integer sums make the test exact: |z| > t  <=>  (n*c - s1)^2 > t^2 * (n*s2 - s1^2).
     var_num = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
     dev = F.col("_n") * F.col("count") - F.col("_s1")
     std = F.sqrt(var_num.cast("double")) / F.col("_n")
-    flagged = stats.where((F.col("_n") == history) & (var_num > 0)
+    flagged = stats.where((var_num > 0)
                           & (dev * dev > F.lit(threshold * threshold).cast("decimal(20,6)") * var_num))
     return flagged.select("window_start", "count", (F.col("_s1") / F.col("_n")).cast("double").alias("mean"),
                           std.alias("std"), (dev.cast("double") / F.sqrt(var_num.cast("double"))).alias("z"))

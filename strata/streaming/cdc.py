@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strata.operators.merge import MergeTable
+from strata.operators.merge import ChangeTable, MergeTable
 from strata.streaming.runner import drain, trigger_options
 
 
-def run_merge_stream(spark: SparkSession, source_path: str, schema: StructType, table: MergeTable, checkpoint: str,
+def run_merge_stream(spark: SparkSession, source_path: str, schema: StructType, table: ChangeTable | MergeTable, checkpoint: str,
                      max_files_per_trigger: int | None = None, mode: str = "available_now") -> DataFrame | None:
     """Merge each arriving batch of changes into ``table`` (latest change per key wins).
 

@@ -107,3 +107,50 @@ def test_supervise_stops_all_when_one_fails(spark):
     except Exception:
         raised = True
     assert raised and not healthy.isActive and not failing.isActive
+
+
+def test_sessions_are_written_once_they_have_closed(spark, tmp_path):
+    """Made-up events; the same rules, applied record by record, give the sessions that must come out."""
+    import json
+    import random
+    from datetime import datetime, timedelta
+
+    from strata.sources.messages import MESSAGE_SCHEMA
+    from strata.streaming.events import run_closed_sessions
+
+    rng, start, gap = random.Random(4), datetime(2026, 3, 1), timedelta(minutes=30)
+    watermark, newest, kept, offset = None, start, {}, 0
+    for batch in range(4):
+        events = [(rng.randrange(3), rng.randrange(60), start + timedelta(minutes=150 * batch + rng.choice([-200, -15, *range(0, 150, 10)]))) for _ in range(25)]
+        events = [(u, 1000 * batch + i, t) for i, (u, _, t) in enumerate(events)]
+        events += events[:5]  # retries
+        values = [json.dumps({"event_id": e, "user_id": u, "event_time": t.strftime("%Y-%m-%dT%H:%M:%SZ")}) for u, e, t in events]
+        rows = [(None, bytearray(v, "utf-8"), "ops-events", 0, offset + i, start, 0) for i, v in enumerate(values)]
+        offset += len(rows)
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        got = run_closed_sessions(spark, "parquet", {}, f"{tmp_path}/landing", f"{tmp_path}/lake", state_partitions=2)
+        for u, e, t in events:
+            if watermark is None or t > watermark:
+                kept.setdefault(u, set()).add((t, e))
+            newest = max(newest, t)
+        watermark = newest - timedelta(minutes=10)
+    want = set()
+    for user, events in kept.items():
+        session = []
+        for t, _ in [*sorted(events), (datetime.max, 0)]:
+            if session and t - session[-1] > gap:
+                if session[-1] + gap <= watermark:
+                    want.add((user, session[0], session[-1], len(session)))
+                session = []
+            session.append(t)
+    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 5
+
+
+def test_far_apart_events_do_not_span_a_series(spark):
+    from datetime import datetime, timedelta
+
+    from strata.plans.topic import rate_anomalies
+
+    times = [datetime(1, 2, 1)] + [datetime(2026, 3, 1) + timedelta(minutes=5 * i) for i in range(14) for _ in range(200 if i == 13 else 2 + i % 2)]
+    got = rate_anomalies(spark.createDataFrame([(t,) for t in times], "event_time timestamp")).collect()
+    assert [r["count"] for r in got if r.window_start > datetime(2026, 3, 1, 1)] == [200]
