@@ -34,6 +34,8 @@ SEQUENCE = 4096
 DIMENSIONS, BITS, BUCKETS = 3, 10, 1024
 #: Tokens of a range of the curve, which one task packs.
 RANGE_TOKENS = 4_000_000
+#: Ranges at most; beyond that they grow with the input, and are sorted on disk.
+MOST_RANGES = 20_000
 #: White-space separated pieces whose ids a task remembers.
 REMEMBERED = 150_000
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -202,7 +204,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, key: s
     # Range bounds are sampled before the sort; the written ids keep texts from being tokenized twice.
     ids = materialize(tokenized(docs, tokenizer_file, end_id, key, text), new_run_folder(spark, "packing") + "/ids")
     total = ids.agg(F.sum("n")).first()[0] or 0
-    ranges = ids.repartitionByRange(int(total // RANGE_TOKENS) + 1, "curve", "doc_id", F.xxhash64("ids"))
+    ranges = ids.repartitionByRange(min(int(total // RANGE_TOKENS) + 1, MOST_RANGES), "curve", "doc_id", F.xxhash64("ids"))
     return ranges.sortWithinPartitions("curve", "doc_id", F.xxhash64("ids")).select("doc_id", "wide", "ids").mapInPandas(_pack, PIECE_SCHEMA)
 
 
