@@ -5,7 +5,8 @@ character n-grams, longest first, down to single letters.  The model is bounded:
 fitted on at most about ``training_docs`` labelled documents and keeps ``max_words`` words
 and ``max_grams`` n-grams, the most frequent ones; other words fall back to n-grams.
 
-A text that is null or holds no letter is undetermined (``und``, score 0).
+A text that is null or holds no letter is undetermined (``und``, score 0).  Repeated rows count and are
+predicted each, and an empty table gives an empty result; texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from strata.sources.inputs import read_input
 UNDETERMINED = "und"
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 LONGEST_GRAM = 4
+#: Documents of a rare language to learn from.
+FEWEST = 200
 #: White-space separated pieces whose scores a task remembers.
 REMEMBERED = 120_000
 
@@ -121,10 +124,11 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _log_frequencies(counts: DataFrame, languages: list[str], limit: int) -> tuple[list[str], np.ndarray]:
     """The ``limit`` most frequent items and their smoothed log frequency by language."""
-    by_lang = counts.groupBy("word").pivot("lang", languages).agg(F.sum("n")).fillna(0)
-    total = sum((F.col(f"`{x}`") for x in languages), F.lit(0))
-    top = by_lang.orderBy(total.desc(), "word").limit(limit).toPandas()
-    table = top[languages].to_numpy(float) if len(top) else np.zeros((0, len(languages)))
+    columns = [f"_{i}" for i in range(len(languages))]  # languages may have any name
+    by_lang = counts.groupBy("word").agg(F.sum("n").alias("_all"), *[F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(c)
+                                                                     for x, c in zip(languages, columns)])
+    top = by_lang.orderBy(F.desc("_all"), "word").limit(limit).toPandas()
+    table = top[columns].to_numpy(float) if len(top) else np.zeros((0, len(languages)))
     sums = {r["lang"]: float(r["n"]) for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     sizes = np.array([sums.get(x, 0.0) for x in languages])
     return top["word"].tolist(), np.log((table + 0.5) / (sizes + 0.5 * max(len(top), 1)))
@@ -133,18 +137,23 @@ def _log_frequencies(counts: DataFrame, languages: list[str], limit: int) -> tup
 def train(labelled: DataFrame, training_docs: int = 20_000, max_words: int = 60_000, max_grams: int = 60_000) -> LanguageModel:
     """Fit on rows of (doc_id, text, lang); rows with a null language are left out.
 
-    Documents are drawn by a hash of their id, so the same ones are drawn at any partitioning.
+    Documents are drawn by a hash of their id, so the same ones are drawn at any partitioning.  Of a rare
+    language about ``FEWEST`` are drawn, or all there are; how frequent each is comes from all rows.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
-    share = training_docs / max(labelled.count(), 1)
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(share, 1.0)))
+    docs = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    languages = sorted(docs)
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((0, 0)), np.zeros(0))
+    share = training_docs / sum(docs.values())
+    limits = F.lit(int(1_000_000 * min(share, 1.0)))
+    for lang, n in docs.items():
+        if share * n < FEWEST:
+            limits = F.when(F.col("lang") == lang, int(1_000_000 * min(FEWEST / n, 1.0))).otherwise(limits)
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limits)
     words = drawn.select("lang", "text").mapInPandas(_count_words, "lang string, word string, n long") \
         .groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
     try:
-        docs = {r["lang"]: r["n"] for r in drawn.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-        languages = sorted(docs)
-        if not languages:
-            return LanguageModel([], {}, {}, np.zeros((0, 0)), np.zeros(0))
         known, scores = _log_frequencies(words, languages, max_words)
         letters = words.mapInPandas(_count_grams, words.schema).groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
         pieces, gram_scores = _log_frequencies(letters, languages, max_grams)

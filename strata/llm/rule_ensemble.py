@@ -80,8 +80,11 @@ def paths(description: str, names: list[str]) -> list[Rule]:
     return [Rule(x) for x in found]
 
 
-def fit(labelled: DataFrame, label: str, training_docs: int = 30_000, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> RuleEnsemble:
-    """Fit on rows with the columns of ``measures`` and a 0/1 ``label``; rows without a label are left out."""
+def fit(labelled: DataFrame, label: str, training_docs: int = 30_000, key: str = "doc_id", trees: int = 12, depth: int = 3, penalty: float = 0.002) -> RuleEnsemble:
+    """Fit on rows with the columns of ``measures`` and a 0/1 ``label``; rows without a label are left out.
+
+    About ``training_docs`` of them are drawn by a hash of ``key``, copies like any other rows.
+    """
     labelled = labelled.where(F.col(label).isin(0, 1))
     counts = {r[0]: r[1] for r in labelled.groupBy(F.col(label).cast("int")).count().collect()}
     total = sum(counts.values())
@@ -90,7 +93,7 @@ def fit(labelled: DataFrame, label: str, training_docs: int = 30_000, trees: int
         return RuleEnsemble((), math.log(share / (1 - share)))
     names = list(measures())
     share = int(1_000_000 * min(training_docs / total, 1.0))
-    drawn = labelled.where(F.pmod(F.xxhash64(*names), F.lit(1_000_000)) < share)
+    drawn = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share)
     rows = drawn.select(array_to_vector(F.array(*names)).alias("features"), F.col(label).cast("double").alias("label"), *names).persist()
     try:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, subsamplingRate=0.7, seed=3).fit(rows)

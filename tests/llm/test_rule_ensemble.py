@@ -1,3 +1,5 @@
+import math
+import operator
 import os
 
 from pyspark.sql import functions as F
@@ -39,3 +41,16 @@ def test_one_kind_of_label_and_odd_texts(spark):
     assert model.rules == () and [round(r[0], 2) for r in rows.select(model.score()).collect()] == [0.75] * 3
     assert fit(rows.limit(0), "quality").rules == ()
     assert rows.select(RuleEnsemble((), 0.0).score().alias("s")).where(F.col("s") == 0.5).count() == 3
+
+
+def test_scores_equal_the_rules_applied_row_by_row(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001") + "/documents.parquet").select("doc_id", "text")
+    copies = docs.limit(5)
+    rows = measured(docs.union(copies).withColumn("good", (F.length("text") % 3 > 0).cast("int")).withColumn("score", F.lit("clash")), ["doc_id", "good"])
+    model = fit(rows, "good")
+    compare = {"<=": operator.le, ">": operator.gt}
+    scored = rows.withColumn("_score", model.score()).collect()
+    assert len(scored) == docs.count() + 5
+    for row in scored:
+        odds = model.intercept + sum(r.weight for r in model.rules if all(compare[op](row[name], limit) for name, op, limit in r.conditions))
+        assert math.isclose(row["_score"], 1 / (1 + math.exp(-odds)), rel_tol=1e-9)
