@@ -10,6 +10,7 @@ folders, which nothing reads any more, for the storage's owner to remove.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,7 @@ class Holding:
 
     table: BatchTable
     column: str
-    names: object = same_account
+    names: Callable[[Column], Column] = same_account
 
 
 def erase(holding: Holding, deleted: DataFrame, report: str) -> tuple[DataFrame, list[str]]:

@@ -8,6 +8,8 @@ earlier versions of a line.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,7 +132,7 @@ def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*CURRENT_LINE_COLUMNS)
 
 
-def merge_by_landing_date(lines: DataFrame, table: ChangeTable) -> dict[int, object]:
+def merge_by_landing_date(lines: DataFrame, table: ChangeTable) -> dict[int, date]:
     """Merge landed order files into ``table``, all files of a landing date as one batch; the date of each batch."""
     dated = lines.select("file_path", partition_date(F.col("file_path"), LANDING_DATE).alias("landing_date")).where("landing_date is not null")
     dates = [r[0] for r in dated.select("landing_date").distinct().orderBy("landing_date").collect()]
