@@ -63,9 +63,9 @@ class BatchTable:
         self.fs.write_text(f"{self._commit_dir()}/{bid:09d}", ",".join(str(s) for s in (supersedes or [])))
         return bid
 
-    def read_notes(self, schema: str) -> DataFrame | None:
-        """The notes of all committed batches."""
-        committed = self.commits()
+    def read_notes(self, schema: str, after: int = 0) -> DataFrame | None:
+        """The notes of all committed batches, or of those that came after a batch."""
+        committed = [b for b in self.commits() if b > after]
         folders = [d for d in self.fs.list_dirs(f"{self.path}/notes") if int(d.partition("=")[2]) in committed]
         return self.spark.read.schema(schema).format(self.format).load([f"{self.path}/notes/{d}" for d in folders]) if folders else None
 
