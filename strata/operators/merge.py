@@ -42,6 +42,17 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str], columns: lis
     return df.groupBy(*keys).agg(F.min_by(payload, ordering).alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns])
 
 
+def latest_by_step(df: DataFrame, keys: list[str], order: list[str], step: str, last: int) -> DataFrame:
+    """Each key's greatest ``order`` tuple as it stood after every step, up to the step ``last``.
+
+    ``_row`` is the tuple that counts from ``step`` to ``_until``; later rows of a key need not be greater.
+    """
+    best = df.groupBy(*keys, step).agg(F.max(F.struct(*order)).alias("_row"))
+    in_order = Window.partitionBy(*keys).orderBy(step)
+    until = F.coalesce(F.lead(step).over(in_order), F.lit(last + 1)) - 1
+    return best.select(*keys, step, F.max("_row").over(in_order).alias("_row"), until.alias("_until"))
+
+
 class MergeTable:
     """A keyed table updated by merges; every merge commits a new numbered version."""
 
@@ -116,10 +127,7 @@ class ChangeTable:
         rows = self.spark.read.schema(self.schema).format(self.batches.format) \
             .option("basePath", f"{self.batches.path}/data").load([self.batches.folder(b) for b in live])
         rest = [c for c in self.schema.names if c not in self.keys and c not in self.order]
-        best = rows.groupBy(*self.keys, F.col("batch").cast("int").alias("batch")).agg(F.max(F.struct(*self.order, *rest)).alias("_row"))
-        in_order = Window.partitionBy(*self.keys).orderBy("batch")
-        until = F.coalesce(F.lead("batch").over(in_order), F.lit(live[-1] + 1)) - 1
-        kept = best.select(*self.keys, "batch", F.max("_row").over(in_order).alias("_row"), until.alias("_until"))
+        kept = latest_by_step(rows.withColumn("batch", F.col("batch").cast("int")), self.keys, [*self.order, *rest], "batch", live[-1])
         shown = F.filter(F.array(*map(F.lit, live)), lambda b: b.between(F.col("batch"), F.col("_until")))
         return kept.select(*self.keys, "_row", F.explode(shown).alias("batch")).select(
             "batch", *[F.col(c if c in self.keys else f"_row.{c}") for c in self.schema.names])
