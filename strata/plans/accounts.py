@@ -59,20 +59,19 @@ def accounts_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-15 00
 def history_scd2(changes: DataFrame) -> DataFrame:
     """One version per non-delete change, valid until the account's next change of any kind.
 
-    An account's changes are cut into UTC days: the next change inside a day comes
-    from a window over that day's changes only, and the next change after a day's
-    last one is the first change of the account's next day, taken from one row per
-    (account, day).  So an account with very many changes is never sorted in one task.
+    An account's changes are cut into hours: the next change inside an hour comes
+    from a window over that hour's changes only, and the next change after an hour's
+    last one is the first change of the account's next hour, taken from one row per
+    (account, hour).  So an account with very many changes is never sorted in one task.
     """
-    day = F.date_trunc("day", F.col("updated_at"))
-    c = changes.select(*CHANGE_COLUMNS, day.alias("_day"))
-    w_in = Window.partitionBy("account_id", "_day").orderBy("updated_at", "change_id")
+    c = changes.select(*CHANGE_COLUMNS, F.date_trunc("hour", "updated_at").alias("_hour"))
+    w_in = Window.partitionBy("account_id", "_hour").orderBy("updated_at", "change_id")
     c = c.withColumn("_next_in", F.lead("updated_at").over(w_in))
-    days = c.groupBy("account_id", "_day").agg(F.min("updated_at").alias("_first"))
-    w_day = Window.partitionBy("account_id").orderBy("_day")
-    nxt_day = days.select("account_id", "_day", F.lead("_first").over(w_day).alias("_next_day"))
-    j = c.join(nxt_day, ["account_id", "_day"])
-    valid_to = F.coalesce(F.col("_next_in"), F.col("_next_day"))
+    hours = c.groupBy("account_id", "_hour").agg(F.min("updated_at").alias("_first"))
+    in_order = Window.partitionBy("account_id").orderBy("_hour")
+    following = hours.select("account_id", "_hour", F.lead("_first").over(in_order).alias("_next_hour"))
+    j = c.join(following, ["account_id", "_hour"])
+    valid_to = F.coalesce(F.col("_next_in"), F.col("_next_hour"))
     return j.where(F.col("op") != "d").select(
         "account_id", "change_id", *ATTRIBUTES, F.col("updated_at").alias("valid_from"), valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"))

@@ -15,6 +15,9 @@ from strata.plans.orders import order_lines
 from strata.session import new_run_folder, use_utc
 from strata.tables import Table, materialize, scan_table, write_overwrite
 
+# About 128 MB of order lines.
+ROWS_PER_FILE = 5_000_000
+
 LINE_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -62,34 +65,42 @@ def interleave_bits(a: Column, b: Column, bits: int = 8) -> Column:
     return z
 
 
-def zorder(df: DataFrame, a: str, b: str, files: int, bits: int | None = None, work: str | None = None) -> DataFrame:
-    """Cluster rows jointly on two columns of any orderable type.
+def range_number(value: Column, bounds: list, first: int = 0) -> Column:
+    """How many of the sorted ``bounds`` are at or below ``value`` (null is below all), by halving them."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return F.when(value >= F.lit(bounds[middle]), range_number(value, bounds[middle + 1:], first + middle + 1)).otherwise(
+        range_number(value, bounds[:middle], first))
+
+
+def zorder(df: DataFrame, a: str, b: str, files: int, sample_rows: int = 20_000) -> DataFrame:
+    """Cluster rows jointly on two columns of any orderable type, with one shuffle.
 
-    Each column is cut into up to 2**bits ordered ranges by Spark's range
-    partitioner (boundaries from a bounded sample).  A column with few distinct
-    values gets fewer ranges, so each range number is stretched to the full
-    ``bits`` width before the two are bit-interleaved; the rows are then
-    range-partitioned into ``files`` partitions on that Z-value and sorted within
-    them, so every file spans a narrow range of both columns.  With ``work`` (a folder),
-    the rows with their range numbers are written there once instead of being
-    recomputed by each later pass.  ``bits`` defaults to two more than log2(files):
-    finer ranges than the files can separate only add shuffle tasks.
+    A sample of about ``sample_rows`` rows cuts each column into ranges that hold about as many rows
+    each.  The bits of a row's two range numbers are interleaved to its Z-value; the rows are then
+    range-partitioned into ``files`` partitions on it and sorted within them, so every file spans a
+    narrow range of both columns.  A column with few distinct values has fewer ranges, whose numbers
+    are stretched to the same width.  ``df`` is read several times and should be a stored table.
     """
-    if bits is None:
-        bits = min(16, max(2, math.ceil(math.log2(max(files, 2))) + 2))
-    n = 1 << bits
-    da = df.repartitionByRange(n, F.col(a).asc_nulls_first()).withColumn("_za", F.spark_partition_id())
-    db = da.repartitionByRange(n, F.col(b).asc_nulls_first()).withColumn("_zb", F.spark_partition_id())
-    if work is not None:
-        db = materialize(db, work)
-    top_a, top_b = db.agg(F.max("_za"), F.max("_zb")).first()
-    stretch = lambda c, top: F.floor(F.col(c) * F.lit(n) / F.lit((top or 0) + 1)).cast("int")
-    z = db.withColumn("_z", interleave_bits(stretch("_za", top_a), stretch("_zb", top_b), bits))
-    return z.repartitionByRange(files, "_z").sortWithinPartitions("_z", a, b).drop("_za", "_zb", "_z")
+    # Each file separates about sqrt(files) ranges of a column; four times as many keep the files alike in size.
+    bits = math.ceil(math.log2(max(files, 2)) / 2) + 2
+    rows = df.count()
+    sample = df.select(F.col(a).alias("a"), F.col(b).alias("b")).sample(min(1.0, sample_rows / max(rows, 1)), seed=1).collect()
+
+    def number(column: str, values: list) -> Column:
+        values = sorted(v for v in values if v is not None)
+        bounds = sorted({values[len(values) * i >> bits] for i in range(1, 1 << bits)}) if values else []
+        return F.floor(range_number(F.col(column), bounds) * F.lit(1 << bits) / F.lit(len(bounds) + 1)).cast("int")
+
+    z = interleave_bits(number(a, [r.a for r in sample]), number(b, [r.b for r in sample]), bits)
+    return df.withColumn("_z", z).repartitionByRange(files, "_z", a, b).sortWithinPartitions("_z", a, b).drop("_z")
 
 
-def write_zordered(df: DataFrame, table: Table, a: str, b: str, files: int = 16, work: str | None = None) -> None:
-    zorder(df, a, b, files, work=work).write.format(table.format).mode("overwrite").save(table.path)
+def write_zordered(df: DataFrame, table: Table, a: str, b: str, files: int | None = None) -> None:
+    """Write ``df``, a stored table, clustered on two columns; by default into one file per ``ROWS_PER_FILE`` rows, 16 at least."""
+    files = files or max(16, math.ceil(df.count() / ROWS_PER_FILE))
+    zorder(df, a, b, files).write.format(table.format).mode("overwrite").save(table.path)
 
 
 def file_ranges(spark: SparkSession, table: Table, column: str) -> DataFrame:
@@ -98,7 +109,7 @@ def file_ranges(spark: SparkSession, table: Table, column: str) -> DataFrame:
         F.min(column).alias("lo"), F.max(column).alias("hi"))
 
 
-def zorder_order_lines(spark: SparkSession, folder: str, files: int = 16) -> DataFrame:
+def zorder_order_lines(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
     use_utc(spark)
     root = new_run_folder(spark, "order_lines_zorder")
     table = Table(root).child("order_lines")

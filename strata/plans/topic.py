@@ -12,6 +12,8 @@ combined in order afterwards.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,18 +106,17 @@ def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     return key_skew(messages(spark, folder))
 
 
-def heavy_hitters(msgs: DataFrame, support: float = 0.01) -> DataFrame:
-    """Keys carrying at least ``support`` of the records with a key.
+def heavy_hitters(msgs: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Keys carrying at least ``support`` of the records with a key, with estimated counts.
 
-    Counted with a partial (map-side combined) aggregate, so each task holds at
-    most one counter per key it sees and spills beyond memory; the counts are exact,
-    which meets any approximation bound.
+    One pass with a frequent-items sketch of at most ``tracked`` keys per task.  An estimate is never too low
+    and at most 3.5 / ``tracked`` of all records too high, so no key that belongs here is missed; up to
+    ``tracked`` different keys are counted exactly.
     """
-    keyed = msgs.where(F.col("key").isNotNull())
-    total = keyed.count()
-    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-    return counts.where(F.col("records") >= F.lit(support * total)).select(
-        F.col("key").cast("string").alias("key_text"), "records")
+    keyed = msgs.where(F.col("key").isNotNull()).select(F.col("key").cast("string").alias("key"))
+    most = math.ceil(2 / support)
+    found = keyed.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(key, {most}, {tracked})").alias("top"))
+    return found.select("total", F.inline("top").alias("key_text", "records")).where(F.col("records") >= support * F.col("total")).select("key_text", "records")
 
 
 def heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,12 +298,12 @@ def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per user: a new session starts after more than ``gap_minutes`` of inactivity.
 
     Two phases keep a very active user from landing in one task: events are first
-    sessionized within (user, UTC day) slices, giving session fragments; fragments
-    (few per user and day) are then joined across slice edges in a second, small pass.
+    sessionized within (user, hour) slices, giving session fragments; fragments
+    (few per user and hour) are then joined across slice edges in a second, small pass.
     """
     gap = gap_minutes * 60 * 1_000_000
     purchase = F.col("event_type") == "purchase"
-    e = events.select("user_id", "event_time", "event_type", "amount", utc_day(F.col("event_time")).alias("_slice"))
+    e = events.select("user_id", "event_time", "event_type", "amount", F.date_trunc("hour", "event_time").alias("_slice"))
     w = Window.partitionBy("user_id", "_slice").orderBy("event_time")
     starts = (micros(F.col("event_time")) - micros(F.lag("event_time").over(w))) > gap
     frag = e.withColumn("_new", F.coalesce(starts, F.lit(True)).cast("int"))
