@@ -1,4 +1,6 @@
+import html
 import os
+import random
 
 from strata.llm.html_text import best_container, blocks, extract_text, main_text
 
@@ -97,3 +99,24 @@ def test_repeated_rows_ties_and_empty_tables(spark):
     got = extract_text(spark.createDataFrame(rows, schema)).collect()
     assert len(got) == 4 and {r.text for r in got} == {"A sentence that is long enough to be taken for running text."}
     assert extract_text(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_articles_put_into_templates_come_out_whole(spark):
+    """Made-up articles, each written into its host's template between made-up menus, adverts and comments."""
+    draw = random.Random(3)
+    words = ["rain", "café", "a<b", "R&D", "“so”", "x" * 40, "the", "of", "2 > 1", "naïve", "日本語"]
+    templates = ["<body><nav><a href='/'>Home</a></nav><article class='p{n}'>{story}</article><aside><p>{other}</p></aside></body>",
+                 "<body><header><p>{other}</p></header><div class='page'><div class='story-{n}'>{story}</div><div class='comments'><p>{other}</p></div></div></body>",
+                 "<html><body><table><tr><td><ul class='menu'><li><a href='/'>{other}</a></ul><td class='text'>{story}</table><footer>{other}</footer></body></html>",
+                 "<body><main><div class='ad'>{other}</div>{story}<form><p>{other}</p><input></form></main><script>'{other}'</script></body>"]
+    rows, want = [], {}
+    for n in range(400):
+        story = [" ".join(draw.choices(words, k=draw.randint(12, 60))) for _ in range(draw.randint(1, 8))]
+        marked = "".join(draw.choice(["<p>{}</p>", "<p>{}", "<h2>{}</h2>", "<blockquote>{}</blockquote>"]).format(
+            html.escape(block).replace(" ", draw.choice([" ", "\n  ", "&#32;"]))) for block in story)
+        page = templates[n % 4].format(n=n, story=marked, other=" ".join(draw.choices(["noise", "buy", "login"], k=draw.randint(1, 12))))
+        rows.append((n, f"https://host{n % 4}.example/{n}", page))
+        want[n] = "\n\n".join(story)
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wrong = [n for n in want if got[n] != want[n]]
+    assert not wrong, (len(wrong), rows[wrong[0]], got[wrong[0]])

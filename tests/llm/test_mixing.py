@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 from strata.llm.mixing import mix_sources, mixing_exponent
@@ -45,3 +46,25 @@ def test_odd_rows(spark):
     rows = [(1, "a", None, "x"), (2, "a", "", "x"), (None, None, "w", "x"), (3, "b", "w w", "x"), (3, "b", "w w", "x")]
     uses = Counter(r.doc_id for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect())
     assert set(uses) == {1, 2, 3, None} and uses[3] >= 2
+
+
+def test_uses_follow_from_the_weights(spark):
+    """Documents of uneven length, against passes worked out from the sources' totals in plain Python."""
+    draw = random.Random(5)
+    docs = [(i, source, "w " * draw.choice([0, 1, 5, 40, 300]), "x") for source, n in (("a", 900), ("b", 300), ("c", 40), (None, 120)) for i in
+            draw.sample(range(10 ** 9), n)]
+    size = {i: text.count("w") for i, _, text, _ in docs}
+    of = {s: [i for i, source, *_ in docs if source == s] for s in ("a", "b", "c", None)}
+    total = {s: sum(size[i] for i in ids) for s, ids in of.items()}
+    largest, smallest = max(total.values()), min(total.values())
+    for limit, budget in ((3.0, None), (1.5, 100_000), (1.5, 9_000)):
+        uses = Counter(r.doc_id for r in mix_sources(spark.createDataFrame(docs, SCHEMA), max_repetition=limit, budget=budget).collect())
+        exponent = 1 - math.log(limit) / math.log(largest / smallest)
+        weight = {s: n ** exponent for s, n in total.items()}
+        for s, ids in of.items():
+            tokens = weight[s] / sum(weight.values()) * budget if budget else total[s] * (total[s] / largest) ** (exponent - 1)
+            whole = int(tokens / total[s] + 1e-6)
+            assert {uses[i] for i in ids if size[i]} <= {whole, whole + 1}
+            # The last pass ends with the first document that no longer fits.
+            spent = sum(uses[i] * size[i] for i in ids)
+            assert tokens - 301 <= spent <= tokens + 1e-3 * tokens, (s, limit, budget, tokens, spent)
