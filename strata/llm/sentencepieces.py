@@ -16,7 +16,6 @@ import hashlib
 import os
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.taskmemory import counted_words, limit_batches
 from strata.sources.inputs import read_input
 
 MARK = "▁"
@@ -31,7 +31,7 @@ MARKED_WORD = re.compile(" *[^ ]+| +$")
 #: Words whose ids are shared with all tasks, and the longest of them in characters.
 TABLE_WORDS, TABLE_WORD_LENGTH = 200_000, 64
 #: Characters of other words that a task remembers, and of texts that it segments together.
-REMEMBERED, TOGETHER = 6_000_000, 2_000_000
+REMEMBERED, TOGETHER = 3_000_000, 1_000_000
 
 
 def marked_words(text: str) -> list[str]:
@@ -85,10 +85,7 @@ def word_table(docs: DataFrame, model: bytes, text: str = "text", size: int = TA
     """The corpus's ``size`` most frequent marked words, each segmented once."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for t in batch["text"]:
-                counts.update(marked_words(t or ""))
+        for counts in counted_words(batches, lambda t: marked_words(t or "")):
             short = [(w, n) for w, n in counts.items() if len(w) <= TABLE_WORD_LENGTH]
             yield pd.DataFrame(short, columns=["word", "n"])
 
@@ -108,6 +105,7 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text", column: st
 
     A column of that name is replaced.
     """
+    limit_batches(docs.sparkSession)
     with open(model_file, "rb") as f:
         model = f.read()
     WordSegmenter(model).check()
@@ -120,9 +118,9 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text", column: st
         begin, end = segmenter.library.bos_id(), segmenter.library.eos_id()
         for texts in batches:
             together = texts.str.len().fillna(0).cumsum() // TOGETHER
-            packed = [x for _, part in texts.groupby(together, sort=False) for x in segmenter.ids(part.tolist())]
-            ids = [np.concatenate(([begin], np.frombuffer(x, np.int32), [end]), dtype=np.int32) for x in packed]
-            yield pd.DataFrame({"ids": ids, "decoded": [segmenter.library.decode(x.tolist()) for x in ids]})
+            for _, part in texts.groupby(together, sort=False):
+                ids = [np.concatenate(([begin], np.frombuffer(x, np.int32), [end]), dtype=np.int32) for x in segmenter.ids(part.tolist())]
+                yield pd.DataFrame({"ids": ids, "decoded": [segmenter.library.decode(x.tolist()) for x in ids]})
 
     return docs.withColumn(column, encode(F.col(text)))
 
