@@ -17,8 +17,7 @@ A null text counts as empty; an empty text still has its end token.  Repeated ro
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.language import held_out
+from strata.llm.taskmemory import counted_words, limit_batches
 from strata.session import new_run_folder
 from strata.sources.inputs import read_input
 from strata.tables import materialize
@@ -37,7 +37,7 @@ UNITS, ENDINGS, ENDING = 1200, 300, 3
 CLASSES, SWEEPS = 48, 8
 #: Words whose counts travel with the model.
 FREQUENT = 150_000
-#: Words whose neighbours are counted at once.
+#: Words whose neighbours, or whose pairs of units, are counted at once.
 STREAM = 1_000_000
 #: Tokens by which a class's successors lean on the overall class frequencies.
 SMOOTHING = 5.0
@@ -125,10 +125,7 @@ class ClassModel:
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts: Counter = Counter({b"": len(batch)})
-        for text in batch["text"]:
-            counts.update(words_in(text))
+    for counts in counted_words(batches, lambda text: [*words_in(text), b""]):
         yield pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in counts], "n": list(counts.values())})
 
 
@@ -148,6 +145,7 @@ def _units(counts: DataFrame) -> Units:
 
 def cluster(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
     """Count and classify the words of all rows of ``docs``; the counts and classes are kept as tables in ``folder``."""
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"))
     counts = materialize(texts.mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/counts")
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
@@ -156,12 +154,9 @@ def cluster(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         units = shared.value
-        for batch in batches:
-            codes = []
-            for t in batch["text"]:
-                line = np.concatenate([[0], units.rows_of(words_in(t))[1], [0]])
-                codes.append(line[:-1] * units.size + line[1:])
-            found, n = np.unique(np.concatenate(codes), return_counts=True)
+        for words, line in _streams(t for batch in batches for t in batch["text"]):
+            line = units.rows_of(words)[1][line]
+            found, n = np.unique(line[:-1] * units.size + line[1:], return_counts=True)
             yield pd.DataFrame({"pair": found, "n": n})
 
     def dense_row(group: pd.DataFrame) -> pd.DataFrame:
@@ -191,12 +186,12 @@ def learn_transitions(model: ClassModel, lines: DataFrame) -> ClassModel:
     end = int(model.frequent[0])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            pairs = np.zeros(CLASSES * CLASSES, np.int64)
             for packed in batch["line"]:
                 line = np.frombuffer(packed, np.uint8).astype(np.int64)
                 pairs += np.bincount(np.concatenate([[end], line[:-1]]) * CLASSES + line, minlength=len(pairs))
-            yield pd.DataFrame({"pair": np.arange(len(pairs)), "n": pairs})
+        yield pd.DataFrame({"pair": np.arange(len(pairs)), "n": pairs})
 
     joint = np.zeros(CLASSES * CLASSES)
     for r in lines.select("line").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
@@ -214,7 +209,7 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
     return learn_transitions(model, classified(docs, model, f"{folder}/lines", [], text))
 
 
-def _streams(texts: pd.Series) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def _streams(texts: Iterable[str | None]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """Distinct words, and the texts' words as places among them, in pieces of whole texts with an end before and after each."""
     index, line = {b"": 0}, [0]
     for text in texts:
@@ -233,19 +228,18 @@ def _settle_words(texts: DataFrame, units: Units, classes: np.ndarray, joint: np
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         units, classes = shared.value
-        for batch in batches:
-            for words, line in _streams(batch["text"]):
-                ids = units.rows_of(words)[1]
-                of, free = classes[ids], ids >= own
-                at = np.flatnonzero(free[line])
-                codes = np.concatenate([line[at] * 2 * CLASSES + of[line[at - 1]], (line[at] * 2 + 1) * CLASSES + of[line[at + 1]]])
-                found, n = np.unique(codes, return_counts=True)
-                starts = np.flatnonzero(np.diff(found // (2 * CLASSES), prepend=-1))
-                codes, times = (found % (2 * CLASSES)).astype(np.uint8).tobytes(), n.astype("<u4").tobytes()
-                bounds = list(zip(starts.tolist(), [*starts[1:].tolist(), len(found)]))
-                yield pd.DataFrame({"word": pd.Series([words[i].decode("utf-8", "replace") for i in (found[starts] // (2 * CLASSES)).tolist()], dtype=object),
-                                    "codes": pd.Series([codes[x:y] for x, y in bounds], dtype=object),
-                                    "times": pd.Series([times[4 * x:4 * y] for x, y in bounds], dtype=object)})
+        for words, line in _streams(t for batch in batches for t in batch["text"]):
+            ids = units.rows_of(words)[1]
+            of, free = classes[ids], ids >= own
+            at = np.flatnonzero(free[line])
+            codes = np.concatenate([line[at] * 2 * CLASSES + of[line[at - 1]], (line[at] * 2 + 1) * CLASSES + of[line[at + 1]]])
+            found, n = np.unique(codes, return_counts=True)
+            starts = np.flatnonzero(np.diff(found // (2 * CLASSES), prepend=-1))
+            codes, times = (found % (2 * CLASSES)).astype(np.uint8).tobytes(), n.astype("<u4").tobytes()
+            bounds = list(zip(starts.tolist(), [*starts[1:].tolist(), len(found)]))
+            yield pd.DataFrame({"word": pd.Series([words[i].decode("utf-8", "replace") for i in (found[starts] // (2 * CLASSES)).tolist()], dtype=object),
+                                "codes": pd.Series([codes[x:y] for x, y in bounds], dtype=object),
+                                "times": pd.Series([times[4 * x:4 * y] for x, y in bounds], dtype=object)})
 
     # The gain of a word that is small beside its class, for each class.
     into, out = np.log(joint + 0.5), np.log(joint.T + 0.5)

@@ -1,7 +1,20 @@
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import functions as F
 
-from strata.llm import taskmemory
+from strata.llm import class_lm, taskmemory
+
+
+def test_counts_are_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(taskmemory, "WORDS", 10)
+    texts = [" ".join(f"w{i * j % 97}" for j in range(5)) for i in range(60)] + [None, ""]
+    parts = list(class_lm._count_words(iter([pd.DataFrame({"text": texts[:40]}), pd.DataFrame({"text": texts[40:]})])))
+    assert len(parts) > 5 and max(map(len, parts)) <= 10 + 6
+    total = Counter()
+    for part in parts:
+        total.update(dict(zip(part["word"], part["n"].tolist())))
+    assert total == Counter(w for t in texts for w in [*(t or "").split(), ""])
 
 
 def test_long_texts_come_in_small_batches(spark):
