@@ -146,6 +146,23 @@ def test_sessions_are_written_once_they_have_closed(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 5
 
 
+def test_sessions_pass_on_only_what_is_open(spark, tmp_path):
+    """Made-up events: a run that is repeated changes nothing, and closed sessions leave the state."""
+    from strata.operators.snapshots import SnapshotTable
+    from strata.streaming.events import closed_session_sink
+
+    closed, state = SnapshotTable(spark, f"{tmp_path}/closed"), SnapshotTable(spark, f"{tmp_path}/state")
+    write = closed_session_sink(closed, state)
+    minutes = lambda *rows: spark.createDataFrame(rows, "user_id long, event_id long, m long").select("user_id", "event_id", F.timestamp_seconds(F.col("m") * 60).alias("event_time"))
+    write(minutes((0, 0, 0)).limit(0), 0)
+    write(minutes((1, 1, 0), (1, 2, 20), (1, 2, 20), (2, 3, 95), (2, 4, 100)), 1)
+    for _ in range(2):
+        write(minutes((2, 4, 100), (2, 5, 130), (1, 6, 90), (1, 7, 300)), 2)
+    none, first, second = ([(r.user_id, r.events) for r in closed.read(i).collect()] for i in closed.finished_ids())
+    assert none == [] and first == [(1, 2)] and second == [(2, 3)]
+    assert sorted((r.user_id, r.event_id or 0) for r in state.read(state.finished_ids()[-1]).collect()) == [(1, 0), (1, 7)]
+
+
 def test_far_apart_events_do_not_span_a_series(spark):
     from datetime import datetime, timedelta
 
