@@ -42,6 +42,8 @@ def test_times_of_messages(spark):
     hour = dt.datetime(2026, 3, 1, 10)
     assert [got[i].event_time for i in range(7)] == [hour, hour, None, None, None, None, None]
     assert [got[i].parse_ok for i in range(8)] == [True] * 7 + [False]
+    alone = {r["offset"]: r for r in parse_messages(records, ("offset",), ("event_time",)).collect()}
+    assert {i: (r.parse_ok, r.event_time) for i, r in alone.items()} == {i: (r.parse_ok, r.event_time) for i, r in got.items()}
 
 
 def test_old_first_copies_are_not_late(spark, tmp_path):
