@@ -17,13 +17,16 @@ A null text counts as empty; an empty text still has its end token.  Repeated ro
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.language import held_out
 from strata.llm.taskmemory import counted_words, limit_batches
@@ -37,8 +40,8 @@ UNITS, ENDINGS, ENDING = 1200, 300, 3
 CLASSES, SWEEPS = 48, 8
 #: Words whose counts travel with the model.
 FREQUENT = 150_000
-#: Words whose neighbours, or whose pairs of units, are counted at once.
-STREAM = 1_000_000
+#: Bytes of texts whose words, neighbours or pairs of units are counted at once.
+PIECE_BYTES = 8 << 20
 #: Tokens by which a class's successors lean on the overall class frequencies.
 SMOOTHING = 5.0
 
@@ -48,6 +51,24 @@ def words_in(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def tokens_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of ``texts``, every token as its place among them, and the bounds of each text's tokens.
+
+    Words are those of ``words_in``, for a whole column at once, and an end closes each text.
+    """
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # Splitting leaves an empty word after a closing space, and one for an empty text: the end.
+    texts = pc.binary_join_element_wise(texts, pc.if_else(pc.equal(texts, ""), "", " "), "")
+    lists = pc.ascii_split_whitespace(texts)
+    tokens = lists.flatten().dictionary_encode()
+    return tokens.dictionary, tokens.indices.to_numpy(), lists.offsets.to_numpy()
+
+
+def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
+    """Where each word stands in ``among``, -1 if it does not."""
+    return pc.fill_null(pc.index_in(words, value_set=among), -1).to_numpy()
+
+
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """A class for each unit; ``pairs[a, b]`` counts how often b follows a."""
     pairs = pairs.astype(float)
@@ -96,19 +117,18 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
 class Units:
     """What is clustered: frequent words, endings of the others, and one unit for the rest."""
 
-    frequent: dict[bytes, int]  # word -> row of counts and unit
+    frequent: pa.Array  # words, by row of counts and unit
     counts: np.ndarray
     unit: np.ndarray
-    endings: dict[str, int]
+    endings: pa.Array
     size: int
 
-    def rows_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def rows_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the frequent words (-1 for others), and the units of all."""
-        get = self.frequent.get
-        rows = np.array([get(w, -1) for w in words], np.int64)
-        units = self.unit[rows]
-        for i in np.flatnonzero(rows < 0).tolist():
-            units[i] = self.endings.get(words[i].decode("utf-8", "replace")[-ENDING:], self.size - 1)
+        rows = _places(words, self.frequent)
+        units, rare = self.unit[rows], np.flatnonzero(rows < 0)
+        ending = _places(pc.utf8_slice_codeunits(words.take(pa.array(rare)), -ENDING), self.endings)
+        units[rare] = np.where(ending < 0, self.size - 1, self.size - 1 - len(self.endings) + ending)
         return rows, units
 
 
@@ -140,7 +160,7 @@ def _units(counts: DataFrame) -> Units:
     ending_units = {e: own + i for i, e in enumerate(endings)}
     size = own + len(ending_units) + 1
     unit = np.array([i if i < own else ending_units.get(w[-ENDING:], size - 1) for i, w in enumerate(words)], np.int64)
-    return Units({w.encode(): i for i, w in enumerate(words)}, np.array([ends, *top["n"]], float), unit, ending_units, size)
+    return Units(pa.array(words, pa.string()), np.array([ends, *top["n"]], float), unit, pa.array(list(endings), pa.string()), size)
 
 
 def cluster(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
@@ -152,19 +172,21 @@ def cluster(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
     units = _units(counts)
     shared = docs.sparkSession.sparkContext.broadcast(units)
 
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = shared.value
-        for words, line in _streams(t for batch in batches for t in batch["text"]):
+        n = np.zeros(units.size * units.size, np.int64)
+        for words, line in _pieces(batches):
             line = units.rows_of(words)[1][line]
-            found, n = np.unique(line[:-1] * units.size + line[1:], return_counts=True)
-            yield pd.DataFrame({"pair": found, "n": n})
+            n += np.bincount(line[:-1] * units.size + line[1:], minlength=len(n))
+        found = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], ["pair", "n"])
 
     def dense_row(group: pd.DataFrame) -> pd.DataFrame:
         row = np.zeros(shared.value.size)
         np.add.at(row, group["pair"].to_numpy() % len(row), group["n"].to_numpy())
         return pd.DataFrame({"unit": [int(group["pair"].iloc[0]) // len(row)], "row": [row.tobytes()]})
 
-    found = texts.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     # At most UNITS + ENDINGS + 1 rows of as many counts come to the driver, whatever the input.
     pairs = np.zeros((units.size, units.size))
     for r in found.groupBy(F.floor(F.col("pair") / units.size)).applyInPandas(dense_row, "unit long, row binary").toLocalIterator():
@@ -175,22 +197,25 @@ def cluster(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
     top = words.where(F.col("word") != END).orderBy(F.col("n").desc(), "word").limit(FREQUENT).toPandas()
     frequent = np.zeros(len(units.counts), np.int64)
     frequent[0] = classes[0]
-    frequent[[units.frequent[w.encode()] for w in top["word"]]] = top["class"]
+    frequent[_places(pa.array(top["word"], pa.string()), units.frequent)] = top["class"]
 
     flat = np.zeros((CLASSES, CLASSES))
     return ClassModel(units, classes, frequent, flat, flat[0], words, tokens or 0, distinct)
 
 
+def _class_pairs(lines: pd.Series) -> np.ndarray:
+    """For every token of ``lines``, the classes of the one before and of itself as one number."""
+    line = np.frombuffer(b"".join(lines), np.uint8).astype(np.uint16)
+    # Every line closes with an end, which is also what comes before the next line, and before the first.
+    return np.roll(line, 1) * CLASSES + line
+
+
 def learn_transitions(model: ClassModel, lines: DataFrame) -> ClassModel:
     """The model with class frequencies counted from ``lines`` (see ``classified``)."""
-    end = int(model.frequent[0])
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            for packed in batch["line"]:
-                line = np.frombuffer(packed, np.uint8).astype(np.int64)
-                pairs += np.bincount(np.concatenate([[end], line[:-1]]) * CLASSES + line, minlength=len(pairs))
+            pairs += np.bincount(_class_pairs(batch["line"]), minlength=len(pairs))
         yield pd.DataFrame({"pair": np.arange(len(pairs)), "n": pairs})
 
     joint = np.zeros(CLASSES * CLASSES)
@@ -209,16 +234,24 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> ClassModel:
     return learn_transitions(model, classified(docs, model, f"{folder}/lines", [], text))
 
 
-def _streams(texts: Iterable[str | None]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Distinct words, and the texts' words as places among them, in pieces of whole texts with an end before and after each."""
-    index, line = {b"": 0}, [0]
-    for text in texts:
-        line += [index.setdefault(w, len(index)) for w in words_in(text)]
-        line.append(0)
-        if len(line) > STREAM:
-            yield list(index), np.array(line)
-            index, line = {b"": 0}, [0]
-    yield list(index), np.array(line)
+    held, size = [pa.array([""])], 0
+    for batch in batches:
+        held.append(batch.column("text").cast(pa.string()))
+        size += held[-1].nbytes
+        if size >= PIECE_BYTES:
+            piece = tokens_in(pa.concat_arrays(held))[:2]
+            held, size = held[:1], 0
+            yield piece
+    if size:
+        yield tokens_in(pa.concat_arrays(held))[:2]
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` between two ``bounds``."""
+    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
 
 
 def _settle_words(texts: DataFrame, units: Units, classes: np.ndarray, joint: np.ndarray) -> DataFrame:
@@ -226,83 +259,74 @@ def _settle_words(texts: DataFrame, units: Units, classes: np.ndarray, joint: np
     shared = texts.sparkSession.sparkContext.broadcast((units, classes))
     own = min(len(units.counts), UNITS)
 
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def neighbours(words: pa.Array, line: np.ndarray) -> pa.RecordBatch:
         units, classes = shared.value
-        for words, line in _streams(t for batch in batches for t in batch["text"]):
-            ids = units.rows_of(words)[1]
-            of, free = classes[ids], ids >= own
-            at = np.flatnonzero(free[line])
-            codes = np.concatenate([line[at] * 2 * CLASSES + of[line[at - 1]], (line[at] * 2 + 1) * CLASSES + of[line[at + 1]]])
-            found, n = np.unique(codes, return_counts=True)
-            starts = np.flatnonzero(np.diff(found // (2 * CLASSES), prepend=-1))
-            codes, times = (found % (2 * CLASSES)).astype(np.uint8).tobytes(), n.astype("<u4").tobytes()
-            bounds = list(zip(starts.tolist(), [*starts[1:].tolist(), len(found)]))
-            yield pd.DataFrame({"word": pd.Series([words[i].decode("utf-8", "replace") for i in (found[starts] // (2 * CLASSES)).tolist()], dtype=object),
-                                "codes": pd.Series([codes[x:y] for x, y in bounds], dtype=object),
-                                "times": pd.Series([times[4 * x:4 * y] for x, y in bounds], dtype=object)})
+        ids = units.rows_of(words)[1]
+        of, free = classes[ids], ids >= own
+        at = np.flatnonzero(free[line])
+        word = line[at].astype(np.int64) * 2 * CLASSES
+        found, n = np.unique(np.concatenate([word + of[line[at - 1]], word + CLASSES + of[line[at + 1]]]), return_counts=True)
+        place, code = np.divmod(found, 2 * CLASSES)
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        bounds = np.append(starts, len(found))
+        return pa.RecordBatch.from_arrays([words.take(pa.array(place[starts])), _packed(code.astype(np.uint8), bounds),
+                                           _packed(n.astype("<u4"), bounds)], ["word", "codes", "times"])
 
     # The gain of a word that is small beside its class, for each class.
     into, out = np.log(joint + 0.5), np.log(joint.T + 0.5)
     before, after = np.log(joint.sum(1) + 0.5), np.log(joint.sum(0) + 0.5)
 
-    def settle(words: list[str], counts: np.ndarray) -> pd.DataFrame:
+    def settle(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
         n = counts[:, :CLASSES].sum(1)
         gain = counts[:, :CLASSES] @ into + counts[:, CLASSES:] @ out - n[:, None] * (before + after)
-        return pd.DataFrame({"word": pd.Series(words, dtype=object), "n": n.astype(np.int64), "class": gain.argmax(1)})
+        return pa.RecordBatch.from_arrays([words, pa.array(n.astype(np.int64)), pa.array(gain.argmax(1))], ["word", "n", "class"])
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come in order of words; the last word of a batch may go on in the next one."""
-        words, counts = [], np.zeros((0, 2 * CLASSES))
+        words, counts = pa.array([], pa.string()), np.zeros((0, 2 * CLASSES))
         for batch in batches:
-            names = [*words, *batch["word"]]
-            new = np.array([True, *[x != y for x, y in zip(names[1:], names)]])
+            if not batch.num_rows:
+                continue
+            names = pa.concat_arrays([words, batch.column("word").cast(pa.string())])
+            new = np.append(True, pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False))
             place = np.cumsum(new) - 1
             total = np.zeros((place[-1] + 1, 2 * CLASSES))
             total[:len(words)] = counts
-            codes = np.frombuffer(b"".join(batch["codes"]), np.uint8)
-            np.add.at(total, (np.repeat(place[len(words):], batch["codes"].map(len)), codes), np.frombuffer(b"".join(batch["times"]), "<u4"))
-            found = [w for w, first in zip(names, new.tolist()) if first]
+            codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8)
+            times = np.frombuffer(b"".join(batch.column("times").to_pylist()), "<u4")
+            np.add.at(total, (np.repeat(place[len(words):], pc.binary_length(batch.column("codes")).to_numpy()), codes), times)
+            found = names.filter(pa.array(new))
             yield settle(found[:-1], total[:-1])
             words, counts = found[-1:], total[-1:]
         yield settle(words, counts)
 
     # One row a word and piece of text is shuffled, and summed as it streams by.
-    found = texts.mapInPandas(neighbours, "word string, codes binary, times binary").repartition("word").sortWithinPartitions("word")
-    first = [(w.decode(), int(units.counts[i]), int(classes[i])) for w, i in units.frequent.items() if i < own and units.counts[i]]
+    found = texts.mapInArrow(lambda batches: (neighbours(*piece) for piece in _pieces(batches)), "word string, codes binary, times binary") \
+        .repartition("word").sortWithinPartitions("word")
+    first = [(w, int(units.counts[i]), int(classes[i])) for i, w in enumerate(units.frequent[:own].to_pylist()) if units.counts[i]]
     schema = "word string, n long, class long"
-    return found.mapInPandas(choose, schema).union(texts.sparkSession.createDataFrame(first, schema))
+    return found.mapInArrow(choose, schema).union(texts.sparkSession.createDataFrame(first, schema))
 
 
 def _with_rare(rows: DataFrame, units: Units, words: DataFrame) -> DataFrame:
-    """``rows`` (with a column _text) with _word, _n and _class of the text's known words that do not travel with the model.
+    """``rows`` (with a column _text) with _rare: the text's known words that do not travel with the model, with n and class.
 
     Texts are matched by hash: should two share one, both get the words of both, which does no harm.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(units)
+    shared = rows.sparkSession.sparkContext.broadcast(units.frequent)
 
-    @F.pandas_udf("array<string>")
-    def rare(texts: pd.Series) -> pd.Series:
-        known = shared.value.frequent
-        return pd.Series([[w.decode("utf-8", "replace") for w in set(words_in(t)) if w not in known] for t in texts], dtype=object)
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, line, bounds = tokens_in(batch.column("_text").cast(pa.string()))
+            at = np.flatnonzero((_places(words, shared.value) < 0)[line])
+            text = np.searchsorted(bounds, at, "right") - 1
+            text, word = np.divmod(np.unique(text * len(words) + line[at]), max(len(words), 1))
+            yield pa.RecordBatch.from_arrays([batch.column("_hash").take(pa.array(text)), words.take(pa.array(word))], ["_hash", "word"])
 
     rows = rows.withColumn("_hash", F.xxhash64("_text"))
-    found = rows.select("_hash", F.explode(rare("_text")).alias("word")).join(words, "word")
+    found = rows.select("_hash", "_text").mapInArrow(rare, "_hash long, word string").join(words, "word")
     found = found.groupBy("_hash").agg(F.collect_set(F.struct("word", "n", "class")).alias("_rare"))
-    return rows.join(found, "_hash", "left").withColumns({f"_{c}": F.col(f"_rare.{c}") for c in ("word", "n", "class")}).drop("_rare", "_hash")
-
-
-def _looked_up(text: str | None, names: list | None, n: list | None, of: list | None, units: Units, classes: np.ndarray,
-               frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row (-1 if not frequent), count and class of each word of a text and of its end."""
-    words = [*words_in(text), b""]
-    get = units.frequent.get
-    rows = np.array([get(w, -1) for w in words], np.int64)
-    counts, line = units.counts[rows], frequent[rows]
-    rare = {} if names is None else {w.encode(): x for w, *x in zip(names, n, of)}
-    for i in np.flatnonzero(rows < 0).tolist():
-        known = rare.get(words[i])
-        counts[i], line[i] = known or (0, classes[units.endings.get(words[i].decode("utf-8", "replace")[-ENDING:], units.size - 1)])
-    return rows, counts, line
+    return rows.join(found, "_hash", "left").drop("_hash")
 
 
 def classified(docs: DataFrame, model: ClassModel, folder: str, keep: list[str], text: str = "text") -> DataFrame:
@@ -313,29 +337,38 @@ def classified(docs: DataFrame, model: ClassModel, folder: str, keep: list[str],
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.units, model.classes, model.frequent))
 
-    @F.pandas_udf("n_tokens long, n_known long, counted double, emitted double, line binary")
-    def read(texts: pd.Series, names: pd.Series, n: pd.Series, of: pd.Series) -> pd.DataFrame:
-        out = []
-        for row in zip(texts, names, n, of):
-            rows, counts, line = _looked_up(*row, *shared.value)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, classes, frequent = shared.value
+        for batch in batches:
+            words, line, bounds = tokens_in(batch.column("_text").cast(pa.string()))
+            rows, unit = units.rows_of(words)
+            counts, of = np.where(rows < 0, 0, units.counts[rows]), np.where(rows < 0, classes[unit], frequent[rows])
+            known = batch.column("_rare").flatten()
+            at = _places(words, pc.struct_field(known, "word").cast(pa.string()))
+            found = np.flatnonzero(at >= 0)
+            for values, name in ((counts, "n"), (of, "class")):
+                values[found] = pc.struct_field(known, name).to_numpy()[at[found]]
             exact = (rows >= 0) & (rows < UNITS)
             emission = np.log10(np.maximum(np.where(exact, counts, counts - 0.5), 0.5))
-            out.append((len(line), int((counts > 0).sum()), np.log10(counts + 0.1).sum(), emission.sum(), line.astype(np.uint8).tobytes()))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "counted", "emitted", "line"])
+            sums = [np.add.reduceat(x[line], bounds[:-1]) if len(line) else x[:0] for x in ((counts > 0).astype(np.int64), np.log10(counts + 0.1), emission)]
+            columns = [np.diff(bounds).astype(np.int64), *sums]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *map(pa.array, columns), _packed(of.astype(np.uint8)[line], bounds)],
+                                             [*keep, "n_tokens", "n_known", "counted", "emitted", "line"])
 
     rows = _with_rare(docs.select(*keep, F.col(text).alias("_text")), model.units, model.words)
-    return materialize(rows.select(*keep, read("_text", "_word", "_n", "_class").alias("_read")).select(*keep, "_read.*"), folder)
+    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL("n_tokens long, n_known long, counted double, emitted double, line binary")])
+    return materialize(rows.mapInArrow(read, schema), folder)
 
 
 def score_lines(lines: DataFrame, model: ClassModel, keep: list[str]) -> DataFrame:
     """``keep`` columns, n_tokens, n_known, train_tokens, base_score (unigrams) and score for every row of ``lines``."""
     unit = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
-    step, end = model.transition - model.within, int(model.frequent[0])
+    step = (model.transition - model.within).ravel()
 
     @F.pandas_udf("double")
     def classes(packed: pd.Series) -> pd.Series:
-        lines = [np.frombuffer(x, np.uint8) for x in packed]
-        return pd.Series([float(step[np.concatenate([[end], x[:-1]]), x].sum()) for x in lines], dtype=float)
+        starts = np.cumsum([0, *map(len, packed)])[:-1]
+        return pd.Series(np.add.reduceat(step[_class_pairs(packed)], starts) if len(starts) else [], dtype=float)
 
     return lines.select(*keep, "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                         (F.col("counted") - F.col("n_tokens") * F.lit(unit)).alias("base_score"), (classes("line") + F.col("emitted")).alias("score"))

@@ -1,10 +1,12 @@
 import math
 import os
 import re
+import sys
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from strata.llm import class_lm
@@ -72,6 +74,35 @@ def test_exchange_finds_alternating_classes():
     assert len(set(of[::2])) == len(set(of[1::2])) == 1 and of[0] != of[1]
 
 
+def test_columns_are_read_like_single_texts():
+    texts = [None, "", " ", "\n\t", "One two  ONE", " \x0blead\x0cÄÖ\x1cx\x85y\xa0Z\r\n", "\x00 a\x00", "end", "漢字 \u3000 İı"]
+    for some in (texts, texts[:1], []):
+        words, line, bounds = class_lm.tokens_in(pa.array(some, pa.string()))
+        read = [[words[i].as_py().encode() for i in line[x:y]] for x, y in zip(bounds, bounds[1:])]
+        assert read == [[*class_lm.words_in(t), b""] for t in some] and len(set(words.to_pylist())) == len(words)
+
+
+def test_reading_takes_no_step_for_each_word(monkeypatch):
+    monkeypatch.setattr(class_lm, "PIECE_BYTES", 100_000)
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(100)) for i in range(1000)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(texts[i:i + 100])], ["text"]) for i in range(0, 1000, 100)]
+    units = class_lm.Units(pa.array(["", "w0", "w1"]), np.ones(3), np.arange(3), pa.array(["997"]), 5)
+    calls, tokens = 0, 0
+
+    def count(frame, event, value):
+        nonlocal calls
+        calls += event.endswith("call")
+
+    before = sys.getprofile()
+    sys.setprofile(count)
+    try:
+        for words, line in class_lm._pieces(iter(batches)):
+            tokens += len(units.rows_of(words)[1][line]) - 1
+    finally:
+        sys.setprofile(before)
+    assert tokens == 101_000 and calls < 5000
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, score string, n long"
     empty = spark.createDataFrame([], schema)
